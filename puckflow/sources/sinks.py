@@ -2,7 +2,7 @@
 
 The summary is exported as CSV part files written in parallel by the
 executors: a header row per file with named columns, no index column, comma
-separated, fields with commas, quotes or line breaks quoted with inner quotes
+separated, text kept byte for byte (no trimming), fields with commas, quotes or line breaks quoted with inner quotes
 doubled, nulls as empty fields, UTF-8. The rows are globally sorted before the
 write, so concatenating the part files in file-name order keeps the order.
 """
@@ -20,6 +20,8 @@ _CSV_OPTIONS = {
     "emptyValue": '""',
     "encoding": "UTF-8",
     "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 
