@@ -84,13 +84,15 @@ def flatten_roster(roster_docs: DataFrame) -> DataFrame:
     )
 
 
+def profile_columns(profile_docs: DataFrame) -> DataFrame:
+    """Profile documents as seq plus the 12 player columns, one row per input row."""
+    row = F.struct(*[F.col(c) for c in profile_docs.columns])
+    return profile_docs.select("seq", *_player_columns(row, "position", F.col("currentTeamAbbrev")))
+
+
 def flatten_profiles(profile_docs: DataFrame) -> DataFrame:
     """Every distinct landed profile as the 12 player columns, keyed by seq."""
-    p = profile_docs.dropDuplicates(["seq"])
-    row = F.struct(*[F.col(c) for c in p.columns])
-    return p.select(
-        "seq", *_player_columns(row, "position", F.col("currentTeamAbbrev"))
-    )
+    return profile_columns(profile_docs.dropDuplicates(["seq"]))
 
 
 def build_games(box_latest: DataFrame) -> DataFrame:

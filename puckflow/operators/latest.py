@@ -35,14 +35,17 @@ def latest_per_key(
     left to right.
 
     Rows tied on the key and every order column must be copies of each other;
-    one is kept. Each order column costs one narrow max aggregate and one
-    semi-join, so a lexicographic order never needs a sort of the documents.
+    one is kept. Several order columns are compared as one struct, so the
+    winner is still one narrow aggregate and one semi-join.
     """
     keys = _keys(key)
-    for o in _keys(order):
-        winners = df.groupBy(*keys).agg(F.max(o).alias(o))
-        df = df.join(winners, [*keys, o], "left_semi")
-    return df.dropDuplicates(keys)
+    orders = _keys(order)
+    if len(orders) == 1:
+        winners = df.groupBy(*keys).agg(F.max(orders[0]).alias(orders[0]))
+    else:
+        best = F.max(F.struct(*[F.col(o) for o in orders])).alias("_best")
+        winners = df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{o}").alias(o) for o in orders])
+    return df.join(winners, [*keys, *orders], "left_semi").dropDuplicates(keys)
 
 
 def distinct_documents(df: DataFrame, order: str = "seq") -> DataFrame:

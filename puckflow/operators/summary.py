@@ -234,14 +234,15 @@ def player_summary_by_id(
 
 STAT_SUMS_ORDER = ["penalty_minutes", "faceoff_wins", "faceoff_losses", "shots", "hits", "blocks"]
 
-# Summary order: goals descending, then last and first name bytewise, then id.
-SUMMARY_ORDER = [F.desc("goals"), F.asc("last_name"), F.asc("first_name"), F.asc("player_id")]
+def summary_order():
+    """Summary order: goals descending, then last and first name bytewise, then id."""
+    return [F.desc("goals"), F.asc("last_name"), F.asc("first_name"), F.asc("player_id")]
 
 
 def player_summary(*tables, **labels) -> DataFrame:
     """The player summary in summary order, without player_id. Arguments as
     for `player_summary_by_id`."""
-    return player_summary_by_id(*tables, **labels).orderBy(*SUMMARY_ORDER).select(*SUMMARY_COLUMNS)
+    return player_summary_by_id(*tables, **labels).orderBy(*summary_order()).select(*SUMMARY_COLUMNS)
 
 
 def restrict_to_season(df: DataFrame, season: int) -> DataFrame:
@@ -268,7 +269,7 @@ def player_season_summary(
         restrict_to_season(assists, season),
         **labels,
     )
-    return s.orderBy(*SUMMARY_ORDER).select(F.lit(season).alias("season"), *SUMMARY_COLUMNS)
+    return s.orderBy(*summary_order()).select(F.lit(season).alias("season"), *SUMMARY_COLUMNS)
 
 
 def rank_rows(spark: SparkSession, df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
@@ -297,7 +298,7 @@ def rank_rows(spark: SparkSession, df: DataFrame, order, rank_col: str = "rank")
 def ranked_summary(spark: SparkSession, summary_by_id: DataFrame) -> DataFrame:
     """(player_id, rank, first_name, last_name, goals) in summary order."""
     narrow = summary_by_id.select("player_id", "first_name", "last_name", "goals")
-    r = rank_rows(spark, narrow, SUMMARY_ORDER)
+    r = rank_rows(spark, narrow, summary_order())
     return r.select("player_id", "rank", "first_name", "last_name", "goals")
 
 

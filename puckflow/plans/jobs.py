@@ -31,10 +31,12 @@ from puckflow.plans.incremental import (
     scheduled_on,
 )
 from puckflow.plans.loading import (
+    FeedDocs,
     GameDocs,
     build_game_tables,
     classify_candidates,
     games_before,
+    latest_box_of,
     profile_updates,
 )
 from puckflow.plans.state import backfill_mark, cutoff_of
@@ -76,31 +78,39 @@ def load_rosters(wh: Warehouse, landing: Landing) -> DataFrame:
     return wh.table("players")
 
 
-def _stage_docs(wh: Warehouse, batch: int, docs: GameDocs) -> GameDocs:
-    return GameDocs(
-        wh.stage("boxscore", batch, docs.box, FEED_DDL["boxscore"]),
-        wh.stage("play", batch, docs.plays, FEED_DDL["play"]),
-        wh.stage("story", batch, docs.stories, FEED_DDL["story"]),
-    )
-
-
 def load_games(
     wh: Warehouse,
     landing: Landing,
     batch: int,
     kind: str,
     candidates: DataFrame,
-    all_docs: GameDocs,
+    source: FeedDocs | None = None,
+    box_latest: DataFrame | None = None,
     marks: DataFrame | None = None,
     extra_rejects: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Load the loadable candidates as one batch: five game tables, players
     synced from profiles, rejected games quarantined, optional marks. Returns
-    the games rows this batch wrote."""
-    status = classify_candidates(candidates, all_docs)
+    the games rows this batch wrote.
+
+    `source` holds the documents to load from (all landed ones by default);
+    `box_latest` may pass winning box scores already computed for a superset
+    of the candidates.
+    """
+    src = source or FeedDocs(landing.boxscores, landing.plays, landing.stories)
+    ids = candidates.select("game_id").distinct()
+    box = box_latest if box_latest is not None else latest_box_of(src.boxscores, ids)
+    box = box.join(ids.withColumnRenamed("game_id", "id"), "id", "left_semi")
+    box = wh.stage("boxscore", batch, box, FEED_DDL["boxscore"])
+    status = classify_candidates(ids, box, src.plays, src.stories)
     status = wh.stage("game_status", batch, status, "game_id bigint, loadable boolean, reason string")
     loaded = status.where(F.col("loadable")).select("game_id")
-    docs = _stage_docs(wh, batch, all_docs.restrict(loaded))
+    picked = GameDocs.of_games(src.boxscores, src.plays, src.stories, loaded)
+    docs = GameDocs(
+        box.join(loaded.withColumnRenamed("game_id", "id"), "id", "left_semi"),
+        wh.stage("play", batch, picked.plays, FEED_DDL["play"]),
+        wh.stage("story", batch, picked.stories, FEED_DDL["story"]),
+    )
     tables = build_game_tables(docs)
     players = sync_players(wh.table("players"), profile_updates(docs.box, landing.profiles))
     rejects = {"games": status.where(~F.col("loadable"))}
@@ -120,11 +130,17 @@ def backfill_games(wh: Warehouse, landing: Landing, as_of: dt.date) -> DataFrame
     """Load every manifest game dated before the cutoff (as_of - 1 day), then set
     the game_update mark to the day before the cutoff, never lowering it."""
     batch = wh.next_batch_id()
-    all_docs = GameDocs.latest(landing.boxscores, landing.plays, landing.stories)
-    candidates = games_before(distinct_manifest(landing.manifest()), all_docs.box, cutoff_of(as_of))
+    box = latest_box_of(landing.boxscores, distinct_manifest(landing.manifest()))
+    candidates = games_before(box.select(F.col("id").alias("game_id")), box, cutoff_of(as_of))
     mark = next_mark(wh.mark(GAME_UPDATE), backfill_mark(as_of))
     return load_games(
-        wh, landing, batch, "backfill", candidates, all_docs, marks_frame(wh.spark, GAME_UPDATE, mark)
+        wh,
+        landing,
+        batch,
+        "backfill",
+        candidates,
+        box_latest=box,
+        marks=marks_frame(wh.spark, GAME_UPDATE, mark),
     )
 
 
@@ -154,7 +170,6 @@ def refresh_games(wh: Warehouse, landing: Landing, as_of: dt.date, default_mark:
     last_done = last_wanted if first_rejected is None else first_rejected - dt.timedelta(days=1)
     done = per_date.where(F.col("pending_date") <= F.lit(last_done)).select("pending_date")
     candidates = scheduled_games(done, landing.schedules)
-    all_docs = GameDocs.latest(landing.boxscores, landing.plays, landing.stories)
     mark = next_mark(old, last_done if last_done > old else None)
     rejected_dates = per_date.where(F.col("documents") == 0).select("pending_date")
     return load_games(
@@ -163,17 +178,14 @@ def refresh_games(wh: Warehouse, landing: Landing, as_of: dt.date, default_mark:
         batch,
         "refresh",
         candidates,
-        all_docs,
-        marks_frame(spark, GAME_UPDATE, mark),
-        {"dates": rejected_dates},
+        marks=marks_frame(spark, GAME_UPDATE, mark),
+        extra_rejects={"dates": rejected_dates},
     )
 
 
 def reload_games(wh: Warehouse, landing: Landing, game_ids: DataFrame, kind: str = "reload") -> DataFrame:
     """Load the given games from their latest documents, with no date test."""
-    batch = wh.next_batch_id()
-    all_docs = GameDocs.latest(landing.boxscores, landing.plays, landing.stories)
-    return load_games(wh, landing, batch, kind, game_ids.select("game_id"), all_docs)
+    return load_games(wh, landing, wh.next_batch_id(), kind, game_ids.select("game_id"))
 
 
 def upsert_game_scores(wh: Warehouse, scores: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from puckflow.operators.flatten import (
     flatten_assists,
     flatten_goalies,
     flatten_goals,
-    flatten_profiles,
+    profile_columns,
     flatten_skaters,
     lineup_players,
 )
@@ -54,6 +54,19 @@ class GameDocs:
             latest_per_key(stories, "game_id"),
         )
 
+    @classmethod
+    def of_games(
+        cls, boxscores: DataFrame, plays: DataFrame, stories: DataFrame, game_ids: DataFrame
+    ) -> "GameDocs":
+        """Winning documents of the given games only. The documents are
+        semi-joined to the ids before the winners are picked, so no work is spent
+        on games that are not wanted."""
+        return cls(
+            latest_box_of(boxscores, game_ids),
+            latest_per_key(plays.join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"),
+            latest_per_key(stories.join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"),
+        )
+
     def restrict(self, game_ids: DataFrame) -> "GameDocs":
         """Only the documents of the given games (a one-column game_id frame)."""
         ids = game_ids.select("game_id")
@@ -64,6 +77,12 @@ class GameDocs:
         )
 
 
+def latest_box_of(boxscores: DataFrame, game_ids: DataFrame) -> DataFrame:
+    """The winning box score of each of the given games."""
+    ids = game_ids.select(F.col("game_id").alias("id"))
+    return latest_per_key(boxscores.join(ids, "id", "left_semi"), "id")
+
+
 @dataclass
 class GameTables:
     """The five per-game tables of one load. `assists` keeps game_id so that a
@@ -113,15 +132,18 @@ def games_before(game_ids: DataFrame, box_latest: DataFrame, cutoff: dt.date) ->
     return dated.join(game_ids.select("game_id"), "game_id", "left_semi")
 
 
-def classify_candidates(candidates: DataFrame, docs: GameDocs) -> DataFrame:
+def classify_candidates(
+    candidates: DataFrame, box_latest: DataFrame, plays: DataFrame, stories: DataFrame
+) -> DataFrame:
     """(game_id, loadable, reason) for every candidate game id.
 
-    A game loads when it has a box score, a play and a story document and its
-    latest box score is valid; otherwise the reason names the first failure.
+    A game loads when at least one play and one story document have landed for
+    it and its latest box score is valid; otherwise the reason names the first
+    failure. Arrival needs only the distinct ids of the landed documents.
     """
-    box = docs.box.select(F.col("id").alias("game_id"), valid_boxscore().alias("box_ok"))
-    has_plays = docs.plays.select("game_id", F.lit(True).alias("has_plays"))
-    has_story = docs.stories.select("game_id", F.lit(True).alias("has_story"))
+    box = box_latest.select(F.col("id").alias("game_id"), valid_boxscore().alias("box_ok"))
+    has_plays = plays.select("game_id").distinct().withColumn("has_plays", F.lit(True))
+    has_story = stories.select("game_id").distinct().withColumn("has_story", F.lit(True))
     c = (
         candidates.select("game_id")
         .join(box, "game_id", "left")
@@ -152,14 +174,6 @@ def build_game_tables(docs: GameDocs) -> GameTables:
     )
 
 
-def valid_profiles_latest(profile_docs: DataFrame) -> DataFrame:
-    """The latest profile with both names present, per player, as player columns."""
-    named = profile_docs.where(
-        F.col("firstName.default").isNotNull() & F.col("lastName.default").isNotNull()
-    )
-    return flatten_profiles(latest_per_key(named, "player_id")).select(*PLAYER_COLUMNS)
-
-
 def appearing_players(box_latest: DataFrame) -> DataFrame:
     """Distinct player ids in the line-ups of the given box scores."""
     return lineup_players(box_latest).select("player_id").where(F.col("player_id").isNotNull()).distinct()
@@ -167,7 +181,20 @@ def appearing_players(box_latest: DataFrame) -> DataFrame:
 
 def profile_updates(box_latest: DataFrame, profile_docs: DataFrame) -> DataFrame:
     """Player rows to write for everyone appearing in the given box scores who
-    has a valid profile: the latest such profile, nulls included."""
-    return valid_profiles_latest(profile_docs).join(
-        appearing_players(box_latest), "player_id", "left_semi"
-    )
+    has a valid profile: the latest profile with both names, nulls included.
+
+    Profiles are semi-joined to the appearing ids before the winner is picked,
+    so a player polled constantly costs one partial-aggregate row per task."""
+    named = profile_docs.where(
+        F.col("firstName.default").isNotNull() & F.col("lastName.default").isNotNull()
+    ).join(appearing_players(box_latest), "player_id", "left_semi")
+    return profile_columns(latest_per_key(named, "player_id")).select(*PLAYER_COLUMNS)
+
+
+@dataclass
+class FeedDocs:
+    """Landed box score, play and story documents (all of them, or a subset)."""
+
+    boxscores: DataFrame
+    plays: DataFrame
+    stories: DataFrame

@@ -11,7 +11,7 @@ through the warehouse.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,8 +23,10 @@ from puckflow.plans.loading import (
     build_game_tables,
     classify_candidates,
     games_before,
+    latest_box_of,
     profile_updates,
 )
+from puckflow.plans.store import shared_dir
 from puckflow.sources.landed import Landing, distinct_manifest
 
 DEFAULT_AS_OF = dt.date(2026, 1, 10)
@@ -40,58 +42,106 @@ def backfill_mark(as_of: dt.date) -> dt.date:
     return cutoff_of(as_of) - dt.timedelta(days=1)
 
 
-@dataclass
 class SeasonState:
-    teams: DataFrame
-    roster_players: DataFrame
-    players: DataFrame
-    tables: GameTables
-    docs: GameDocs
-    status: DataFrame
-    mark: dt.date
+    """The loaded state of one landing folder, built on first use.
+
+    Every shared intermediate (the loaded games' documents, each game table,
+    players and teams) is written once, as Parquet under a fresh folder in the
+    session's shared folder, the first time a report asks for it, and read
+    back. That cuts the lineage, so a report's plan reads small materialised
+    tables instead of re-deriving the latest documents in every branch, and a
+    lost executor recomputes nothing upstream of them.
+    """
+
+    def __init__(self, landing: Landing, as_of: dt.date = DEFAULT_AS_OF):
+        self.landing = landing
+        self.as_of = as_of
+        self.mark = backfill_mark(as_of)
+        self._cache: dict[str, DataFrame] = {}
+        self._root: str | None = None
+
+    def _write(self, name: str, df: DataFrame) -> DataFrame:
+        if self._root is None:
+            self._root = f"{shared_dir(self.landing.spark)}/puckflow/state-{uuid.uuid4().hex}"
+        path = f"{self._root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.landing.spark.read.schema(df.schema).parquet(path)
+
+    def _once(self, name: str, build) -> DataFrame:
+        if name not in self._cache:
+            self._cache[name] = self._write(name, build())
+        return self._cache[name]
+
+    @property
+    def docs(self) -> GameDocs:
+        """The winning box score, play and story document of every loaded game."""
+        if "box" not in self._cache:
+            l = self.landing
+            manifest_box = self._write("manifest_box", latest_box_of(l.boxscores, distinct_manifest(l.manifest())))
+            candidates = games_before(manifest_box.select(F.col("id").alias("game_id")), manifest_box, cutoff_of(self.as_of))
+            status = classify_candidates(candidates, manifest_box, l.plays, l.stories)
+            self._cache["status"] = self._write("status", status)
+            loaded = self._cache["status"].where(F.col("loadable")).select("game_id")
+            self._cache["box"] = manifest_box.join(
+                loaded.withColumnRenamed("game_id", "id"), "id", "left_semi"
+            )
+            picked = GameDocs.of_games(l.boxscores, l.plays, l.stories, loaded)
+            self._cache["plays"] = self._write("plays", picked.plays)
+            self._cache["stories"] = self._write("stories", picked.stories)
+        return GameDocs(self._cache["box"], self._cache["plays"], self._cache["stories"])
+
+    @property
+    def status(self) -> DataFrame:
+        self.docs
+        return self._cache["status"]
+
+    def _tables(self) -> GameTables:
+        return build_game_tables(self.docs)
+
+    @property
+    def tables(self) -> GameTables:
+        return GameTables(
+            self.games, self.goals, self.assists, self.skater_game_stats, self.goalie_game_stats
+        )
 
     @property
     def games(self) -> DataFrame:
-        return self.tables.games
+        return self._once("games", lambda: self._tables().games)
 
     @property
     def goals(self) -> DataFrame:
-        return self.tables.goals
+        return self._once("goals", lambda: self._tables().goals)
 
     @property
     def assists(self) -> DataFrame:
-        return self.tables.assists
+        return self._once("assists", lambda: self._tables().assists)
 
     @property
     def skater_game_stats(self) -> DataFrame:
-        return self.tables.skater_game_stats
+        return self._once("skater_game_stats", lambda: self._tables().skater_game_stats)
 
     @property
     def goalie_game_stats(self) -> DataFrame:
-        return self.tables.goalie_game_stats
+        return self._once("goalie_game_stats", lambda: self._tables().goalie_game_stats)
 
+    @property
+    def teams(self) -> DataFrame:
+        return self._once("teams", lambda: teams_from_documents(self.landing.teams))
 
-def backfill_plan(landing: Landing, as_of: dt.date, all_docs: GameDocs | None = None):
-    """(status, docs of the loadable games) for a backfill as of `as_of`."""
-    all_docs = all_docs or GameDocs.latest(landing.boxscores, landing.plays, landing.stories)
-    candidates = games_before(distinct_manifest(landing.manifest()), all_docs.box, cutoff_of(as_of))
-    status = classify_candidates(candidates, all_docs)
-    loaded = status.where(F.col("loadable")).select("game_id")
-    return status, all_docs.restrict(loaded)
+    @property
+    def roster_players(self) -> DataFrame:
+        return self._once("roster_players", lambda: players_from_rosters(self.landing.rosters))
+
+    @property
+    def players(self) -> DataFrame:
+        return self._once(
+            "players",
+            lambda: sync_players(
+                self.roster_players, profile_updates(self.docs.box, self.landing.profiles)
+            ),
+        )
 
 
 def season_state(landing: Landing, as_of: dt.date = DEFAULT_AS_OF) -> SeasonState:
-    """Teams, rosters and the backfill as of `as_of`, as lazy DataFrames."""
-    teams = teams_from_documents(landing.teams)
-    roster_players = players_from_rosters(landing.rosters)
-    status, docs = backfill_plan(landing, as_of)
-    players = sync_players(roster_players, profile_updates(docs.box, landing.profiles))
-    return SeasonState(
-        teams=teams,
-        roster_players=roster_players,
-        players=players,
-        tables=build_game_tables(docs),
-        docs=docs,
-        status=status,
-        mark=backfill_mark(as_of),
-    )
+    """Teams, rosters and the backfill as of `as_of`, materialised on first use."""
+    return SeasonState(landing, as_of)

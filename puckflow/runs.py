@@ -19,7 +19,7 @@ from puckflow.operators import credits, flatten, merge, quality, reports, summar
 from puckflow.operators.latest import latest_documents as _latest_documents
 from puckflow.operators.latest import latest_per_key
 from puckflow.plans import incremental, jobs
-from puckflow.plans.loading import GameDocs, appearing_players, games_before
+from puckflow.plans.loading import FeedDocs, GameDocs, appearing_players, games_before
 from puckflow.plans.state import DEFAULT_AS_OF, SeasonState, cutoff_of, season_state
 from puckflow.plans.store import new_warehouse
 from puckflow.schemas import FEED_KEYS, columns
@@ -383,9 +383,9 @@ def load_game_batch(
     wh = new_warehouse(spark, "batches")
     l = Landing(spark, landing_dir)
     before = F.col("landed_at") < F.lit(landed_before.isoformat()).cast("timestamp")
-    early = GameDocs.latest(l.boxscores.where(before), l.plays.where(before), l.stories.where(before))
-    ids = early.box.select(F.col("id").alias("game_id"))
-    first = jobs.load_games(wh, l, wh.next_batch_id(), "initial", ids, early)
+    early = FeedDocs(l.boxscores.where(before), l.plays.where(before), l.stories.where(before))
+    ids = early.boxscores.select(F.col("id").alias("game_id")).distinct()
+    first = jobs.load_games(wh, l, wh.next_batch_id(), "initial", ids, source=early)
     loaded = first.select("game_id")
     jobs.reload_games(wh, l, loaded)
     jobs.reload_games(wh, l, loaded)
