@@ -115,6 +115,32 @@ class Warehouse:
         row = self.table("last_update").where(F.col("update_type") == update_type).first()
         return row["last_date"] if row else None
 
+    def keyed_table(self, name: str, ddl: str) -> DataFrame:
+        """Rows of a per-game table kept by `write_keyed`: for every game, the
+        rows of the newest committed batch that rewrote it (possibly none)."""
+        versions = self._read(f"{self.root}/{name}__games", "game_id bigint, batch_id bigint")
+        versions = versions.join(self._committed_batches(name), "batch_id", "left_semi")
+        newest = versions.groupBy("game_id").agg(F.max("batch_id").alias("batch_id"))
+        rows = self._read(f"{self.root}/{name}", ddl + ", batch_id bigint")
+        return rows.join(newest, ["game_id", "batch_id"], "left_semi").drop("batch_id")
+
+    def write_keyed(self, name: str, batch_id: int, games: DataFrame, rows: DataFrame, kind: str) -> None:
+        """Replace the rows of the given games in a per-game table as one batch."""
+        self.write_part(f"{name}__games", batch_id, games.select("game_id").distinct())
+        self.write_part(name, batch_id, rows)
+        self.commit(batch_id, [name], kind)
+
+    def snapshot(self, name: str, ddl: str) -> DataFrame:
+        """The newest committed full snapshot of a derived table."""
+        latest = self._committed_batches(name).agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return self.spark.createDataFrame([], ddl)
+        return self._read(f"{self.root}/{name}/batch_id={int(latest)}", ddl)
+
+    def write_snapshot(self, name: str, batch_id: int, df: DataFrame, kind: str) -> None:
+        self.write_part(name, batch_id, df)
+        self.commit(batch_id, [name], kind)
+
     def quarantine(self, name: str, ddl: str) -> DataFrame:
         return self._read(f"{self.root}/quarantine/{name}", ddl + ", batch_id bigint")
 

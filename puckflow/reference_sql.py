@@ -177,7 +177,11 @@ roster_players AS (
 )
 
 
-def _season_state(cutoff: str) -> str:
+def loaded_state_sql(cutoff: str | None = "2026-01-09", manifest_only: bool = True) -> str:
+    """CTEs of a loaded state: teams, rosters and every complete, valid game
+    (optionally only manifest games dated before `cutoff`), players synced."""
+    manifest = "b.id IN (SELECT game_id FROM manifest_entries) AND" if manifest_only else ""
+    before = f"TRY_CAST(b.gameDate AS DATE) < DATE '{cutoff}' AND" if cutoff else ""
     return (
         "WITH"
         + _LATEST
@@ -186,9 +190,8 @@ def _season_state(cutoff: str) -> str:
         + f""",
 loaded_box AS (
   SELECT b.* FROM box_latest b
-  WHERE b.id IN (SELECT game_id FROM manifest_entries)
-    AND TRY_CAST(b.gameDate AS DATE) < DATE '{cutoff}'
-    AND b.id IN (SELECT game_id FROM play_docs) AND b.id IN (SELECT game_id FROM story_docs)
+  WHERE {manifest} {before}
+    b.id IN (SELECT game_id FROM play_docs) AND b.id IN (SELECT game_id FROM story_docs)
     AND {_VALID_BOX}
 ),"""
         + _game_tables("loaded_box")
@@ -214,7 +217,19 @@ players AS (
 
 # The loaded state: teams, rosters and the backfill as of 2026-01-10 (cutoff
 # 2026-01-09), with players synced from profiles.
-SEASON_STATE_SQL = _season_state("2026-01-09")
+SEASON_STATE_SQL = loaded_state_sql("2026-01-09", manifest_only=True)
+
+
+def summary_sql(facts_filter: str = "TRUE") -> str:
+    """The summary with player_id over the CTEs of a loaded state."""
+    return _summary(facts_filter)
+
+
+SUMMARY_COLUMNS_SQL = (
+    "first_name, last_name, team_name, position, weight, height, games_played, goals, assists, "
+    "power_play_goals, short_handed_goals, power_play_assists, short_handed_assists, penalty_minutes, "
+    "faceoff_wins, faceoff_losses, hattricks, shots_on_goal, hits, blocks"
+)
 
 
 def _summary(facts_filter: str = "TRUE") -> str:
