@@ -28,11 +28,47 @@ CREDIT_RULES: list[tuple[str, str, str, str | None]] = [
 STATS = ["faceoff_wins", "faceoff_losses", "hits", "blocks", "penalty_minutes"]
 
 
+def credit_fields(rules=CREDIT_RULES) -> list[str]:
+    """The `details` fields the credit rules read."""
+    out = []
+    for _, field, _, amount in rules:
+        for f in [field, amount]:
+            if f is not None and f not in out:
+                out.append(f)
+    return out
+
+
+def slim_play_docs(play_docs: DataFrame, rules=CREDIT_RULES) -> DataFrame:
+    """Play documents cut down to what the credit rules read: game_id, seq,
+    landed_at and `plays` as an array of (eventId, typeDescKey, details) with
+    only the rules' detail fields.
+
+    Every kept field is an array field extraction, so Parquet reads only those
+    leaf columns of the largest table; a null `details` reads as all-null
+    fields, which earns no credit either way.
+    """
+    fields = credit_fields(rules)
+    zipped = F.arrays_zip(
+        F.col("plays.eventId").alias("eventId"),
+        F.col("plays.typeDescKey").alias("typeDescKey"),
+        *[F.col(f"plays.details.{f}").alias(f) for f in fields],
+    )
+    shaped = F.transform(
+        zipped,
+        lambda z: F.struct(
+            z["eventId"].alias("eventId"),
+            z["typeDescKey"].alias("typeDescKey"),
+            F.struct(*[z[f].alias(f) for f in fields]).alias("details"),
+        ),
+    )
+    return play_docs.select("game_id", "seq", "landed_at", shaped.alias("plays"))
+
+
 def play_credits(play_latest: DataFrame, rules=CREDIT_RULES) -> DataFrame:
     """(game_id, event_id, player_id, stat, amount), one row per credit.
 
     A null player id or null details gives no credit; players outside the
-    game's line-up are kept here.
+    game's line-up are kept here. Accepts full or slim play documents.
     """
     plays = play_latest.select("game_id", F.explode(arr("plays")).alias("p"))
     d = F.col("p.details")

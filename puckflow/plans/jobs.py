@@ -108,7 +108,7 @@ def load_games(
     picked = GameDocs.of_games(src.boxscores, src.plays, src.stories, loaded)
     docs = GameDocs(
         box.join(loaded.withColumnRenamed("game_id", "id"), "id", "left_semi"),
-        wh.stage("play", batch, picked.plays, FEED_DDL["play"]),
+        wh.stage("play", batch, picked.plays),
         wh.stage("story", batch, picked.stories, FEED_DDL["story"]),
     )
     tables = build_game_tables(docs)

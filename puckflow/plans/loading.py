@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from puckflow.functions import arr, iso_date
-from puckflow.operators.credits import play_credits, play_totals, skater_game_stats
+from puckflow.operators.credits import play_credits, play_totals, skater_game_stats, slim_play_docs
 from puckflow.operators.flatten import (
     PLAYER_COLUMNS,
     assists_table,
@@ -48,9 +48,11 @@ class GameDocs:
 
     @classmethod
     def latest(cls, boxscores: DataFrame, plays: DataFrame, stories: DataFrame) -> "GameDocs":
+        """Winning documents of every game; play documents keep only the
+        fields the credit rules read."""
         return cls(
             latest_per_key(boxscores, "id"),
-            latest_per_key(plays, "game_id"),
+            latest_per_key(slim_play_docs(plays), "game_id"),
             latest_per_key(stories, "game_id"),
         )
 
@@ -63,7 +65,9 @@ class GameDocs:
         on games that are not wanted."""
         return cls(
             latest_box_of(boxscores, game_ids),
-            latest_per_key(plays.join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"),
+            latest_per_key(
+                slim_play_docs(plays).join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"
+            ),
             latest_per_key(stories.join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"),
         )
 

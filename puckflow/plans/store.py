@@ -155,12 +155,12 @@ class Warehouse:
     def write_quarantine(self, name: str, batch_id: int, df: DataFrame) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/quarantine/{name}/batch_id={batch_id}")
 
-    def stage(self, name: str, batch_id: int, df: DataFrame, ddl: str) -> DataFrame:
+    def stage(self, name: str, batch_id: int, df: DataFrame, ddl=None) -> DataFrame:
         """Write input rows for a batch and read them back, so every table of the
         batch is built from one fixed snapshot and the lineage is cut."""
         path = f"{self.root}/_staging/{name}/batch_id={batch_id}"
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(ddl).parquet(path)
+        return self.spark.read.schema(ddl if ddl is not None else df.schema).parquet(path)
 
     def commit(self, batch_id: int, tables: list[str], kind: str) -> None:
         """Record the batch as committed for the given tables (one small file)."""
