@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from puckflow.functions import POWER_PLAY_LABELS, SHORT_HANDED_LABELS, is_label, season_of_game
+from puckflow.sources.sinks import materialize
 
 SUMMARY_COLUMNS = [
     "first_name",
@@ -277,12 +278,13 @@ def rank_rows(spark: SparkSession, df: DataFrame, order, rank_col: str = "rank")
 
     The rows are range-partitioned and sorted (a global sort), each row takes
     its partition number and position from `monotonically_increasing_id`, the
-    sorted frame is checkpointed so those numbers stay fixed if a task is
-    re-run, and a prefix sum over the per-partition counts (one row per
-    partition, a bound set by the partition count) turns positions into ranks.
+    tagged rows are written once to the shared folder so those numbers stay
+    fixed if a task is re-run, and a prefix sum over the per-partition counts
+    (one row per partition, a bound set by the partition count) turns
+    positions into ranks.
     """
     tagged = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
-    tagged = tagged.checkpoint(eager=True)
+    tagged = materialize(spark, tagged, "ranked")
     tagged = tagged.withColumn("_part", F.shiftright("_mid", 33)).withColumn(
         "_pos", F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
     )

@@ -96,7 +96,9 @@ class SeasonState:
         return self._cache["status"]
 
     def _tables(self) -> GameTables:
-        return build_game_tables(self.docs)
+        if "_table_plans" not in self.__dict__:
+            self.__dict__["_table_plans"] = build_game_tables(self.docs)
+        return self.__dict__["_table_plans"]
 
     @property
     def tables(self) -> GameTables:
@@ -104,13 +106,17 @@ class SeasonState:
             self.games, self.goals, self.assists, self.skater_game_stats, self.goalie_game_stats
         )
 
+    # games, goals and goalie lines are row-wise projections and explodes of the
+    # materialised documents (no shuffle), so they are derived on use; assists
+    # and skater lines involve aggregation and are materialised once.
+
     @property
     def games(self) -> DataFrame:
-        return self._once("games", lambda: self._tables().games)
+        return self._tables().games
 
     @property
     def goals(self) -> DataFrame:
-        return self._once("goals", lambda: self._tables().goals)
+        return self._tables().goals
 
     @property
     def assists(self) -> DataFrame:
@@ -122,7 +128,7 @@ class SeasonState:
 
     @property
     def goalie_game_stats(self) -> DataFrame:
-        return self._once("goalie_game_stats", lambda: self._tables().goalie_game_stats)
+        return self._tables().goalie_game_stats
 
     @property
     def teams(self) -> DataFrame:
@@ -130,7 +136,7 @@ class SeasonState:
 
     @property
     def roster_players(self) -> DataFrame:
-        return self._once("roster_players", lambda: players_from_rosters(self.landing.rosters))
+        return players_from_rosters(self.landing.rosters)
 
     @property
     def players(self) -> DataFrame:

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from puckflow.schemas import TABLE_DDL
+from puckflow.sources.sinks import shared_dir
 
 FACT_TABLES = ["games", "goals", "assists", "skater_game_stats", "goalie_game_stats"]
 SNAPSHOT_TABLES = ["teams", "players"]
@@ -36,19 +37,6 @@ STORED_DDL = dict(TABLE_DDL)
 STORED_DDL["assists"] = TABLE_DDL["assists"] + ", game_id bigint"
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (spark.checkpoint.dir)."""
-    d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach."
-        )
-    return d.rstrip("/")
-
-
 def new_warehouse(spark: SparkSession, name: str) -> "Warehouse":
     """A fresh, empty warehouse in a new folder under the session's shared folder."""
     return Warehouse(spark, f"{shared_dir(spark)}/puckflow/{name}-{uuid.uuid4().hex}")

@@ -9,6 +9,8 @@ write, so concatenating the part files in file-name order keeps the order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 _CSV_OPTIONS = {
@@ -36,3 +38,25 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
     empty fields read as null."""
     opts = {k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}
     return spark.read.schema(ddl).options(**opts).option("multiLine", "true").csv(path)
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder the session names for checkpoints (spark.checkpoint.dir)."""
+    d = spark.sparkContext.getCheckpointDir()
+    if not d:
+        d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d:
+        raise RuntimeError(
+            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
+            "to a location every executor can reach."
+        )
+    return d.rstrip("/")
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet under a new folder in the shared folder and
+    read it back: the rows are computed once, their values (generated ids
+    included) are fixed, and the lineage is cut."""
+    path = f"{shared_dir(spark)}/puckflow/{name}-{uuid.uuid4().hex}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
