@@ -177,10 +177,15 @@ roster_players AS (
 )
 
 
-def loaded_state_sql(cutoff: str | None = "2026-01-09", manifest_only: bool = True) -> str:
+def loaded_state_sql(
+    cutoff: str | None = "2026-01-09", manifest_only: bool = True, candidates: str | None = None
+) -> str:
     """CTEs of a loaded state: teams, rosters and every complete, valid game
-    (optionally only manifest games dated before `cutoff`), players synced."""
+    (optionally only manifest games dated before `cutoff`, or only the game ids
+    the `candidates` query lists), players synced."""
     manifest = "b.id IN (SELECT game_id FROM manifest_entries) AND" if manifest_only else ""
+    if candidates:
+        manifest += f" b.id IN ({candidates}) AND"
     before = f"TRY_CAST(b.gameDate AS DATE) < DATE '{cutoff}' AND" if cutoff else ""
     return (
         "WITH"
@@ -702,6 +707,39 @@ c AS (
 )
 SELECT * FROM c WHERE len(changed) > 0"""
 
+# Schedule-driven refresh from a stored mark of 2025-12-01 as of 2026-01-10:
+# pending dates 2025-12-02 .. 2026-01-09, cut before the first date that no
+# schedule document with a games list covers.
+_REFRESH_DATES = """
+  SELECT CAST(d AS DATE) AS pd FROM range(DATE '{lo}', DATE '{hi}', INTERVAL 1 DAY) t(d)"""
+
+_COVERED = "SELECT DISTINCT TRY_CAST(schedule_date AS DATE) FROM schedule_docs WHERE games IS NOT NULL"
+
+
+def _refresh_candidates(lo: str, hi: str) -> str:
+    dates = _REFRESH_DATES.format(lo=lo, hi=hi)
+    return f"""
+  SELECT g.id FROM (SELECT TRY_CAST(schedule_date AS DATE) AS pd, unnest(games) AS g FROM schedule_docs
+                    WHERE games IS NOT NULL)
+  WHERE g.id IS NOT NULL AND pd IN ({dates})
+    AND pd < coalesce((SELECT min(pd) FROM ({dates}) WHERE pd NOT IN ({_COVERED})), DATE '9999-12-31')"""
+
+
+REFRESH_GAMES_SQL = (
+    loaded_state_sql(cutoff=None, manifest_only=False, candidates=_refresh_candidates("2025-12-02", "2026-01-10"))
+    + "\nSELECT * FROM games"
+)
+
+HIGH_WATER_MARK_SQL = (
+    "WITH dates AS ("
+    + _REFRESH_DATES.format(lo="2024-12-31", hi="2026-01-10")
+    + f"""),
+first_missing AS (SELECT min(pd) AS m FROM dates WHERE pd NOT IN ({_COVERED}))
+SELECT 'game_update' AS update_type,
+  greatest(DATE '2024-12-30', CAST(coalesce(m - INTERVAL 1 DAY, DATE '2026-01-09') AS DATE)) AS last_date
+FROM first_missing"""
+)
+
 # Job name -> statement of its result.
 BY_JOB: dict[str, str] = {
     "player_summary": PLAYER_SUMMARY_SQL,
@@ -720,6 +758,8 @@ BY_JOB: dict[str, str] = {
     "assisted_goals_by_type": ASSISTED_GOALS_BY_TYPE_SQL,
     "skater_game_stats": SKATER_GAME_STATS_SQL,
     "backfill_games": BACKFILL_GAMES_SQL,
+    "refresh_games": REFRESH_GAMES_SQL,
+    "high_water_mark": HIGH_WATER_MARK_SQL,
     "sync_players": SYNC_PLAYERS_SQL,
     "game_scores": GAME_SCORES_ONLY_SQL,
     "team_records": TEAM_RECORDS_SQL,
