@@ -123,7 +123,7 @@ def load_games(
         marks=marks,
         rejects=rejects,
     )
-    return wh.spark.read.parquet(f"{wh.root}/games/batch_id={batch}").select(*columns("games"))
+    return wh.batch_rows("games", batch).select(*columns("games"))
 
 
 def backfill_games(wh: Warehouse, landing: Landing, as_of: dt.date) -> DataFrame:

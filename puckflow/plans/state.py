@@ -64,7 +64,7 @@ class SeasonState:
         if self._root is None:
             self._root = f"{shared_dir(self.landing.spark)}/puckflow/state-{uuid.uuid4().hex}"
         path = f"{self._root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         return self.landing.spark.read.schema(df.schema).parquet(path)
 
     def _once(self, name: str, build) -> DataFrame:

@@ -2,18 +2,20 @@
 
 Layout under one root folder:
 
-    <table>/batch_id=<n>/   rows a batch wrote (facts: the batch's games;
-                             dimensions: a full snapshot; marks: new marks)
-    quarantine/<name>/batch_id=<n>/   rejected input of the batch
-    _staging/<name>/batch_id=<n>/     the documents a batch loaded from
+    <table>/batch_id=<n>/attempt=<a>/   rows a batch wrote (facts: the batch's
+                                        games; dimensions: a full snapshot;
+                                        marks: new marks)
+    quarantine/<name>/batch_id=<n>/attempt=<a>/   rejected input of the batch
+    _staging/<name>/batch_id=<n>/attempt=<a>/     what a batch loaded from
     _commits/                one small file per committed batch
 
-A batch writes every table first and its commit record last; readers only
-see committed batches, so a batch that fails half way stays invisible and a
-retry under the same number overwrites its leftovers. Facts are read as
-"each game's newest committed batch", so reloading a game replaces its whole
-row set and repeating a batch changes nothing. A path being read is never
-overwritten: every batch writes under its own number.
+A batch writes every table first and its commit record last, naming the
+attempt that wrote it; readers only see committed (batch, attempt) pairs, so
+a batch that fails half way stays invisible and a retry under the same
+number writes a fresh attempt beside the leftovers. Facts are read as "each
+game's newest committed batch", so reloading a game replaces its whole row
+set and repeating a batch changes nothing. Nothing is ever overwritten or
+deleted: every write goes to a new folder.
 """
 
 from __future__ import annotations
@@ -29,7 +31,8 @@ from puckflow.sources.sinks import shared_dir
 
 FACT_TABLES = ["games", "goals", "assists", "skater_game_stats", "goalie_game_stats"]
 SNAPSHOT_TABLES = ["teams", "players"]
-COMMITS_DDL = "batch_id bigint, table_name string, kind string, committed_at timestamp"
+COMMITS_DDL = "batch_id bigint, attempt string, table_name string, kind string, committed_at timestamp"
+PARTS = ", batch_id bigint, attempt string"
 
 # Stored schemas: the table schemas, with game_id kept on assists so that a
 # reloaded game's assists can be replaced with the game.
@@ -37,6 +40,11 @@ STORED_DDL = dict(TABLE_DDL)
 STORED_DDL["assists"] = TABLE_DDL["assists"] + ", game_id bigint"
 
 
+def new_attempt() -> str:
+    """A fresh name for one attempt at writing a batch."""
+    return uuid.uuid4().hex
+
+
 def new_warehouse(spark: SparkSession, name: str) -> "Warehouse":
     """A fresh, empty warehouse in a new folder under the session's shared folder."""
     return Warehouse(spark, f"{shared_dir(spark)}/puckflow/{name}-{uuid.uuid4().hex}")
@@ -61,11 +69,19 @@ class Warehouse:
         return self._read(f"{self.root}/_commits", COMMITS_DDL)
 
     def _committed_batches(self, table: str) -> DataFrame:
-        return self.commits().where(F.col("table_name") == table).select("batch_id").distinct()
+        """(batch_id, attempt) of every committed write of a table."""
+        return self.commits().where(F.col("table_name") == table).select("batch_id", "attempt").distinct()
+
+    def _committed_rows(self, table: str, ddl: str) -> DataFrame:
+        stored = self._read(f"{self.root}/{table}", ddl + PARTS)
+        return stored.join(self._committed_batches(table), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
     def _all_batches(self, table: str) -> DataFrame:
-        stored = self._read(f"{self.root}/{table}", STORED_DDL[table] + ", batch_id bigint")
-        return stored.join(self._committed_batches(table), "batch_id", "left_semi")
+        return self._committed_rows(table, STORED_DDL[table])
+
+    def batch_rows(self, table: str, batch_id: int) -> DataFrame:
+        """The committed rows one batch wrote to a table."""
+        return self._all_batches(table).where(F.col("batch_id") == batch_id).drop("batch_id")
 
     def last_batch_id(self) -> int:
         row = self.commits().agg(F.max("batch_id")).first()
@@ -79,20 +95,17 @@ class Warehouse:
         both the game's games row and the given table. A batch that rewrote only
         games rows (a score upsert) leaves the game's other facts where they were."""
         listed = self._all_batches("games").select("game_id", "batch_id")
-        wrote = listed.join(self._committed_batches(table), "batch_id", "left_semi")
+        wrote = listed.join(self._committed_batches(table).select("batch_id"), "batch_id", "left_semi")
         return wrote.groupBy("game_id").agg(F.max("batch_id").alias("batch_id"))
 
     def table(self, name: str) -> DataFrame:
         """The current rows of a stored table."""
         if name in FACT_TABLES:
-            rows = self._read(f"{self.root}/{name}", STORED_DDL[name] + ", batch_id bigint")
+            rows = self._all_batches(name)
             current = rows.join(self.game_batches(name), ["game_id", "batch_id"], "left_semi")
             return current.drop("batch_id")
         if name in SNAPSHOT_TABLES:
-            latest = self._committed_batches(name).agg(F.max("batch_id")).first()[0]
-            if latest is None:
-                return self.spark.createDataFrame([], STORED_DDL[name])
-            return self._read(f"{self.root}/{name}/batch_id={int(latest)}", STORED_DDL[name])
+            return self.snapshot(name, STORED_DDL[name])
         if name == "last_update":
             marks = self._all_batches("last_update")
             return marks.groupBy("update_type").agg(F.max("last_date").alias("last_date"))
@@ -106,54 +119,51 @@ class Warehouse:
     def keyed_table(self, name: str, ddl: str) -> DataFrame:
         """Rows of a per-game table kept by `write_keyed`: for every game, the
         rows of the newest committed batch that rewrote it (possibly none)."""
-        versions = self._read(f"{self.root}/{name}__games", "game_id bigint, batch_id bigint")
-        versions = versions.join(self._committed_batches(name), "batch_id", "left_semi")
+        versions = self._committed_rows(f"{name}__games", "game_id bigint")
+        versions = versions.join(self._committed_batches(name).select("batch_id"), "batch_id", "left_semi")
         newest = versions.groupBy("game_id").agg(F.max("batch_id").alias("batch_id"))
-        rows = self._read(f"{self.root}/{name}", ddl + ", batch_id bigint")
+        rows = self._committed_rows(name, ddl)
         return rows.join(newest, ["game_id", "batch_id"], "left_semi").drop("batch_id")
 
     def write_keyed(self, name: str, batch_id: int, games: DataFrame, rows: DataFrame, kind: str) -> None:
         """Replace the rows of the given games in a per-game table as one batch."""
-        self.write_part(f"{name}__games", batch_id, games.select("game_id").distinct())
-        self.write_part(name, batch_id, rows)
-        self.commit(batch_id, [name], kind)
+        attempt = new_attempt()
+        self.write_part(f"{name}__games", batch_id, games.select("game_id").distinct(), attempt)
+        self.write_part(name, batch_id, rows, attempt)
+        self.commit(batch_id, attempt, [f"{name}__games", name], kind)
 
     def snapshot(self, name: str, ddl: str) -> DataFrame:
-        """The newest committed full snapshot of a derived table."""
-        latest = self._committed_batches(name).agg(F.max("batch_id")).first()[0]
+        """The newest committed full snapshot of a table."""
+        latest = self._committed_batches(name).orderBy(F.desc("batch_id")).first()
         if latest is None:
             return self.spark.createDataFrame([], ddl)
-        return self._read(f"{self.root}/{name}/batch_id={int(latest)}", ddl)
+        return self._read(f"{self.root}/{name}/batch_id={int(latest.batch_id)}/attempt={latest.attempt}", ddl)
 
     def write_snapshot(self, name: str, batch_id: int, df: DataFrame, kind: str) -> None:
-        self.write_part(name, batch_id, df)
-        self.commit(batch_id, [name], kind)
+        attempt = new_attempt()
+        self.write_part(name, batch_id, df, attempt)
+        self.commit(batch_id, attempt, [name], kind)
 
     def quarantine(self, name: str, ddl: str) -> DataFrame:
-        return self._read(f"{self.root}/quarantine/{name}", ddl + ", batch_id bigint")
-
-    def staged(self, name: str, batch_id: int, ddl: str) -> DataFrame:
-        return self._read(f"{self.root}/_staging/{name}/batch_id={batch_id}", ddl)
+        """Committed quarantine rows of every batch, with the batch number."""
+        return self._committed_rows(f"quarantine/{name}", ddl)
 
     # -- writing -------------------------------------------------------------
 
-    def write_part(self, table: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{table}/batch_id={batch_id}")
-
-    def write_quarantine(self, name: str, batch_id: int, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/quarantine/{name}/batch_id={batch_id}")
+    def write_part(self, table: str, batch_id: int, df: DataFrame, attempt: str) -> None:
+        df.write.parquet(f"{self.root}/{table}/batch_id={batch_id}/attempt={attempt}")
 
     def stage(self, name: str, batch_id: int, df: DataFrame, ddl=None) -> DataFrame:
         """Write input rows for a batch and read them back, so every table of the
         batch is built from one fixed snapshot and the lineage is cut."""
-        path = f"{self.root}/_staging/{name}/batch_id={batch_id}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self.root}/_staging/{name}/batch_id={batch_id}/attempt={new_attempt()}"
+        df.write.parquet(path)
         return self.spark.read.schema(ddl if ddl is not None else df.schema).parquet(path)
 
-    def commit(self, batch_id: int, tables: list[str], kind: str) -> None:
+    def commit(self, batch_id: int, attempt: str, tables: list[str], kind: str) -> None:
         """Record the batch as committed for the given tables (one small file)."""
-        rows = [(batch_id, t, kind) for t in tables]
-        df = self.spark.createDataFrame(rows, "batch_id bigint, table_name string, kind string")
+        rows = [(batch_id, attempt, t, kind) for t in tables]
+        df = self.spark.createDataFrame(rows, "batch_id bigint, attempt string, table_name string, kind string")
         df = df.withColumn("committed_at", F.current_timestamp())
         df.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
@@ -167,18 +177,20 @@ class Warehouse:
         rejects: dict[str, DataFrame] | None = None,
     ) -> None:
         """Write one batch and commit it; games is written last among the facts."""
+        attempt = new_attempt()
         written = []
         for name, df in (rejects or {}).items():
-            self.write_quarantine(name, batch_id, df)
+            self.write_part(f"quarantine/{name}", batch_id, df, attempt)
+            written.append(f"quarantine/{name}")
         facts = facts or {}
         for name in [t for t in FACT_TABLES if t != "games"] + ["games"]:
             if name in facts:
-                self.write_part(name, batch_id, facts[name])
+                self.write_part(name, batch_id, facts[name], attempt)
                 written.append(name)
         for name, df in (snapshots or {}).items():
-            self.write_part(name, batch_id, df)
+            self.write_part(name, batch_id, df, attempt)
             written.append(name)
         if marks is not None:
-            self.write_part("last_update", batch_id, marks)
+            self.write_part("last_update", batch_id, marks, attempt)
             written.append("last_update")
-        self.commit(batch_id, written, kind)
+        self.commit(batch_id, attempt, written, kind)

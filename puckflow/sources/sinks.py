@@ -28,9 +28,10 @@ _CSV_OPTIONS = {
 
 
 def export_csv(df: DataFrame, path: str, order=None) -> None:
-    """Write `df` as CSV part files under `path`, sorted by `order` if given."""
+    """Write `df` as CSV part files under `path`, sorted by `order` if given.
+    The folder must not exist yet; nothing is overwritten."""
     out = df.orderBy(*order) if order is not None else df
-    out.write.mode("overwrite").options(**_CSV_OPTIONS).csv(path)
+    out.write.options(**_CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
@@ -58,5 +59,5 @@ def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     read it back: the rows are computed once, their values (generated ids
     included) are fixed, and the lineage is cut."""
     path = f"{shared_dir(spark)}/puckflow/{name}-{uuid.uuid4().hex}"
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

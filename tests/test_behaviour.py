@@ -148,10 +148,10 @@ def test_failed_batch_stays_invisible(spark, landing, monkeypatch):
     before = _tables(wh), wh.mark()
     original = Warehouse.write_part
 
-    def failing(self, table, batch_id, df):
+    def failing(self, table, batch_id, df, attempt):
         if table == "games":
             raise RuntimeError("simulated failure before the games write")
-        return original(self, table, batch_id, df)
+        return original(self, table, batch_id, df, attempt)
 
     monkeypatch.setattr(Warehouse, "write_part", failing)
     with pytest.raises(RuntimeError):
