@@ -740,6 +740,40 @@ SELECT 'game_update' AS update_type,
 FROM first_missing"""
 )
 
+# Goals after loading every complete, valid game from the documents landed
+# before 2025-12-01, then reloading those games twice from all documents: a
+# game still valid on its newest documents has its newest story's goals, one
+# that is no longer valid keeps the goals of the first load.
+_EARLY = "landed_at < TIMESTAMPTZ '2025-12-01 00:00:00+00'"
+
+LOAD_GAME_BATCH_SQL = f"""
+WITH
+early_box AS (SELECT * FROM boxscore_docs WHERE {_EARLY}
+              QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+early_story AS (SELECT * FROM story_docs WHERE {_EARLY}
+                QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY seq DESC) = 1),
+whole_box AS (SELECT * FROM boxscore_docs QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1),
+whole_story AS (SELECT * FROM story_docs QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY seq DESC) = 1),
+first_loaded AS (
+  SELECT b.id FROM early_box b
+  WHERE b.id IN (SELECT game_id FROM play_docs WHERE {_EARLY})
+    AND b.id IN (SELECT game_id FROM story_docs WHERE {_EARLY}) AND {_VALID_BOX}
+),
+reloaded AS (SELECT b.id FROM whole_box b WHERE b.id IN (SELECT id FROM first_loaded) AND {_VALID_BOX}),
+src AS (
+  SELECT game_id, summary FROM whole_story WHERE game_id IN (SELECT id FROM reloaded)
+  UNION ALL
+  SELECT game_id, summary FROM early_story
+  WHERE game_id IN (SELECT id FROM first_loaded) AND game_id NOT IN (SELECT id FROM reloaded)
+),
+blocks AS (SELECT game_id, unnest(coalesce(summary.scoring, [])) AS b FROM src),
+goal_rows AS (SELECT game_id, b.periodDescriptor.number AS period, unnest(coalesce(b.goals, [])) AS g FROM blocks)
+SELECT CAST(game_id AS VARCHAR) || '_' || CAST(g.eventId AS VARCHAR) AS goal_id, game_id,
+       g.playerId AS player_id, period, g.timeInPeriod AS time_in_period,
+       lower(coalesce(g.strength, '')) AS goal_type, CAST(NULL AS BIGINT) AS goalie_id,
+       g.highlightClipSharingUrl AS video_link
+FROM goal_rows"""
+
 # Job name -> statement of its result.
 BY_JOB: dict[str, str] = {
     "player_summary": PLAYER_SUMMARY_SQL,
@@ -759,6 +793,7 @@ BY_JOB: dict[str, str] = {
     "skater_game_stats": SKATER_GAME_STATS_SQL,
     "backfill_games": BACKFILL_GAMES_SQL,
     "refresh_games": REFRESH_GAMES_SQL,
+    "load_game_batch": LOAD_GAME_BATCH_SQL,
     "high_water_mark": HIGH_WATER_MARK_SQL,
     "sync_players": SYNC_PLAYERS_SQL,
     "game_scores": GAME_SCORES_ONLY_SQL,
