@@ -37,9 +37,21 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     for table, keys in PRIMARY_KEYS.items():
         dup = tables[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         out.append(_rule(table, "primary_key", dup.agg(F.sum("n").alias("violations"))))
+    by_table: dict[str, list[str]] = {}
     for table, column in NOT_NULL:
-        nulls = tables[table].agg(F.count_if(F.col(column).isNull()).alias("violations"))
-        out.append(_rule(table, f"not_null:{column}", nulls))
+        by_table.setdefault(table, []).append(column)
+    for table, cols in by_table.items():
+        # One pass per table counts the nulls of all its required columns.
+        counts = tables[table].agg(
+            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
+        )
+        pairs = ", ".join(f"'not_null:{c}', n{i}" for i, c in enumerate(cols))
+        rows = counts.selectExpr(f"stack({len(cols)}, {pairs}) as (rule, violations)")
+        out.append(
+            rows.select(
+                F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint").alias("violations")
+            )
+        )
     for table, column, parent, key in FOREIGN_KEYS:
         child = tables[table].select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
         parents = tables[parent].select(F.col(key).alias("_k"))
