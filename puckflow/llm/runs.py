@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckflow.llm import language, packing, quality_vote, shingle_join
+from puckflow.llm import language, merge_dropout, packing, quality_vote, shingle_join, syncmers, token_counts
 
 #: Documents that score less are rejected.
 KEEP_QUALITY = 0.3
@@ -57,3 +57,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality_vote.score_quality(docs, labels.where(~_held_out()))
     accepted = (F.col("score") >= KEEP_QUALITY).cast("int").alias("predicted")
     return scored.select("doc_id", _held_out().alias("held_out"), "score", accepted)
+
+
+def line_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every line of every document, from one encoding of each document."""
+    return token_counts.section_token_counts(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+
+
+def merge_dropout_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in pieces chosen with merge dropout, decoded again to show
+    that nothing was lost."""
+    model = _tokenizer("piece_bpe_32k.model")
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return merge_dropout.encode_documents(docs, model, seed=1, check=True)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy with its last quarter replaced."""
+    found = syncmers.compare_with_edits(_table(spark, folder, "documents"))
+    digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
+    return found.select(
+        "doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+    )
