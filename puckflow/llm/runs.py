@@ -8,7 +8,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckflow.llm import language, merge_dropout, packing, quality_vote, shingle_join, syncmers, token_counts
+from puckflow.llm import (
+    hamming_search,
+    language,
+    licences,
+    merge_dropout,
+    packing,
+    page_text,
+    quality_vote,
+    shingle_join,
+    syncmers,
+    token_counts,
+)
 
 #: Documents that score less are rejected.
 KEEP_QUALITY = 0.3
@@ -79,3 +90,20 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next"
     )
+
+
+def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that documents name, with the notice that names them."""
+    return licences.scan_licences(_table(spark, folder, "documents"), licences.notice_templates(spark))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors nearest to each hundredth one, by the signs of their components."""
+    vectors = _table(spark, folder, "embeddings")
+    codes = vectors.select("vec_id", hamming_search.sign_code("embedding", 64).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where(F.col("vec_id") % 100 == 0))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page."""
+    return page_text.extract_pages(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
