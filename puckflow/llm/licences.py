@@ -35,9 +35,10 @@ def _words(text: Column) -> Column:
 
 
 def _pairs(words: Column) -> Column:
-    """The different pairs of neighbouring words."""
-    first = F.slice(words, 1, F.size(words) - 1)
-    return F.array_distinct(F.transform(first, lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1))))
+    """The pairs of neighbouring words, repeated ones numbered so that each counts."""
+    pairs = F.transform(F.slice(words, 1, F.size(words) - 1), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
+    before = lambda pair, i: F.size(F.filter(F.slice(pairs, 1, i), lambda x: x == pair))
+    return F.transform(pairs, lambda pair, i: F.concat_ws(" ", pair, before(pair, i)))
 
 
 def scan_licences(

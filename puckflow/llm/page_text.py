@@ -3,8 +3,9 @@
 A page is read as a sequence of words and tags. Tags score 0 or less; words
 score by the part of the page they stand in. The scores come from pages whose
 markup names the main content, by how often each tag and each part's words lie
-inside it. One scan finds the contiguous stretch with the greatest sum. Adverts,
-forms, comments and the like inside that stretch are left out.
+inside it. One scan finds the contiguous stretch with the greatest sum. Parts
+that never are main text, such as adverts, forms and comments, are left out and
+score nothing, so an advert does not cut off the end of an article.
 """
 
 from __future__ import annotations
@@ -107,16 +108,17 @@ def _move(open_parts: list, name: str, closes: bool, attributes: str) -> None:
 
 def count_tokens(page: str) -> Counter:
     """How often each tag and each part's words lie in marked main text (True) or
-    not (False); nothing for pages that do not mark it."""
+    not (False); nothing for pages that do not mark it. Parts that are left out
+    anyway do not count."""
     parts = blocks(page)
     if not any(x.main and x.pieces for x in parts):
         return Counter()
     seen: Counter = Counter()
     for x in parts:
-        for tag in x.tags:
-            seen[f"<{tag}>", x.main] += 1
-        seen[x.part, x.main] += len("".join(x.pieces).split())
-    return seen
+        if not x.outside:
+            seen.update((f"<{tag}>", x.main) for tag in x.tags)
+            seen[x.part, x.main] += len("".join(x.pieces).split())
+    return +seen
 
 
 def fit_scores(pages: DataFrame, most_pages: int = MOST_PAGES) -> dict[str, float]:
@@ -151,18 +153,21 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     """The text of the best-scoring stretch of a page, its blocks two line breaks
     apart; empty for a null or empty page and for one without such text."""
     parts = blocks(page or "")
-    texts = [" ".join(html.unescape("".join(x.pieces)).split()) for x in parts]
+    texts = ["" if x.outside else " ".join(html.unescape("".join(x.pieces)).split()) for x in parts]
+    if not any(x.main for x in parts):
+        # Words outside marked main text score low only on pages that have one.
+        scores = {name: score for name, score in scores.items() if name[0] == "<"}
     best, span, total, first = 0.0, (0, 0), 0.0, 0
     for i, (x, text) in enumerate(zip(parts, texts)):
+        if x.outside:
+            continue
         total += sum(scores.get(f"<{tag}>", -0.1) for tag in x.tags)
         if total <= 0:
             total, first = 0.0, i
-        usual = -1.0 if x.outside else 1.0
-        score = scores.get(x.part, usual)
-        total += (min(score, -0.1) if x.outside else score) * len(text.split())
+        total += scores.get(x.part, 1.0) * len(text.split())
         if total > best:
             best, span = total, (first, i + 1)
-    return "\n\n".join(t for x, t in zip(parts[slice(*span)], texts[slice(*span)]) if t and not x.outside)
+    return "\n\n".join(filter(None, texts[slice(*span)]))
 
 
 def extract_pages(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:

@@ -55,8 +55,8 @@ def score_quality(
     """Score the whole text of every row of `docs`; returns `id_col` and `score`
     from 0 to 1, higher where label 1 is likelier.
 
-    `labels` holds ids and labels (0 or 1; null ones are ignored) of documents to
-    learn from; at most `most_labelled` of them are used. The score depends on
+    `labels` holds ids and labels (0 or 1; null ones are ignored) of those rows of
+    `docs` to learn from; at most `most_labelled` of them are used. The score depends on
     the text alone. A text like no labelled one, such as a null or empty text,
     gets the share of label 1 among the labelled documents, or 0.5 without any.
     Repeated rows are scored as often as they occur; other columns are ignored.
