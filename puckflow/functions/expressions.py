@@ -43,14 +43,16 @@ def toi_form(c: Column | str) -> Column:
 
 def toi_seconds(c: Column | str) -> Column:
     """Time on ice in seconds from 'M:SS' (any number of minute digits) or plain
-    seconds; null and anything else give 0."""
+    seconds; null, anything else and what does not fit an int give 0."""
     c = F.col(c) if isinstance(c, str) else c
-    minutes = F.split_part(c, F.lit(":"), F.lit(1)).try_cast("int")
-    seconds = F.split_part(c, F.lit(":"), F.lit(2)).try_cast("int")
+    minutes = F.split_part(c, F.lit(":"), F.lit(1)).try_cast("bigint")
+    seconds = F.split_part(c, F.lit(":"), F.lit(2)).try_cast("bigint")
     return F.coalesce(
-        F.when(c.rlike(_MMSS), minutes * 60 + seconds).when(c.rlike(_DIGITS), c.try_cast("int")),
+        F.when(c.rlike(_MMSS), F.try_add(F.try_multiply(minutes, F.lit(60)), seconds).try_cast("int")).when(
+            c.rlike(_DIGITS), c.try_cast("int")
+        ),
         F.lit(0),
-    ).cast("int")
+    )
 
 
 def goal_key(game_id: Column | str, event_id: Column | str) -> Column:

@@ -5,8 +5,7 @@ corrections and exact re-deliveries. The winner is the document with the
 largest landing order `seq`; rows that share a key and a `seq` are copies, so
 any one of them stands for all.
 
-The winner is found in two steps so that the heavy nested columns are never
-carried through an aggregation buffer: the largest `seq` per key is a
+The winner is found in two steps, so that only winning documents are shuffled: the largest `seq` per key is a
 partially aggregated max over two narrow columns (one hot key, such as a game
 polled live hundreds of times, collapses to one row per map task), and the
 documents are then semi-joined to those (key, seq) pairs. Adaptive execution
@@ -29,7 +28,7 @@ def _keys(key: str | Sequence[str]) -> list[str]:
 
 
 def latest_per_key(
-    df: DataFrame, key: str | Sequence[str], order: str | Sequence[str] = "seq"
+    df: DataFrame, key: str | Sequence[str], order: str | Sequence[str] = "seq", only: DataFrame | None = None
 ) -> DataFrame:
     """One row per key: the row that is largest in the `order` columns, compared
     left to right.
@@ -37,6 +36,9 @@ def latest_per_key(
     Rows tied on the key and every order column must be copies of each other;
     one is kept. Several order columns are compared as one struct, so the
     winner is still one narrow aggregate and one semi-join.
+
+    `only` names the wanted keys. They restrict the list of winners, never the
+    documents, so a key with very many documents is not gathered in one task.
     """
     keys = _keys(key)
     orders = _keys(order)
@@ -45,14 +47,11 @@ def latest_per_key(
     else:
         best = F.max(F.struct(*[F.col(o) for o in orders])).alias("_best")
         winners = df.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_best.{o}").alias(o) for o in orders])
+    if only is not None:
+        winners = winners.join(only.select(*keys), keys, "left_semi")
     return df.join(winners, [*keys, *orders], "left_semi").dropDuplicates(keys)
 
 
-def distinct_documents(df: DataFrame, order: str = "seq") -> DataFrame:
-    """Landed documents with exact re-deliveries counted once (one row per `seq`)."""
-    return df.dropDuplicates([order])
-
-
 def latest_documents(feeds: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """Per feed and document key: the winning seq, how many distinct documents
     landed under the key, and when the winner landed.

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from puckflow.functions import POWER_PLAY_LABELS, SHORT_HANDED_LABELS, is_label, season_of_game
+from puckflow.functions import POWER_PLAY_LABELS, SHORT_HANDED_LABELS, is_label
 from puckflow.sources.sinks import materialize
 
 SUMMARY_COLUMNS = [
@@ -40,18 +40,6 @@ SUMMARY_COLUMNS = [
     "blocks",
 ]
 
-COUNT_COLUMNS = [
-    "games_played",
-    "goals",
-    "assists",
-    "power_play_goals",
-    "short_handed_goals",
-    "power_play_assists",
-    "short_handed_assists",
-    "hattricks",
-]
-
-
 def goals_per_game(goals: DataFrame) -> DataFrame:
     """(player_id, game_id, goals) for every scorer and game with a goal."""
     return goals.groupBy("player_id", "game_id").agg(F.count(F.lit(1)).alias("goals"))
@@ -247,8 +235,9 @@ def player_summary(*tables, **labels) -> DataFrame:
 
 
 def restrict_to_season(df: DataFrame, season: int) -> DataFrame:
-    """Facts of games of one season (the game id's leading four digits)."""
-    return df.where(season_of_game("game_id") == F.lit(season))
+    """Facts of games of one season (the game id's leading four digits), as a range
+    of ids that a scan can be narrowed to."""
+    return df.where(F.col("game_id").between(season * 10**8, (season + 1) * 10**8 - 1))
 
 
 def player_season_summary(
@@ -292,7 +281,7 @@ def rank_rows(spark: SparkSession, df: DataFrame, order, rank_col: str = "rank")
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     ranked = tagged.join(F.broadcast(offsets), "_part")
-    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_pos") + 1).cast("int")).drop(
+    return ranked.withColumn(rank_col, F.col("_offset") + F.col("_pos") + 1).drop(
         "_mid", "_part", "_pos", "_offset"
     )
 
@@ -301,11 +290,12 @@ def ranked_summary(spark: SparkSession, summary_by_id: DataFrame) -> DataFrame:
     """(player_id, rank, first_name, last_name, goals) in summary order."""
     narrow = summary_by_id.select("player_id", "first_name", "last_name", "goals")
     r = rank_rows(spark, narrow, summary_order())
-    return r.select("player_id", "rank", "first_name", "last_name", "goals")
+    return r.select("player_id", F.col("rank").cast("int").alias("rank"), "first_name", "last_name", "goals")
 
 
-def goal_leaders(ranked: DataFrame, top: int = 10) -> DataFrame:
-    """The first `top` rows of the ranked summary."""
-    return ranked.where(F.col("rank") <= top).select(
-        "rank", "player_id", "first_name", "last_name", "goals"
-    )
+def goal_leaders(summary_by_id: DataFrame, top: int = 10) -> DataFrame:
+    """The first `top` rows of the summary, numbered. Only they are sorted and
+    brought together; the others are dropped where they are."""
+    first = summary_by_id.select("player_id", "first_name", "last_name", "goals").orderBy(*summary_order()).limit(top)
+    rank = F.row_number().over(Window.orderBy(*summary_order()))
+    return first.select(rank.alias("rank"), "player_id", "first_name", "last_name", "goals")

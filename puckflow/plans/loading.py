@@ -60,31 +60,18 @@ class GameDocs:
     def of_games(
         cls, boxscores: DataFrame, plays: DataFrame, stories: DataFrame, game_ids: DataFrame
     ) -> "GameDocs":
-        """Winning documents of the given games only. The documents are
-        semi-joined to the ids before the winners are picked, so no work is spent
-        on games that are not wanted."""
+        """Winning documents of the given games only."""
         return cls(
             latest_box_of(boxscores, game_ids),
-            latest_per_key(
-                slim_play_docs(plays).join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"
-            ),
-            latest_per_key(stories.join(game_ids.select("game_id"), "game_id", "left_semi"), "game_id"),
-        )
-
-    def restrict(self, game_ids: DataFrame) -> "GameDocs":
-        """Only the documents of the given games (a one-column game_id frame)."""
-        ids = game_ids.select("game_id")
-        return GameDocs(
-            self.box.join(ids.withColumnRenamed("game_id", "id"), "id", "left_semi"),
-            self.plays.join(ids, "game_id", "left_semi"),
-            self.stories.join(ids, "game_id", "left_semi"),
+            latest_per_key(slim_play_docs(plays), "game_id", only=game_ids),
+            latest_per_key(stories, "game_id", only=game_ids),
         )
 
 
 def latest_box_of(boxscores: DataFrame, game_ids: DataFrame) -> DataFrame:
     """The winning box score of each of the given games."""
     ids = game_ids.select(F.col("game_id").alias("id"))
-    return latest_per_key(boxscores.join(ids, "id", "left_semi"), "id")
+    return latest_per_key(boxscores, "id", only=ids)
 
 
 @dataclass
@@ -163,17 +150,27 @@ def classify_candidates(
     return c.select("game_id", reason.isNull().alias("loadable"), reason.alias("reason"))
 
 
+def goals_table(stories: DataFrame) -> DataFrame:
+    return flatten_goals(stories).select(*columns("goals"))
+
+
+def assist_rows(stories: DataFrame) -> DataFrame:
+    assists = assists_table(flatten_assists(stories))
+    return assists.select("player_id", "goal_id", "assist_type", "game_id")
+
+
+def skater_table(box: DataFrame, plays: DataFrame) -> DataFrame:
+    totals = play_totals(play_credits(plays))
+    return skater_game_stats(flatten_skaters(box), totals).select(*columns("skater_game_stats"))
+
+
 def build_game_tables(docs: GameDocs) -> GameTables:
     """The five game tables from the latest documents of the games to load."""
-    skaters = flatten_skaters(docs.box)
-    totals = play_totals(play_credits(docs.plays))
     return GameTables(
         games=build_games(docs.box).select(*columns("games")),
-        goals=flatten_goals(docs.stories).select(*columns("goals")),
-        assists=assists_table(flatten_assists(docs.stories)).select(
-            "player_id", "goal_id", "assist_type", "game_id"
-        ),
-        skater_game_stats=skater_game_stats(skaters, totals).select(*columns("skater_game_stats")),
+        goals=goals_table(docs.stories),
+        assists=assist_rows(docs.stories),
+        skater_game_stats=skater_table(docs.box, docs.plays),
         goalie_game_stats=flatten_goalies(docs.box).select(*columns("goalie_game_stats")),
     )
 
@@ -187,12 +184,10 @@ def profile_updates(box_latest: DataFrame, profile_docs: DataFrame) -> DataFrame
     """Player rows to write for everyone appearing in the given box scores who
     has a valid profile: the latest profile with both names, nulls included.
 
-    Profiles are semi-joined to the appearing ids before the winner is picked,
-    so a player polled constantly costs one partial-aggregate row per task."""
-    named = profile_docs.where(
-        F.col("firstName.default").isNotNull() & F.col("lastName.default").isNotNull()
-    ).join(appearing_players(box_latest), "player_id", "left_semi")
-    return profile_columns(latest_per_key(named, "player_id")).select(*PLAYER_COLUMNS)
+    A player polled constantly costs one partial-aggregate row per task."""
+    named = profile_docs.where(F.col("firstName.default").isNotNull() & F.col("lastName.default").isNotNull())
+    latest = latest_per_key(named, "player_id", only=appearing_players(box_latest))
+    return profile_columns(latest).select(*PLAYER_COLUMNS)
 
 
 @dataclass

@@ -1,11 +1,11 @@
-"""The loaded state as one lazy plan.
-
-`season_state` composes the dimension loads and the season backfill without
-writing anything: teams from team documents, players from rosters, the five
-game tables of every manifest game played before the cutoff, and players
-updated from the profiles of everyone in those line-ups. Reports that only
-need the rows run on it directly; `puckflow.plans.jobs` runs the same steps
-through the warehouse.
+"""The loaded state of a landing folder, for reports.
+
+It holds what the dimension loads and the season backfill would store: teams
+from team documents, players from rosters, the five game tables of every
+manifest game played before the cutoff, and players updated from the profiles
+of everyone in those line-ups. Each part is built when a report first asks for
+it, and shared parts are then written to the session's shared folder.
+`puckflow.plans.jobs` runs the same steps through the warehouse.
 """
 
 from __future__ import annotations
@@ -16,17 +16,23 @@ import uuid
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckflow.operators.credits import slim_play_docs
+from puckflow.operators.flatten import build_games, flatten_goalies
+from puckflow.operators.latest import latest_per_key
 from puckflow.operators.merge import players_from_rosters, sync_players, teams_from_documents
 from puckflow.plans.loading import (
     GameDocs,
     GameTables,
-    build_game_tables,
+    assist_rows,
     classify_candidates,
     games_before,
+    goals_table,
     latest_box_of,
     profile_updates,
+    skater_table,
 )
 from puckflow.plans.store import shared_dir
+from puckflow.schemas import columns
 from puckflow.sources.landed import Landing, distinct_manifest
 
 DEFAULT_AS_OF = dt.date(2026, 1, 10)
@@ -45,8 +51,8 @@ def backfill_mark(as_of: dt.date) -> dt.date:
 class SeasonState:
     """The loaded state of one landing folder, built on first use.
 
-    Every shared intermediate (the loaded games' documents, each game table,
-    players and teams) is written once, as Parquet under a fresh folder in the
+    Shared intermediates (the box scores and stories of loaded games, assists,
+    skater lines, players and teams) are written once, as Parquet under a fresh folder in the
     session's shared folder, the first time a report asks for it, and read
     back. That cuts the lineage, so a report's plan reads small materialised
     tables instead of re-deriving the latest documents in every branch, and a
@@ -73,32 +79,45 @@ class SeasonState:
         return self._cache[name]
 
     @property
-    def docs(self) -> GameDocs:
-        """The winning box score, play and story document of every loaded game."""
-        if "box" not in self._cache:
-            l = self.landing
-            manifest_box = self._write("manifest_box", latest_box_of(l.boxscores, distinct_manifest(l.manifest())))
-            candidates = games_before(manifest_box.select(F.col("id").alias("game_id")), manifest_box, cutoff_of(self.as_of))
-            status = classify_candidates(candidates, manifest_box, l.plays, l.stories)
-            self._cache["status"] = self._write("status", status)
-            loaded = self._cache["status"].where(F.col("loadable")).select("game_id")
-            self._cache["box"] = manifest_box.join(
-                loaded.withColumnRenamed("game_id", "id"), "id", "left_semi"
-            )
-            picked = GameDocs.of_games(l.boxscores, l.plays, l.stories, loaded)
-            self._cache["plays"] = self._write("plays", picked.plays)
-            self._cache["stories"] = self._write("stories", picked.stories)
-        return GameDocs(self._cache["box"], self._cache["plays"], self._cache["stories"])
+    def _manifest_box(self) -> DataFrame:
+        """The winning box score of every game in the manifest."""
+        l = self.landing
+        return self._once("manifest_box", lambda: latest_box_of(l.boxscores, distinct_manifest(l.manifest())))
 
     @property
     def status(self) -> DataFrame:
-        self.docs
-        return self._cache["status"]
+        """Which candidate games load, and why the others don't; of plays and
+        stories only the game ids are read."""
+
+        def build() -> DataFrame:
+            box = self._manifest_box
+            candidates = games_before(box.select(F.col("id").alias("game_id")), box, cutoff_of(self.as_of))
+            return classify_candidates(candidates, box, self.landing.plays, self.landing.stories)
+
+        return self._once("status", build)
+
+    @property
+    def _loaded(self) -> DataFrame:
+        return self.status.where(F.col("loadable")).select("game_id")
+
+    @property
+    def box(self) -> DataFrame:
+        """The winning box score of every loaded game."""
+        return self._manifest_box.join(self._loaded.withColumnRenamed("game_id", "id"), "id", "left_semi")
 
-    def _tables(self) -> GameTables:
-        if "_table_plans" not in self.__dict__:
-            self.__dict__["_table_plans"] = build_game_tables(self.docs)
-        return self.__dict__["_table_plans"]
+    @property
+    def plays(self) -> DataFrame:
+        """The winning play document of every loaded game."""
+        return latest_per_key(slim_play_docs(self.landing.plays), "game_id", only=self._loaded)
+
+    @property
+    def stories(self) -> DataFrame:
+        """The winning story of every loaded game."""
+        return self._once("stories", lambda: latest_per_key(self.landing.stories, "game_id", only=self._loaded))
+
+    @property
+    def docs(self) -> GameDocs:
+        return GameDocs(self.box, self.plays, self.stories)
 
     @property
     def tables(self) -> GameTables:
@@ -112,23 +131,23 @@ class SeasonState:
 
     @property
     def games(self) -> DataFrame:
-        return self._tables().games
+        return build_games(self.box).select(*columns("games"))
 
     @property
     def goals(self) -> DataFrame:
-        return self._tables().goals
+        return goals_table(self.stories)
 
     @property
     def assists(self) -> DataFrame:
-        return self._once("assists", lambda: self._tables().assists)
+        return self._once("assists", lambda: assist_rows(self.stories))
 
     @property
     def skater_game_stats(self) -> DataFrame:
-        return self._once("skater_game_stats", lambda: self._tables().skater_game_stats)
+        return self._once("skater_game_stats", lambda: skater_table(self.box, self.plays))
 
     @property
     def goalie_game_stats(self) -> DataFrame:
-        return self._tables().goalie_game_stats
+        return flatten_goalies(self.box).select(*columns("goalie_game_stats"))
 
     @property
     def teams(self) -> DataFrame:
@@ -143,7 +162,7 @@ class SeasonState:
         return self._once(
             "players",
             lambda: sync_players(
-                self.roster_players, profile_updates(self.docs.box, self.landing.profiles)
+                self.roster_players, profile_updates(self.box, self.landing.profiles)
             ),
         )
 

@@ -72,7 +72,7 @@ def ranked_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def goal_leaders(spark: SparkSession, landing_dir: str, top: int = 10) -> DataFrame:
     """The top goal scorers in summary order."""
-    return summary.goal_leaders(ranked_summary(spark, landing_dir), top)
+    return summary.goal_leaders(summary.player_summary_by_id(*_summary_tables(_state(spark, landing_dir))), top)
 
 
 def player_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -42,15 +42,13 @@ def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints (spark.checkpoint.dir)."""
+    """The shared folder for intermediate data: the one the session names for
+    checkpoints (spark.checkpoint.dir), else its warehouse folder."""
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        raise RuntimeError(
-            "No shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir) "
-            "to a location every executor can reach."
-        )
+        d = spark.conf.get("spark.sql.warehouse.dir")
     return d.rstrip("/")
 
 

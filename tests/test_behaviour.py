@@ -16,10 +16,12 @@ from puckflow.operators.merge import upsert_replace, upsert_update
 from puckflow.operators.summary import player_lookup, rank_rows
 from puckflow.plans import jobs
 from puckflow.plans.incremental import pending_dates
+from puckflow.plans.state import season_state
 from puckflow.plans.store import Warehouse
 from puckflow.sources.landed import Landing
 from puckflow.sources.sinks import export_csv, read_csv
 from tests import golden
+from tests.conftest import data_dir
 
 
 def _wh(spark):
@@ -40,12 +42,13 @@ def landing(spark):
 
 
 def test_toi_and_dates(spark):
-    cases = ["18:30", "900", "65:00", "1:05", None, "abc", "12:3", "123:45", ""]
+    cases = ["18:30", "900", "65:00", "1:05", None, "abc", "12:3", "123:45", "", "99999999:00", "99999999999999999999:10"]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [tuple(r) for r in df.select(toi_seconds("t"), toi_form("t")).collect()]
     assert got == [
         (1110, "mm:ss"), (900, "seconds"), (3900, "mm:ss"), (65, "mm:ss"), (0, "null"),
         (0, "other"), (0, "other"), (7425, "mm:ss"), (0, "other"),
+        (0, "mm:ss"), (0, "mm:ss"),
     ]
     dates = spark.createDataFrame([("2001-02-03",), ("2001-02-30",), ("2001-2-3",), (None,)], "d string")
     assert [r[0] for r in dates.select(iso_date("d")).collect()] == [dt.date(2001, 2, 3), None, None, None]
@@ -85,6 +88,7 @@ def test_rank_rows_matches_sorting(spark):
     data = [(i, rnd.randrange(5), rnd.choice(["Ö", "Z", "a", "B"])) for i in range(300)]
     df = spark.createDataFrame(data, "id bigint, g bigint, name string").repartition(5)
     ranked = rank_rows(spark, df, [F.desc("g"), F.asc("name"), F.asc("id")])
+    assert dict(ranked.dtypes)["rank"] == "bigint"
     got = {r.id: r["rank"] for r in ranked.collect()}
     order = sorted(data, key=lambda r: (-r[1], r[2].encode("utf-8"), r[0]))
     assert got == {r[0]: i + 1 for i, r in enumerate(order)}
@@ -181,3 +185,20 @@ def test_summary_plan_has_no_python_and_no_cartesian(spark, landing):
     plan = runs.player_summary(spark, landing)._jdf.queryExecution().executedPlan().toString()
     for bad in ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert bad not in plan
+
+
+def test_goal_reports_do_not_copy_play_documents(spark):
+    state = season_state(Landing(spark, data_dir("sf0.001")))
+    state.goals.count()
+    assert set(state._cache) == {"manifest_box", "status", "stories"}
+
+
+def test_documents_meet_winners_by_key_and_order(spark):
+    """Wanted keys restrict the winners; documents are never joined on the key alone."""
+    docs = spark.createDataFrame([(1, 5, "a"), (1, 6, "b"), (1, 6, "b"), (2, 7, "c")], "k int, seq int, payload string")
+    only = spark.createDataFrame([(1,)], "k int")
+    picked = latest_per_key(docs, "k", only=only)
+    assert [tuple(r) for r in picked.collect()] == [(1, 6, "b")]
+    plan = picked._jdf.queryExecution().optimizedPlan().toString()
+    first_join = next(line for line in plan.splitlines() if "Join" in line)
+    assert "seq" in first_join
