@@ -4,6 +4,10 @@ In these vocabularies no token reaches from a character that isn't white space
 into a following white-space character. A text may therefore be cut at all such
 places and each stretch encoded alone, which gives the ids of the whole text.
 Stretches that recur are encoded once per Python worker.
+
+Ids alone are made by tiktoken from the tokenizer's own vocabulary, which is
+several times faster on short stretches. That needs a vocabulary whose ids are
+in the order of its merges, as byte-level BPE files usually have.
 """
 
 from __future__ import annotations
@@ -24,9 +28,28 @@ MOST_CACHED = 600_000
 LONGEST_CACHED = 40
 
 
-def ids_of(encoding) -> bytes:
+# How byte-level BPE splits text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _id_encoder(tokenizer) -> Callable:
+    """Encodes a list of texts to lists of ids with the tokenizer's vocabulary."""
+    import tiktoken
+
+    # Vocabularies spell a byte as its character if that is visible, others from U+0100 on.
+    visible = [b for b in range(256) if chr(b).isprintable() and b != 32]
+    spelled = {chr(b): b for b in visible}
+    spelled |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    special = set(tokenizer.get_added_tokens_decoder())
+    vocabulary = tokenizer.get_vocab(with_added_tokens=False).items()
+    ranks = {bytes(map(spelled.__getitem__, token)): i for token, i in vocabulary if i not in special}
+    encode = tiktoken.Encoding("ids", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    return lambda texts: [encode(x) for x in texts]
+
+
+def ids_of(ids: list[int]) -> bytes:
     """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.array(encoding.ids, "<u4").tobytes()
+    return np.array(ids, "<u4").tobytes()
 
 
 def spans_of(encoding) -> bytes:
@@ -36,15 +59,18 @@ def spans_of(encoding) -> bytes:
 
 class StretchEncoder:
     """Turns texts into lists of (stretch, value), `value` being made from the
-    tokenizer's encoding of the stretch."""
+    stretch's ids (`ids_of`) or full encoding (`spans_of`)."""
 
     def __init__(self, tokenizer_file: str, value: Callable):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
-        self.encode = self.tokenizer.encode_batch_fast if value is ids_of else self.tokenizer.encode_batch
+        tokenizer = Tokenizer.from_file(tokenizer_file)
+        tokenizer.encode_special_tokens = True
+        if value is ids_of:
+            self.encode = _id_encoder(tokenizer)
+        else:
+            self.encode = functools.partial(tokenizer.encode_batch, add_special_tokens=False)
         self.value = value
         self.cache: dict[str, bytes] = {}
 
@@ -58,7 +84,7 @@ class StretchEncoder:
             found = [self.cache.get(x) for x in stretches]
             if None in found:
                 new = list({x for x, v in zip(stretches, found) if v is None})
-                made = dict(zip(new, map(self.value, self.encode(new, add_special_tokens=False))))
+                made = dict(zip(new, map(self.value, self.encode(new))))
                 found = [made[x] if v is None else v for x, v in zip(stretches, found)]
                 if len(self.cache) < MOST_CACHED:
                     self.cache.update((x, v) for x, v in made.items() if len(x) <= LONGEST_CACHED)
