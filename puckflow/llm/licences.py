@@ -30,15 +30,16 @@ def notice_templates(spark: SparkSession) -> DataFrame:
 
 def _words(text: Column) -> Column:
     """Lower-case words; everything but letters and digits separates them."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "))
-    return F.when(plain == "", F.array().cast("array<string>")).otherwise(F.split(plain, " "))
+    plain = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")
+    return F.array_remove(F.split(plain, " "), "")
 
 
 def _pairs(words: Column) -> Column:
     """The pairs of neighbouring words, repeated ones numbered so that each counts."""
     pairs = F.transform(F.slice(words, 1, F.size(words) - 1), lambda w, i: F.concat_ws(" ", w, F.get(words, i + 1)))
     before = lambda pair, i: F.size(F.filter(F.slice(pairs, 1, i), lambda x: x == pair))
-    return F.transform(pairs, lambda pair, i: F.concat_ws(" ", pair, before(pair, i)))
+    numbered = F.transform(pairs, lambda pair, i: F.when(before(pair, i) > 0, F.concat_ws(" ", pair, before(pair, i))).otherwise(pair))
+    return F.when(F.size(F.array_distinct(words)) == F.size(words), pairs).otherwise(numbered)
 
 
 def scan_licences(
@@ -68,10 +69,22 @@ def scan_licences(
     span = (2 - least) / least
     known = templates.withColumn("known", _words(F.col("template"))).withColumn("m", F.size("known") - 1).where("m > 0")
     sizes = F.sequence(F.ceil(F.col("m") / span - 1e-9).cast("int"), F.floor(F.col("m") * span + 1e-9).cast("int"))
-    known = known.select("licence", "m", _pairs(F.col("known")).alias("known"), F.explode(sizes).alias("n"))
+    known = known.select("licence", "m", "known", F.explode(sizes).alias("n"))
 
-    shared = F.size(F.array_intersect(_pairs(F.col("words")), "known"))
-    found = texts.join(F.broadcast(known), "n").withColumn("similarity", 2.0 * shared / (F.col("n") + F.col("m")))
+    # A similar text has most of a template's words, so one look at the words of
+    # all templates of a fitting size spares most texts the comparison of pairs.
+    all_words = F.array_distinct(F.flatten(F.collect_list("known")))
+    by_size = known.groupBy("n").agg(all_words.alias("all_words"), F.min("m").alias("least_m"))
+    texts = texts.join(F.broadcast(by_size), "n")
+    # A word that no template has starts no shared pair.
+    most = F.col("n") + 1 - F.size(F.array_except("words", "all_words"))
+    texts = texts.where(2 * most >= least * (F.col("n") + F.col("least_m")))
+    texts = texts.select("id", "notice", "n", _pairs(F.col("words")).alias("pairs"))
+
+    known = known.withColumn("known", _pairs(F.col("known")))
+    found = texts.join(F.broadcast(known), "n")
+    shared = F.size(F.array_intersect("pairs", "known"))
+    found = found.withColumn("similarity", 2.0 * shared / (F.col("n") + F.col("m")))
     found = found.where(F.col("similarity") >= least)
     each = found.groupBy("id", "licence", "notice").agg(F.max("similarity").alias("similarity"), F.count("*").alias("k"))
     best = each.groupBy("id", "licence").agg(
