@@ -70,54 +70,84 @@ def fit_terms(docs: DataFrame, per_language: int, most_terms: int) -> list:
 
 
 class LanguageModel:
-    """Log frequencies of words and n-grams in each language."""
+    """How much each word speaks for each language, as a matrix with a row per term."""
 
     def __init__(self, rows: list):
         self.languages = sorted({r["lang"] for r in rows})
         place = {lang: i for i, lang in enumerate(self.languages)}
         total = np.full((LONGEST_GRAM + 1, len(place)), 1.0)
+        self.terms: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        lengths: list[int] = []
         for r in rows:
             total[r["length"], place[r["lang"]]] += r["n"]
-        self.terms: list[dict[str, np.ndarray]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        floor = np.log(0.5 / total).astype(np.float32)
+            if self.terms[r["length"]].setdefault(r["term"], len(lengths)) == len(lengths):
+                lengths.append(r["length"])
+        known = np.log(0.5 / total)[np.array(lengths, int)]
         for r in rows:
-            known = self.terms[r["length"]].setdefault(r["term"], floor[r["length"]].copy())
-            known[place[r["lang"]]] = np.log(r["n"] / total[r["length"], place[r["lang"]]])
+            lang = place[r["lang"]]
+            known[self.terms[r["length"]][r["term"]], lang] = np.log(r["n"] / total[r["length"], lang])
         # Only differences between languages matter; centred, they can be averaged.
-        for terms in self.terms:
-            for term, known in terms.items():
-                terms[term] = known - known.mean()
-
-    def word(self, word: str) -> np.ndarray:
-        """Evidence of one word for each language."""
-        if word in self.terms[0]:
-            return self.terms[0][word]
-        for n in range(LONGEST_GRAM, 0, -1):
-            found = [self.terms[n][g] for g in grams(word, n) if g in self.terms[n]]
-            if found:
-                return np.mean(found, axis=0)
-        return np.zeros(len(self.languages), np.float32)
-
-    def predict(self, text: str | None, cache: dict[str, np.ndarray]) -> tuple[str, float]:
-        """The likeliest language and its probability, as far as EVIDENCE words tell."""
-        counts = Counter(words(text or ""))
-        if not counts or not self.languages:
-            return UNKNOWN, 0.0
-        total = np.zeros(len(self.languages))
-        rows = []
-        for word in counts:
-            known = cache.get(word)
-            if known is None:
-                known = self.word(word)
-                if len(cache) < MOST_CACHED:
-                    cache[word] = known
-            rows.append(known)
-        times = np.fromiter(counts.values(), float, len(counts))
-        total = times @ np.array(rows)
-        total *= min(times.sum(), EVIDENCE) / times.sum()
-        chance = np.exp(total - total.max())
-        best = int(chance.argmax())
-        return self.languages[best], float(chance[best] / chance.sum())
+        self.known = known - known.mean(axis=1, keepdims=True) if place else known
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop the evidence of words not seen in training."""
+        self.places, self.evidence = Places(self.terms[0]), self.known
+        self.places.next = len(self.known)
+
+    def back_off(self, unseen: list[str]) -> np.ndarray:
+        """Evidence of unseen words: the mean of their longest known n-grams."""
+        found, sizes = [], []
+        for word in unseen:
+            for n in range(LONGEST_GRAM, 0, -1):
+                places = [i for i in map(self.terms[n].get, grams(word, n)) if i is not None]
+                if places:
+                    break
+            found += places
+            sizes.append(len(places))
+        return _sums(self.known, found, sizes) / np.maximum(sizes, 1)[:, None]
+
+    def predict(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each text and its probability, as far as EVIDENCE words tell."""
+        if not self.languages:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        found, sizes = [], []
+        for text in texts:
+            own = words(text or "")
+            found.append(np.fromiter(map(self.places.__getitem__, own), np.int64, len(own)))
+            sizes.append(len(own))
+        if self.places.unseen:
+            self.evidence = np.concatenate([self.evidence, self.back_off(self.places.unseen)])
+            self.places.unseen = []
+        total = _sums(self.evidence, np.concatenate(found), sizes)
+        total *= (np.minimum(sizes, EVIDENCE) / np.maximum(sizes, 1))[:, None]
+        chance = np.exp(total - total.max(axis=1, keepdims=True))
+        score = np.where(np.array(sizes) > 0, chance.max(axis=1) / chance.sum(axis=1), 0.0)
+        langs = [self.languages[i] if n else UNKNOWN for i, n in zip(chance.argmax(axis=1), sizes)]
+        if len(self.evidence) - len(self.known) > MOST_CACHED:
+            self.forget()
+        return langs, score
+
+
+class Places(dict):
+    """Row of each word in the evidence; new words get the next rows and are noted in `unseen`."""
+
+    def __init__(self, known: dict[str, int]):
+        super().__init__(known)
+        self.next, self.unseen = 0, []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = place = self.next
+        self.next += 1
+        self.unseen.append(word)
+        return place
+
+
+def _sums(evidence: np.ndarray, places: list[int] | np.ndarray, sizes: list[int]) -> np.ndarray:
+    """Sums of evidence over groups of `sizes` consecutive places."""
+    group, places = np.repeat(np.arange(len(sizes)), sizes), np.asarray(places, np.int64)
+    columns = [np.bincount(group, column[places], minlength=len(sizes)) for column in evidence.T]
+    return np.stack(columns, axis=1).astype(float)
 
 
 def predict_language(
@@ -144,11 +174,10 @@ def predict_language(
     shared = docs.sparkSession.sparkContext.broadcast(fit_terms(known, per_language, most_terms))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, cache = LanguageModel(shared.value), {}
+        model = LanguageModel(shared.value)
         for batch in batches:
             for part in slices(batch, "text"):
-                found = [model.predict(x.as_py(), cache) for x in part.column("text")]
-                lang, score = zip(*found)
+                lang, score = model.predict(part.column("text").to_pylist())
                 columns = [part.column("id"), pa.array(lang, pa.string()), pa.array(score, pa.float64())]
                 yield pa.record_batch(columns, names=[id_col, "lang_pred", "score"])
 
