@@ -5,6 +5,10 @@ merge is skipped with a given probability, decided by a hash of the seed, the
 document's variant, the word and the merge's place. A text thus gets other
 pieces with another seed, and the same ones again with the same seed. Whatever
 was skipped, the pieces spell the text.
+
+The agendas of many words are worked off together with numpy: each step does
+the best merge left in every word. Rare long words, and those with characters
+that the model doesn't know, are done one at a time. Both ways give the same pieces.
 """
 
 from __future__ import annotations
@@ -20,11 +24,43 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckflow.llm.hashing import slices
+
 SPACE = "▁"
 _LITERAL = "<literal>"  # stands for a SPACE character that the text itself holds
 _WORD = re.compile(" *[^ ]+| +")
 MOST_CACHED = 600_000
+LONGEST_TOGETHER = 40
 BLOCK = 1 << 19
+_NEVER = np.iinfo(np.int64).max
+
+
+def _draw(key, left, right, size):
+    """A hash of 32 bits for merging the parts at `left` and `right` of a word into
+    `size` characters; takes numbers or arrays of unsigned 64-bit numbers."""
+    draw = (key ^ (left * 0x9E3779B1 + right * 0x85EBCA77 + size * 0xC2B2AE3D)) & 0xFFFFFFFF
+    draw = (draw ^ (draw >> 16)) * 0x7FEB352D & 0xFFFFFFFF
+    draw = (draw ^ (draw >> 15)) * 0x846CA68B & 0xFFFFFFFF
+    return draw ^ (draw >> 16)
+
+
+def _runs(texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
+    """The words of the texts as (number of the text, words), some `BLOCK` characters at a time."""
+    run, size = [], 0
+    for row, text in enumerate(texts):
+        text, lo = " " + text if text else "", 0
+        while lo < len(text):
+            hi = text.find(" ", lo + BLOCK)
+            while hi > 0 and text[hi - 1] == " ":
+                hi = text.find(" ", hi + 1)
+            hi = hi if hi > 0 else len(text)
+            run.append((row, _WORD.findall(text, lo, hi)))
+            size, lo = size + hi - lo, hi
+            if size >= BLOCK:
+                yield run
+                run, size = [], 0
+    if run:
+        yield run
 
 
 class MergeEncoder:
@@ -41,13 +77,32 @@ class MergeEncoder:
         self.spelled = {i: piece.replace(SPACE, " ").encode() for piece, (_, i) in self.pieces.items()}
         self.spelled |= {i: bytes([value]) for value, i in self.byte_ids.items()}
         self.seed, self.limit = seed, int(dropout * (1 << 32))
-        self.cache: dict[tuple[int, str], bytes] = {}
+        self.cache: dict[int, dict[str, bytes]] = {}
+
+        # Every way to put two pieces together: the pair, its place in the order of merges, the result.
+        self.width = model.get_piece_size() + 1
+        order = {cost: i for i, cost in enumerate(sorted({cost for cost, _ in self.pieces.values()}))}
+        merges = sorted(
+            (self.pieces[piece[:k]][1] * self.width + self.pieces[piece[k:]][1], order[cost], i, len(piece))
+            for piece, (cost, i) in self.pieces.items()
+            for k in range(1, len(piece))
+            if piece[:k] in self.pieces and piece[k:] in self.pieces
+        )
+        self.pairs, self.order, self.merged, self.sizes = np.array([*merges, (_NEVER, 0, 0, 0)], np.int64).T.copy()
+        self.characters = np.full(0x110000, -1, np.int64)
+        for piece, (_, i) in self.pieces.items():
+            if len(piece) == 1 and piece != SPACE:
+                self.characters[ord(piece)] = i
+        self.characters[ord(" ")] = self.pieces[SPACE][1] if SPACE in self.pieces else -1
+
+    def _key(self, word: str, variant: int) -> int:
+        return crc32(f"{self.seed} {variant} {word}".encode())
 
     def word(self, word: str, variant: int) -> list[int]:
         """The ids of a word with the spaces before it."""
         parts = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in word]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        key, pieces, agenda = crc32(f"{self.seed} {variant} {word}".encode()), self.pieces, []
+        key, pieces, agenda = self._key(word, variant), self.pieces, []
 
         def offer(left: int, right: int) -> None:
             found = pieces.get(both := parts[left] + parts[right])
@@ -60,12 +115,8 @@ class MergeEncoder:
             _, left, right, both = heapq.heappop(agenda)
             if not parts[left] or not parts[right] or parts[left] + parts[right] != both or after[left] != right:
                 continue
-            if self.limit:
-                draw = (key ^ (left * 0x9E3779B1 + right * 0x85EBCA77 + len(both) * 0xC2B2AE3D)) & 0xFFFFFFFF
-                draw = (draw ^ (draw >> 16)) * 0x7FEB352D & 0xFFFFFFFF
-                draw = (draw ^ (draw >> 15)) * 0x846CA68B & 0xFFFFFFFF
-                if draw ^ (draw >> 16) < self.limit:
-                    continue
+            if _draw(key, left, right, len(both)) < self.limit:
+                continue
             parts[left], parts[right], after[left] = both, "", after[right]
             if after[left] < len(parts):
                 before[after[left]] = left
@@ -80,24 +131,60 @@ class MergeEncoder:
                 ids += [self.byte_ids[x] for x in (SPACE if part == _LITERAL else part).encode()]
         return ids
 
-    def encode(self, text: str, variant: int = 0) -> np.ndarray:
-        """Ids of a whole text; an empty text has none."""
-        found, lo = [], 0
-        text = " " + text if text else ""
-        while lo < len(text):
-            hi = text.find(" ", lo + BLOCK)
-            while hi > 0 and text[hi - 1] == " ":
-                hi = text.find(" ", hi + 1)
-            hi = hi if hi > 0 else len(text)
-            for word in _WORD.findall(text, lo, hi):
-                ids = self.cache.get((variant, word))
-                if ids is None:
-                    ids = np.array(self.word(word, variant), "<i4").tobytes()
-                    if len(self.cache) < MOST_CACHED and len(word) <= 40:
-                        self.cache[variant, word] = ids
-                found.append(ids)
-            lo = hi
-        return np.frombuffer(b"".join(found), "<i4")
+    def words(self, words: list[str], variant: int) -> dict[str, bytes]:
+        """The ids of many different words, as little-endian 32-bit numbers."""
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        letters = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
+        alone = (sizes > LONGEST_TOGETHER) | (np.minimum.reduceat(letters, np.cumsum(sizes) - sizes) < 0)
+        made = {words[i]: np.array(self.word(words[i], variant), "<i4").tobytes() for i in np.flatnonzero(alone)}
+        words = [words[i] for i in np.flatnonzero(~alone)]
+        if not words:
+            return made
+
+        # One row per character; the last row stands for what lies outside a word.
+        piece, sizes = np.append(letters[np.repeat(~alone, sizes)], self.width - 1), sizes[~alone]
+        none, first = len(piece) - 1, np.cumsum(sizes) - sizes
+        after, before = np.arange(1, none + 2), np.arange(-1, none)
+        after[first - 1], before[first], after[none] = none, none, none
+        place = np.append(np.arange(none) - np.repeat(first, sizes), 0).astype(np.uint64)
+        keys = np.fromiter((self._key(x, variant) for x in words), np.uint64, len(words))
+        keys = np.append(np.repeat(keys, sizes), np.uint64(0))
+        agenda, result = np.full(none + 1, _NEVER), np.zeros(none + 1, np.int64)
+
+        def offer(left: np.ndarray) -> None:
+            right = after[left]
+            pair = piece[left] * self.width + piece[right]
+            k = np.searchsorted(self.pairs, pair)
+            skipped = _draw(keys[left], place[left], place[right], self.sizes[k].astype(np.uint64)) < self.limit
+            agenda[left] = np.where((self.pairs[k] == pair) & ~skipped, self.order[k] << 32 | left, _NEVER)
+            result[left] = self.merged[k]
+
+        offer(np.arange(none))
+        while (best := np.minimum.reduceat(agenda[:none], first)).min() < _NEVER:
+            left = best[best < _NEVER] & 0xFFFFFFFF
+            right = after[left]
+            piece[left], piece[right], agenda[right] = result[left], -1, _NEVER
+            after[left] = after[right]
+            before[after[left]] = left
+            offer(left)
+            offer(before[left])
+        kept = piece[:none] >= 0
+        ids, ends = piece[:none][kept].astype("<i4").tobytes(), 4 * np.cumsum(np.add.reduceat(kept, first, dtype=np.int64))
+        ends = ends.tolist()
+        made.update((word, ids[lo:hi]) for word, lo, hi in zip(words, [0, *ends], ends))
+        return made
+
+    def encode(self, texts: list[str], variant: int = 0) -> list[np.ndarray]:
+        """Ids of each whole text; an empty text has none."""
+        found, cache = [[] for _ in texts], self.cache.setdefault(variant, {})
+        for run in _runs(texts):
+            new = list({word for _, words in run for word in words}.difference(cache))
+            made = self.words(new, variant) if new else {}
+            for row, words in run:
+                found[row].append(b"".join([cache.get(word) or made[word] for word in words]))
+            if sum(map(len, self.cache.values())) < MOST_CACHED:
+                cache.update((word, ids) for word, ids in made.items() if len(word) <= LONGEST_TOGETHER)
+        return [np.frombuffer(b"".join(parts), "<i4") for parts in found]
 
     def decode(self, ids) -> str:
         """The text that ids were made from."""
@@ -133,14 +220,17 @@ def encode_documents(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = merge_encoder(model_file, seed, dropout)
         for batch in batches:
-            for lo in range(0, batch.num_rows, 500):
-                part = batch.slice(lo, 500)
-                found = [own.encode(x.as_py() or "", v.as_py()) for x, v in zip(part.column(1), part.column(2))]
+            for part in slices(batch, "text"):
+                texts, chosen = [x or "" for x in part.column("text").to_pylist()], part.column("variant").to_numpy()
+                found = [None] * len(texts)
+                for variant in np.unique(chosen).tolist():
+                    rows = np.flatnonzero(chosen == variant).tolist()
+                    for row, ids in zip(rows, own.encode([texts[i] for i in rows], variant)):
+                        found[row] = ids
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 columns = [part.column(0), ids]
                 if check:
-                    texts = [x.as_py() or "" for x in part.column(1)]
                     columns.append(pa.array([own.decode(x.tolist()) == text for x, text in zip(found, texts)]))
                 yield pa.record_batch(columns, names=[id_col, "ids", "lossless"][: len(columns)])
 

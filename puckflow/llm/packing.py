@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from puckflow.llm import cutting_stock
-from puckflow.llm.subword import encoder, ids_of
+from puckflow.llm.subword import encoder
 from puckflow.sources.sinks import materialize
 
 
@@ -41,12 +41,12 @@ def cut_documents(
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file, ids_of)
+        encode = encoder(tokenizer_file)
         end, step = np.array([end_id], "<u4").tobytes(), 4 * capacity
         for batch in batches:
             rows, size = [], 0
             for key, text in zip(batch.column(0), batch.column(1)):
-                ids = b"".join([x for _, found in encode(text.as_py() or "") for x in found] + [end])
+                ids = b"".join([*(found.tobytes() for _, found in encode(text.as_py() or "")), end])
                 for at in range(0, len(ids), step):
                     piece = ids[at : at + step]
                     rows.append((key.as_py(), at // 4, len(piece) // 4, len(ids) // 4, piece))

@@ -1,98 +1,81 @@
-"""Byte-level BPE encoding of long and many texts, with a cache of words.
+"""Byte-level BPE encoding of whole texts of any length.
 
 In these vocabularies no token reaches from a character that isn't white space
-into a following white-space character. A text may therefore be cut at all such
-places and each stretch encoded alone, which gives the ids of the whole text.
-Stretches that recur are encoded once per Python worker.
-
-Ids alone are made by tiktoken from the tokenizer's own vocabulary, which is
-several times faster on short stretches. That needs a vocabulary whose ids are
-in the order of its merges, as byte-level BPE files usually have.
+into a following white-space character. A long text is therefore cut at such a
+place about every half million characters and each block encoded alone, which
+gives the ids of the whole text in bounded memory.
+
+Ids are made by tiktoken from the tokenizer's own vocabulary. That needs a
+vocabulary whose ids are in the order of its merges, as byte-level BPE files
+usually have. tiktoken fails on runs of a million white-space characters, so
+blocks too long for it, which only such texts have, go to the tokenizer itself.
 """
 
 from __future__ import annotations
 
 import functools
-import os
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 
 # The characters with the Unicode property White_Space.
 WHITE = "\t-\r \u0085   -     　"
-_STRETCH = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 _EDGE = re.compile(f"[^{WHITE}](?=[{WHITE}])")
 BLOCK = 1 << 19
-MOST_CACHED = 600_000
-LONGEST_CACHED = 40
-
+LONGEST_FOR_TIKTOKEN = 900_000
 
 # How byte-level BPE splits text before merging.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _id_encoder(tokenizer) -> Callable:
-    """Encodes a list of texts to lists of ids with the tokenizer's vocabulary."""
-    import tiktoken
-
-    # Vocabularies spell a byte as its character if that is visible, others from U+0100 on.
-    visible = [b for b in range(256) if chr(b).isprintable() and b != 32]
-    spelled = {chr(b): b for b in visible}
-    spelled |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
-    special = set(tokenizer.get_added_tokens_decoder())
-    vocabulary = tokenizer.get_vocab(with_added_tokens=False).items()
-    ranks = {bytes(map(spelled.__getitem__, token)): i for token, i in vocabulary if i not in special}
-    encode = tiktoken.Encoding("ids", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-    return lambda texts: [encode(x) for x in texts]
-
-
-def ids_of(ids: list[int]) -> bytes:
-    """Token ids as little-endian unsigned 32-bit numbers."""
-    return np.array(ids, "<u4").tobytes()
+class BlockEncoder:
+    """Turns texts into token ids, a block at a time."""
 
-
-def spans_of(encoding) -> bytes:
-    """First and last character (exclusive) of each token, as 32-bit numbers."""
-    return np.array(encoding.offsets, "<i4").tobytes()
-
-
-class StretchEncoder:
-    """Turns texts into lists of (stretch, value), `value` being made from the
-    stretch's ids (`ids_of`) or full encoding (`spans_of`)."""
-
-    def __init__(self, tokenizer_file: str, value: Callable):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    def __init__(self, tokenizer_file: str):
+        import tiktoken
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_file)
+        # Vocabularies spell a byte as its character if that is visible, others from U+0100 on.
+        visible = [b for b in range(256) if chr(b).isprintable() and b != 32]
+        spelled = {chr(b): b for b in visible}
+        spelled |= {chr(256 + i): b for i, b in enumerate(sorted(set(range(256)) - set(visible)))}
+        special = set(tokenizer.get_added_tokens_decoder())
+        vocabulary = tokenizer.get_vocab(with_added_tokens=False).items()
+        ranks = {bytes(map(spelled.__getitem__, token)): i for token, i in vocabulary if i not in special}
         tokenizer.encode_special_tokens = True
-        if value is ids_of:
-            self.encode = _id_encoder(tokenizer)
-        else:
-            self.encode = functools.partial(tokenizer.encode_batch, add_special_tokens=False)
-        self.value = value
-        self.cache: dict[str, bytes] = {}
+        self.tokenizer = tokenizer
+        self.quick = tiktoken.Encoding("ids", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.sizes = np.zeros(max(ranks.values(), default=-1) + 1, np.int64)
+        self.sizes[list(ranks.values())] = list(map(len, ranks))
 
-    def __call__(self, text: str) -> Iterator[tuple[list[str], list[bytes]]]:
-        """The text's stretches and their values, a block of the text at a time."""
+    def __call__(self, text: str) -> Iterator[tuple[str, np.ndarray]]:
+        """The text's blocks and their ids, unsigned 32-bit numbers; an empty text has no block."""
         lo = 0
         while lo < len(text):
             edge = _EDGE.search(text, lo + BLOCK) if lo + BLOCK < len(text) else None
             hi = edge.end() if edge else len(text)
-            stretches = _STRETCH.findall(text, lo, hi)
-            found = [self.cache.get(x) for x in stretches]
-            if None in found:
-                new = list({x for x, v in zip(stretches, found) if v is None})
-                made = dict(zip(new, map(self.value, self.encode(new))))
-                found = [made[x] if v is None else v for x, v in zip(stretches, found)]
-                if len(self.cache) < MOST_CACHED:
-                    self.cache.update((x, v) for x, v in made.items() if len(x) <= LONGEST_CACHED)
-            yield stretches, found
+            block = text[lo:hi]
+            if len(block) <= LONGEST_FOR_TIKTOKEN:
+                ids = self.quick.encode_ordinary(block)
+            else:
+                ids = self.tokenizer.encode(block, add_special_tokens=False).ids
+            yield block, np.array(ids, "<u4")
             lo = hi
 
+    def spans(self, block: str, ids: np.ndarray) -> np.ndarray:
+        """First and last character (exclusive) of each token of a block. Tokens that
+        share the bytes of one character all span that character."""
+        ends = np.cumsum(self.sizes[ids])
+        starts = ends - self.sizes[ids]
+        if not block.isascii():
+            character = np.cumsum((np.frombuffer(block.encode(), np.uint8) & 0xC0) != 0x80) - 1
+            starts, ends = character[starts], character[ends - 1] + 1
+        return np.stack([starts, ends], axis=1)
+
 
 @functools.cache
-def encoder(tokenizer_file: str, value: Callable) -> StretchEncoder:
-    """One encoder for each file and kind of value in a Python worker."""
-    return StretchEncoder(tokenizer_file, value)
+def encoder(tokenizer_file: str) -> BlockEncoder:
+    """One encoder for each tokenizer in a Python worker."""
+    return BlockEncoder(tokenizer_file)

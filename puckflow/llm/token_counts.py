@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckflow.llm.subword import encoder, spans_of
+from puckflow.llm.subword import encoder
 
 
 def line_spans(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -71,19 +71,16 @@ def section_token_counts(
         else:
             starts, ends = (np.array([x[side] for x in spans], np.int64) for side in ("start", "end"))
         counts, total, at = np.zeros(len(starts), np.int64), 0, 0
-        for stretches, found in encode(text):
-            tokens = np.frombuffer(b"".join(found), "<i4").reshape(-1, 2)
-            sizes = np.fromiter(map(len, stretches), np.int64, len(stretches))
-            begin = at + np.cumsum(sizes) - sizes
-            own = owners(tokens + np.repeat(begin, [len(x) // 8 for x in found])[:, None], starts, ends)
+        for block, ids in encode(text):
+            own = owners(at + encode.spans(block, ids), starts, ends)
             counts += np.bincount(own[own >= 0], minlength=len(counts))
-            total, at = total + len(tokens), at + int(sizes.sum())
+            total, at = total + len(ids), at + len(block)
         if not len(starts):
             return [(None, None, None, 0, total)]
         return list(zip(range(len(starts)), starts.tolist(), ends.tolist(), counts.tolist(), [total] * len(starts)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(tokenizer_file, spans_of)
+        encode = encoder(tokenizer_file)
         for batch in batches:
             rows = []
             for i, (key, text, spans) in enumerate(zip(*batch.columns)):
