@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +40,8 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def fit_terms(docs: DataFrame, per_language: int, most_terms: int) -> list:
-    """Rows (length, term, lang, n): how often words (length 0) and n-grams occur
+def fit_terms(docs: DataFrame, per_language: int, most_terms: int) -> pa.Table:
+    """A table (length, term, lang, n): how often words (length 0) and n-grams occur
     in each language, from about `per_language` documents each, drawn by a hash
     of the id. At most `most_terms` are kept, the most frequent ones."""
 
@@ -66,26 +67,28 @@ def fit_terms(docs: DataFrame, per_language: int, most_terms: int) -> list:
     drawn = docs.join(sizes, "lang").where(draw < F.col("share")).select("lang", "text")
     counts = drawn.mapInArrow(count, "length int, term string, lang string, n bigint")
     counts = counts.groupBy("length", "term", "lang").agg(F.sum("n").alias("n"))
-    return counts.where("n > 1").orderBy(F.desc("n"), "length", "term", "lang").limit(most_terms).collect()
+    return counts.where("n > 1").orderBy(F.desc("n"), "length", "term", "lang").limit(most_terms).toArrow()
 
 
 class LanguageModel:
     """How much each word speaks for each language, as a matrix with a row per term."""
 
-    def __init__(self, rows: list):
-        self.languages = sorted({r["lang"] for r in rows})
+    def __init__(self, table: pa.Table):
+        size, terms, langs, n = (table.column(c).to_pylist() for c in ("length", "term", "lang", "n"))
+        self.languages = sorted(set(langs))
         place = {lang: i for i, lang in enumerate(self.languages)}
-        total = np.full((LONGEST_GRAM + 1, len(place)), 1.0)
         self.terms: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        lengths: list[int] = []
-        for r in rows:
-            total[r["length"], place[r["lang"]]] += r["n"]
-            if self.terms[r["length"]].setdefault(r["term"], len(lengths)) == len(lengths):
-                lengths.append(r["length"])
+        rows, lengths = [], []
+        for length, term in zip(size, terms):
+            row = self.terms[length].setdefault(term, len(lengths))
+            if row == len(lengths):
+                lengths.append(length)
+            rows.append(row)
+        size, lang = np.array(size, int), np.array([place[x] for x in langs], int)
+        total = np.ones((LONGEST_GRAM + 1, len(place)))
+        np.add.at(total, (size, lang), n)
         known = np.log(0.5 / total)[np.array(lengths, int)]
-        for r in rows:
-            lang = place[r["lang"]]
-            known[self.terms[r["length"]][r["term"]], lang] = np.log(r["n"] / total[r["length"], lang])
+        known[np.array(rows, int), lang] = np.log(n / total[size, lang])
         # Only differences between languages matter; centred, they can be averaged.
         self.known = known - known.mean(axis=1, keepdims=True) if place else known
         self.forget()
@@ -129,6 +132,17 @@ class LanguageModel:
         return langs, score
 
 
+class Fitted:
+    """Counted terms as sent to the executors; each Python worker makes its model once."""
+
+    def __init__(self, table: pa.Table):
+        self.table = table
+
+    @cached_property
+    def model(self) -> LanguageModel:
+        return LanguageModel(self.table)
+
+
 class Places(dict):
     """Row of each word in the evidence; new words get the next rows and are noted in `unseen`."""
 
@@ -171,10 +185,10 @@ def predict_language(
     known = examples.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).dropna()
-    shared = docs.sparkSession.sparkContext.broadcast(fit_terms(known, per_language, most_terms))
+    shared = docs.sparkSession.sparkContext.broadcast(Fitted(fit_terms(known, per_language, most_terms)))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = LanguageModel(shared.value)
+        model = shared.value.model
         for batch in batches:
             for part in slices(batch, "text"):
                 lang, score = model.predict(part.column("text").to_pylist())
