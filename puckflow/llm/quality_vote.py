@@ -51,19 +51,22 @@ def score_quality(
     text_col: str = "text",
     label_col: str = "quality",
     most_labelled: int = MOST_LABELLED,
+    key_col: str | None = None,
 ) -> DataFrame:
     """Score the whole text of every row of `docs`; returns `id_col` and `score`
     from 0 to 1, higher where label 1 is likelier.
 
     `labels` holds ids and labels (0 or 1; null ones are ignored) of those rows of
-    `docs` to learn from; at most `most_labelled` of them are used. The score depends on
+    `docs` to learn from; at most `most_labelled` of them are used. They refer to
+    `key_col` of both tables, which is `id_col` unless given. The score depends on
     the text alone. A text like no labelled one, such as a null or empty text,
     gets the share of label 1 among the labelled documents, or 0.5 without any.
     Repeated rows are scored as often as they occur; other columns are ignored.
     """
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    known = labels.select(F.col(id_col).cast("bigint").alias("id"), F.col(label_col).cast("int").alias("label"))
-    counts, votes = _labelled_counts(texts, known.dropna().distinct(), most_labelled)
+    key = F.col(key_col or id_col).cast("bigint").alias("id")
+    known = labels.select(key, F.col(label_col).cast("int").alias("label"))
+    counts, votes = _labelled_counts(docs.select(key, F.col(text_col).alias("text")), known.dropna().distinct(), most_labelled)
     usual = float(votes.mean()) if len(votes) else 0.5
     if len(votes):
         rarity, axes = latent.fit_axes(counts, min(DIMENSIONS, len(votes)))
