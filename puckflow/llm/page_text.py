@@ -5,7 +5,10 @@ score by the part of the page they stand in. The scores come from pages whose
 markup names the main content, by how often each tag and each part's words lie
 inside it. One scan finds the contiguous stretch with the greatest sum. Parts
 that never are main text, such as adverts, forms and comments, are left out and
-score nothing, so an advert does not cut off the end of an article.
+score nothing, so an advert does not cut off the end of an article. A class or id
+that sounds like such a part may also name what the page consists of. So parts
+that hold most of the page's words, and articles, are never left out by name;
+their words only score less than others.
 """
 
 from __future__ import annotations
@@ -38,6 +41,8 @@ BLOCKS = PARTS | set(
     "address blockquote dd dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hr li ol p pre table tr ul".split()
 )
 OUTSIDE = set("nav header footer aside form dialog button select".split())
+# The score of a word in a part with a doubtful name, if the page has little other text and if it has more.
+DOUBTFUL = 0.5, -0.5
 # Words in class, id and role attributes that mark such parts.
 OUTSIDE_NAMES = set(
     "ad ads advert advertisement banner breadcrumb comment comments complementary consent contentinfo cookie cookies "
@@ -49,22 +54,22 @@ OUTSIDE_NAMES = set(
 class Block:
     """A block of text, the part of the page that it is in, and the tags before it."""
 
-    __slots__ = ("outside", "part", "pieces", "tags", "main")
+    __slots__ = ("outside", "part", "pieces", "tags", "main", "named", "doubtful")
 
-    def __init__(self, part: str, outside: bool, main: bool):
+    def __init__(self, part: str, outside: bool, main: bool, named: tuple[int, ...] = (), doubtful: bool = False):
         self.part, self.outside, self.main = part, outside, main
+        self.named, self.doubtful = named, doubtful
         self.pieces: list[str] = []
         self.tags: list[str] = []
 
 
 def blocks(page: str) -> list[Block]:
     """Cut a page into blocks of text, in order."""
-    open_parts: list[tuple[str, str, bool, bool]] = [("body", "body", False, False)]
+    open_parts: list[tuple] = [("body", "body", False, False, (), False)]
     found, at = [Block("body", False, False)], 0
 
     def start() -> None:
-        _, part, outside, main = open_parts[-1]
-        found.append(Block(part, outside, main))
+        found.append(Block(*open_parts[-1][1:]))
 
     for token in _TOKEN.finditer(page):
         if token.start() > at:
@@ -77,7 +82,7 @@ def blocks(page: str) -> list[Block]:
             if found[-1].pieces:
                 start()
             if name in PARTS or name in OUTSIDE:
-                _move(open_parts, name, bool(token[2]), token[4])
+                _move(open_parts, name, bool(token[2]), token[4], at)
                 last = found.pop()
                 start()
                 found[-1].tags = last.tags
@@ -85,25 +90,48 @@ def blocks(page: str) -> list[Block]:
             found[-1].pieces.append(" ")
         found[-1].tags.append(token[2] + name)
     found[-1].pieces.append(page[at:])
+    _leave_out(found)
     return found
 
 
-def _move(open_parts: list, name: str, closes: bool, attributes: str) -> None:
-    """Enter or leave a part of the page."""
+def _leave_out(found: list[Block]) -> None:
+    """Leave out the parts with telling names, except those that hold most words."""
+    if not any(x.named for x in found):
+        return
+    held, total = Counter(), 0
+    for x in found:
+        if not x.outside:
+            n = len("".join(x.pieces).split())
+            total += n
+            held.update(dict.fromkeys(x.named, n))
+    for x in found:
+        if x.named:
+            x.outside = x.outside or any(2 * held[part] <= total for part in x.named)
+            x.main, x.doubtful = x.main and not x.outside, True
+
+
+def _move(open_parts: list, name: str, closes: bool, attributes: str, at: int) -> None:
+    """Enter or leave a part of the page; `at` tells parts with telling names apart."""
     if closes:
         names = [x[0] for x in open_parts]
         if name in names[1:]:
             del open_parts[len(names) - 1 - names[::-1].index(name) :]
         return
     marks = {x for found in _NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower()) if x}
-    _, _, outside, main = open_parts[-1]
-    if name in ("article", "main") or "main" in marks and not outside:
+    _, _, outside, main, named, doubtful = open_parts[-1]
+    if name in ("article", "main") or "main" in marks and not (outside or named):
         main = True
         # An unclosed advert or menu does not swallow the main text.
-        outside = outside and not any(x[0] == "div" for x in open_parts) and name != "main"
-    own = name in OUTSIDE and not (name == "header" and main) or bool(marks & OUTSIDE_NAMES)
-    mark = min(marks & OUTSIDE_NAMES, default="")
-    open_parts.append((name, f"{name}.{mark}" if mark else name, outside or own, main and not own))
+        if name == "main" or any(x[0] == "div" for x in open_parts):
+            outside, named, doubtful = False, (), False
+    mark = min(marks & OUTSIDE_NAMES, default="") if name not in ("body", "main") else ""
+    if name in OUTSIDE and name != "form" and not (name == "header" and main):
+        outside, main = True, False
+    elif name == "article":
+        doubtful = doubtful or bool(mark)
+    elif name == "form" or mark:
+        named += (at,)
+    open_parts.append((name, f"{name}.{mark}" if mark else name, outside, main, named, doubtful))
 
 
 def count_tokens(page: str) -> Counter:
@@ -157,14 +185,19 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     if not any(x.main for x in parts):
         # Words outside marked main text score low only on pages that have one.
         scores = {name: score for name, score in scores.items() if name[0] == "<"}
+    sizes = [len(text.split()) for text in texts]
+    marked = any(x.main for x in parts)
+    doubtful = sum(n for x, n in zip(parts, sizes) if x.doubtful)
+    sure = sum(n for x, n in zip(parts, sizes) if not x.doubtful and x.main == marked)
+    doubt = DOUBTFUL[4 * sure >= doubtful]
     best, span, total, first = 0.0, (0, 0), 0.0, 0
-    for i, (x, text) in enumerate(zip(parts, texts)):
+    for i, (x, n) in enumerate(zip(parts, sizes)):
         if x.outside:
             continue
         total += sum(scores.get(f"<{tag}>", -0.1) for tag in x.tags)
         if total <= 0:
             total, first = 0.0, i
-        total += scores.get(x.part, 1.0) * len(text.split())
+        total += (doubt if x.doubtful else scores.get(x.part, 1.0)) * n
         if total > best:
             best, span = total, (first, i + 1)
     return "\n\n".join(filter(None, texts[slice(*span)]))
