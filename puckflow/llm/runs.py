@@ -88,7 +88,8 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     found = syncmers.compare_with_edits(_table(spark, folder, "documents"))
     digest = F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256")
     return found.select(
-        "doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "near_edited", "near_next"
+        "doc_id", "n_chars", digest, "fingerprint", "edited_fingerprint", "positions", "edited_positions",
+        "near_edited", "near_next",
     )
 
 

@@ -3,7 +3,8 @@
 Of all substrings of 19 bytes those are chosen whose smallest 8-byte part, by
 hash, is their first or last. The choice depends on the substring alone, so an
 edit elsewhere never changes it and equal passages get equal anchors. A
-fingerprint keeps the 64 anchors with the smallest hashes, in text order.
+fingerprint has all anchors of a text with their positions, in text order, so
+that passages can be found again in texts of any length.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from puckflow.llm.hashing import mix, utf8
 INNER = 8
 PARTS = 12
 LENGTH = INNER + PARTS - 1
-KEPT = 64
 _BYTE = mix(np.arange(256, dtype=np.uint64), 23)
 
 
@@ -48,40 +48,56 @@ def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, (mix(h[at] + mix(middle, 1) + mix(h[at + PARTS - 1], 2), 3) >> np.uint64(32)).astype(np.uint32)
 
 
-def fingerprints(texts: pa.Array) -> list[np.ndarray]:
-    """Each text's kept anchors in text order. A text too short for an anchor has
-    one for all of it; an empty or null text has none."""
+def fingerprints(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Positions (in bytes) and hashes of each text's anchors, in text order. A text too
+    short for an anchor has one for all of it; an empty or null text has none."""
     data, offsets = utf8(texts)
     at, hashes = anchors(data)
     lows = np.searchsorted(at, offsets[:-1])
     highs = np.searchsorted(at, np.maximum(offsets[1:] - LENGTH + 1, offsets[:-1]))
     found = []
     for i, (lo, hi) in enumerate(zip(lows.tolist(), highs.tolist())):
-        own = hashes[lo:hi]
         if hi > lo:
-            values, first = np.unique(own, return_index=True)
-            found.append(own[np.sort(first[:KEPT])])
+            found.append((at[lo:hi] - offsets[i], hashes[lo:hi]))
         else:
             text = data[offsets[i] : offsets[i + 1]]
             whole = np.sum(mix(_BYTE[text] + np.arange(len(text), dtype=np.uint64)), keepdims=True)
-            found.append((mix(whole) >> np.uint64(32)).astype(np.uint32)[: len(text)])
+            whole = (mix(whole) >> np.uint64(32)).astype(np.uint32)[: len(text)]
+            found.append((np.zeros(len(whole), np.int64), whole))
     return found
 
 
+def _numbered(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes in ascending order, equal ones numbered, and the place of each."""
+    order = np.argsort(hashes, kind="stable")
+    own, count = hashes[order], np.arange(len(hashes))
+    first = np.maximum.accumulate(np.where(np.append(True, own[1:] != own[:-1]), count, 0))
+    return own.astype(np.uint64) << np.uint64(32) | (count - first).astype(np.uint64), order
+
+
+def _longest_rise(places: np.ndarray) -> int:
+    """The length of the longest ascending part of a sequence of different numbers."""
+    highest = np.maximum.accumulate(places)
+    lowest = np.minimum.accumulate(places[::-1])[::-1]
+    # What exceeds all before it and is below all after it belongs to every such part.
+    sure = (places == highest) & (places == lowest)
+    order: list[int] = []
+    for x in places[~sure].tolist():
+        k = bisect_left(order, x)
+        order[k : k + 1] = [x]
+    return int(sure.sum()) + len(order)
+
+
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
     """Share of anchors that two texts have in common and in the same order, from 0
-    to 1, estimated from their fingerprints. Two empty texts are alike."""
+    to 1, by their hashes in text order. Of repeated anchors the first matches the
+    first, the second the second and so on. Two empty texts are alike."""
     if not len(a) or not len(b):
         return float(len(a) == len(b))
-    union = np.union1d(a, b)[:KEPT]
-    place = {x: i for i, x in enumerate(b.tolist())}
-    kept = set(union.tolist())
-    order: list[int] = []
-    for x in a.tolist():
-        if x in kept and x in place:
-            k = bisect_left(order, place[x])
-            order[k : k + 1] = [place[x]]
-    return len(order) / len(union)
+    (own, own_order), (other, other_order) = _numbered(a), _numbered(b)
+    _, i, k = np.intersect1d(own, other, assume_unique=True, return_indices=True)
+    shared = _longest_rise(other_order[k][np.argsort(own_order[i])])
+    return shared / (len(a) + len(b) - shared)
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -113,25 +129,34 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     The last floor(n/4) characters give way to as many (or all) from the start of
     the next document by id; after the last document comes the first. Returns
     `id_col`, `edited` (the edited text), `fingerprint`, `edited_fingerprint`
-    (hexadecimal), `n_chars`, and the likeness of the fingerprint to the edited
+    (hexadecimal, eight digits an anchor), `positions`, `edited_positions` (where
+    each anchor starts in the UTF-8 text), `n_chars`, and the likeness of the fingerprint to the edited
     text's (`near_edited`) and the next document's (`near_next`). Null texts are
     empty. Of rows that share an id, the next one in text order follows.
     """
-    names = [id_col, "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    names = [id_col, "n_chars", "edited", "fingerprint", "edited_fingerprint", "positions", "edited_positions"]
+    names += ["near_edited", "near_next"]
+
+    def show(hashes: np.ndarray) -> str:
+        return hashes.astype(">u4").tobytes().hex()
 
-    def show(anchors: np.ndarray) -> str:
-        return anchors.astype(">u4").tobytes().hex()
+    def lists(values: tuple[np.ndarray, ...]) -> pa.Array:
+        ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values).astype(np.int32)))
 
     def compare(ids: list, texts: list[str]) -> pa.RecordBatch:
         """All rows but the last, which is only the next one of the row before it."""
         edited = [a[: len(a) - len(a) // 4] + b[: len(a) // 4] for a, b in zip(texts, texts[1:])]
         own, other = fingerprints(pa.array(texts, pa.large_string())), fingerprints(pa.array(edited, pa.large_string()))
+        (own_at, own), (other_at, other) = zip(*own), zip(*other)
         columns = [
             pa.array(ids[:-1], pa.int64()),
             pa.array(map(len, texts[:-1]), pa.int64()),
             pa.array(edited, pa.string()),
             pa.array(map(show, own[:-1]), pa.string()),
             pa.array(map(show, other), pa.string()),
+            lists(own_at[:-1]),
+            lists(other_at),
             pa.array(map(likeness, own, other), pa.float64()),
             pa.array(map(likeness, own, own[1:]), pa.float64()),
         ]
@@ -153,5 +178,5 @@ def compare_with_edits(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         if len(texts) > 1:
             yield compare(ids, texts)
 
-    kinds = ["bigint", "bigint", "string", "string", "string", "double", "double"]
+    kinds = ["bigint", "bigint", "string", "string", "string", "array<int>", "array<int>", "double", "double"]
     return with_next_text(docs, id_col, text_col).mapInArrow(run, ", ".join(map(" ".join, zip(names, kinds))))
