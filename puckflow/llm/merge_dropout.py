@@ -2,9 +2,13 @@
 
 Words are built up from characters by merges, best piece first. Each possible
 merge is skipped with a given probability, decided by a hash of the seed, the
-document's variant, the word and the merge's place. A text thus gets other
-pieces with another seed, and the same ones again with the same seed. Whatever
-was skipped, the pieces spell the text.
+document and the word's place in it. Each occurrence of a word is thus cut by
+draws of its own, and alike again with the same seed. Whatever was skipped, the
+pieces spell the text.
+
+What is drawn is how many merges are done before the next one is skipped. The
+result depends only on the word and the numbers of the skipped merges, so it is
+made once for all occurrences that have both in common.
 
 The agendas of many words are worked off together with numpy: each step does
 the best merge left in every word. Rare long words, and those with characters
@@ -17,14 +21,13 @@ import functools
 import heapq
 import re
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckflow.llm.hashing import slices
+from puckflow.llm.hashing import mix, slices
 
 SPACE = "▁"
 _LITERAL = "<literal>"  # stands for a SPACE character that the text itself holds
@@ -33,15 +36,7 @@ MOST_CACHED = 600_000
 LONGEST_TOGETHER = 40
 BLOCK = 1 << 19
 _NEVER = np.iinfo(np.int64).max
-
-
-def _draw(key, left, right, size):
-    """A hash of 32 bits for merging the parts at `left` and `right` of a word into
-    `size` characters; takes numbers or arrays of unsigned 64-bit numbers."""
-    draw = (key ^ (left * 0x9E3779B1 + right * 0x85EBCA77 + size * 0xC2B2AE3D)) & 0xFFFFFFFF
-    draw = (draw ^ (draw >> 16)) * 0x7FEB352D & 0xFFFFFFFF
-    draw = (draw ^ (draw >> 15)) * 0x846CA68B & 0xFFFFFFFF
-    return draw ^ (draw >> 16)
+_STEPS = 1 << 8  # more than the merges that a word done together can have offered
 
 
 def _runs(texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
@@ -76,8 +71,8 @@ class MergeEncoder:
         self.byte_ids = {int(model.id_to_piece(i)[3:5], 16): i for i in ids if model.is_byte(i)}
         self.spelled = {i: piece.replace(SPACE, " ").encode() for piece, (_, i) in self.pieces.items()}
         self.spelled |= {i: bytes([value]) for value, i in self.byte_ids.items()}
-        self.seed, self.limit = seed, int(dropout * (1 << 32))
-        self.cache: dict[int, dict[str, bytes]] = {}
+        self.seed, self.dropout = mix(np.array([seed % (1 << 64)], np.uint64), 1), dropout
+        self.forget()
 
         # Every way to put two pieces together: the pair, its place in the order of merges, the result.
         self.width = model.get_piece_size() + 1
@@ -95,14 +90,38 @@ class MergeEncoder:
                 self.characters[ord(piece)] = i
         self.characters[ord(" ")] = self.pieces[SPACE][1] if SPACE in self.pieces else -1
 
-    def _key(self, word: str, variant: int) -> int:
-        return crc32(f"{self.seed} {variant} {word}".encode())
-
-    def word(self, word: str, variant: int) -> list[int]:
-        """The ids of a word with the spaces before it."""
+    def forget(self) -> None:
+        """Drop all results. Each has a number; `places` finds it by the word if nothing
+        was skipped, `after_skip` by the result without the last skip and that skip."""
+        self.places: dict[str, int] = {}
+        self.after_skip: dict[int, int] = {}
+        self.made: list[tuple[str, tuple[int, ...], bytes]] = []
+        self.steps = np.zeros(1 << 16, np.int64)
+
+    def gaps(self, keys: np.ndarray, turn) -> np.ndarray:
+        """How many merges are done between skip number `turn` of each word and the one before."""
+        if not self.dropout:
+            return np.full(np.broadcast(keys, turn).shape, 1 << 40)
+        draw = mix(keys + np.asarray(turn, np.uint64) * np.uint64(0x9E3779B97F4A7C15), 2)
+        chance = ((draw >> np.uint64(11)).astype(float) + 0.5) / (1 << 53)
+        with np.errstate(divide="ignore"):
+            return np.minimum(np.log(chance) / np.log1p(-self.dropout), 1 << 40).astype(np.int64)
+
+    def skips(self, key: np.ndarray) -> Iterator[int]:
+        """The numbers of all merges that one occurrence of a word skips."""
+        turn, last = 0, -1
+        while True:
+            for gap in self.gaps(key, np.arange(turn, turn + 64)).tolist():
+                last += 1 + gap
+                yield last
+            turn += 64
+
+    def word(self, word: str, skips: Iterator[int]) -> tuple[list[int], int]:
+        """The ids of a word with the spaces before it, and how many merges were possible;
+        those with the ascending numbers `skips` are not done."""
         parts = [SPACE if c == " " else _LITERAL if c == SPACE else c for c in word]
         after, before = list(range(1, len(parts) + 1)), list(range(-1, len(parts) - 1))
-        key, pieces, agenda = self._key(word, variant), self.pieces, []
+        pieces, agenda, step, skip = self.pieces, [], 0, next(skips, -1)
 
         def offer(left: int, right: int) -> None:
             found = pieces.get(both := parts[left] + parts[right])
@@ -115,7 +134,9 @@ class MergeEncoder:
             _, left, right, both = heapq.heappop(agenda)
             if not parts[left] or not parts[right] or parts[left] + parts[right] != both or after[left] != right:
                 continue
-            if _draw(key, left, right, len(both)) < self.limit:
+            step += 1
+            if step - 1 == skip:
+                skip = next(skips, -1)
                 continue
             parts[left], parts[right], after[left] = both, "", after[right]
             if after[left] < len(parts):
@@ -129,39 +150,51 @@ class MergeEncoder:
                 ids.append(pieces[part][1])
             else:
                 ids += [self.byte_ids[x] for x in (SPACE if part == _LITERAL else part).encode()]
-        return ids
+        return ids, step
 
-    def words(self, words: list[str], variant: int) -> dict[str, bytes]:
-        """The ids of many different words, as little-endian 32-bit numbers."""
+    def words(self, words: list[str], skips: list[tuple[int, ...]]) -> list[tuple[bytes, int]]:
+        """The same for many words, with ids as little-endian 32-bit numbers."""
         sizes = np.fromiter(map(len, words), np.int64, len(words))
         letters = self.characters[np.frombuffer("".join(words).encode("utf-32-le"), "<u4")]
         alone = (sizes > LONGEST_TOGETHER) | (np.minimum.reduceat(letters, np.cumsum(sizes) - sizes) < 0)
-        made = {words[i]: np.array(self.word(words[i], variant), "<i4").tobytes() for i in np.flatnonzero(alone)}
-        words = [words[i] for i in np.flatnonzero(~alone)]
-        if not words:
+        made: list = [None] * len(words)
+        for i in np.flatnonzero(alone).tolist():
+            ids, steps = self.word(words[i], iter(skips[i]))
+            made[i] = np.array(ids, "<i4").tobytes(), steps
+        together = np.flatnonzero(~alone).tolist()
+        if not together:
             return made
+        skipped: dict[int, list[int]] = {}
+        for k, i in enumerate(together):
+            for step in skips[i]:
+                skipped.setdefault(step, []).append(k)
 
         # One row per character; the last row stands for what lies outside a word.
         piece, sizes = np.append(letters[np.repeat(~alone, sizes)], self.width - 1), sizes[~alone]
         none, first = len(piece) - 1, np.cumsum(sizes) - sizes
         after, before = np.arange(1, none + 2), np.arange(-1, none)
         after[first - 1], before[first], after[none] = none, none, none
-        place = np.append(np.arange(none) - np.repeat(first, sizes), 0).astype(np.uint64)
-        keys = np.fromiter((self._key(x, variant) for x in words), np.uint64, len(words))
-        keys = np.append(np.repeat(keys, sizes), np.uint64(0))
         agenda, result = np.full(none + 1, _NEVER), np.zeros(none + 1, np.int64)
 
         def offer(left: np.ndarray) -> None:
             right = after[left]
             pair = piece[left] * self.width + piece[right]
             k = np.searchsorted(self.pairs, pair)
-            skipped = _draw(keys[left], place[left], place[right], self.sizes[k].astype(np.uint64)) < self.limit
-            agenda[left] = np.where((self.pairs[k] == pair) & ~skipped, self.order[k] << 32 | left, _NEVER)
+            agenda[left] = np.where(self.pairs[k] == pair, self.order[k] << 32 | left, _NEVER)
             result[left] = self.merged[k]
 
         offer(np.arange(none))
+        steps, step = np.zeros(len(first), np.int64), 0
         while (best := np.minimum.reduceat(agenda[:none], first)).min() < _NEVER:
-            left = best[best < _NEVER] & 0xFFFFFFFF
+            going = best < _NEVER
+            steps += going
+            if step in skipped:
+                passed = np.array(skipped[step])
+                passed = passed[going[passed]]
+                agenda[best[passed] & 0xFFFFFFFF] = _NEVER
+                going[passed] = False
+            step += 1
+            left = best[going] & 0xFFFFFFFF
             right = after[left]
             piece[left], piece[right], agenda[right] = result[left], -1, _NEVER
             after[left] = after[right]
@@ -171,19 +204,57 @@ class MergeEncoder:
         kept = piece[:none] >= 0
         ids, ends = piece[:none][kept].astype("<i4").tobytes(), 4 * np.cumsum(np.add.reduceat(kept, first, dtype=np.int64))
         ends = ends.tolist()
-        made.update((word, ids[lo:hi]) for word, lo, hi in zip(words, [0, *ends], ends))
+        for i, lo, hi, n in zip(together, [0, *ends], ends, steps.tolist()):
+            made[i] = ids[lo:hi], n
         return made
 
-    def encode(self, texts: list[str], variant: int = 0) -> list[np.ndarray]:
-        """Ids of each whole text; an empty text has none."""
-        found, cache = [[] for _ in texts], self.cache.setdefault(variant, {})
+    def _add(self, words: list[str], skips: list[tuple[int, ...]]) -> range:
+        """Make and number new results."""
+        first = len(self.made)
+        found = self.words(words, skips) if words else []
+        self.made += [(word, own, ids) for word, own, (ids, _) in zip(words, skips, found)]
+        while len(self.made) > len(self.steps):
+            self.steps = np.append(self.steps, np.zeros_like(self.steps))
+        self.steps[first : len(self.made)] = [n for _, n in found]
+        return range(first, len(self.made))
+
+    def _results(self, words: list[str], keys: np.ndarray) -> list[bytes]:
+        """The ids of each occurrence of a word, given the keys of their draws."""
+        if len(self.made) > MOST_CACHED:
+            self.forget()
+        new = [x for x in set(words).difference(self.places) if len(x) <= LONGEST_TOGETHER]
+        self.places.update(zip(new, self._add(new, [()] * len(new))))
+        place = np.array([self.places.get(x, -1) for x in words], np.int64)
+        left, last, turn = np.flatnonzero(place >= 0), -1, 0
+        while len(left):
+            last = last + 1 + self.gaps(keys[left], turn)
+            some = last < self.steps[place[left]]
+            left, last, turn = left[some], last[some], turn + 1
+            codes, which = np.unique(place[left] * _STEPS + last, return_inverse=True)
+            codes = codes.tolist()
+            new = [x for x in codes if x not in self.after_skip]
+            before = [self.made[x // _STEPS] for x in new]
+            added = self._add([x[0] for x in before], [x[1] + (code % _STEPS,) for x, code in zip(before, new)])
+            self.after_skip.update(zip(new, added))
+            place[left] = np.array([self.after_skip[x] for x in codes], np.int64)[which]
+        found = [self.made[i][2] for i in place.tolist()] if self.made else [b""] * len(words)
+        for i in np.flatnonzero(place < 0).tolist():
+            found[i] = np.array(self.word(words[i], self.skips(keys[i : i + 1]))[0], "<i4").tobytes()
+        return found
+
+    def encode(self, texts: list[str], keys: np.ndarray | None = None) -> list[np.ndarray]:
+        """Ids of each whole text, whose draws follow from its key; an empty text has none."""
+        found, done = [[] for _ in texts], [0] * len(texts)
+        keys = mix((np.zeros(len(texts), np.uint64) if keys is None else keys) ^ self.seed, 3)
         for run in _runs(texts):
-            new = list({word for _, words in run for word in words}.difference(cache))
-            made = self.words(new, variant) if new else {}
+            own = []
+            for row, words in run:
+                own.append(mix(keys[row] + np.arange(done[row], done[row] + len(words), dtype=np.uint64), 4))
+                done[row] += len(words)
+            ids, lo = self._results([word for _, words in run for word in words], np.concatenate(own)), 0
             for row, words in run:
-                found[row].append(b"".join([cache.get(word) or made[word] for word in words]))
-            if sum(map(len, self.cache.values())) < MOST_CACHED:
-                cache.update((word, ids) for word, ids in made.items() if len(word) <= LONGEST_TOGETHER)
+                found[row].append(b"".join(ids[lo : lo + len(words)]))
+                lo += len(words)
         return [np.frombuffer(b"".join(parts), "<i4") for parts in found]
 
     def decode(self, ids) -> str:
@@ -202,7 +273,6 @@ def encode_documents(
     model_file: str,
     seed: int = 0,
     dropout: float = 0.1,
-    variants: int = 4,
     id_col: str = "doc_id",
     text_col: str = "text",
     check: bool = False,
@@ -210,8 +280,8 @@ def encode_documents(
     """Encode every whole text; returns `id_col` and `ids`, an array of piece ids,
     and with `check` also `lossless`, whether the ids decode to the same text.
 
-    The document's id picks one of `variants` ways to segment each word, so that
-    a word is not always segmented alike. Null and empty texts have no ids.
+    Every occurrence of a word is segmented by draws of its own, which follow from
+    the seed, the document's id and the word's place in the text. Null and empty texts have no ids.
     Repeated rows are encoded alike, as often as they occur; other columns are
     ignored. The model must be a BPE model with byte pieces and no changes to
     characters; then `decode_documents` gives back each text exactly.
@@ -221,12 +291,8 @@ def encode_documents(
         own = merge_encoder(model_file, seed, dropout)
         for batch in batches:
             for part in slices(batch, "text"):
-                texts, chosen = [x or "" for x in part.column("text").to_pylist()], part.column("variant").to_numpy()
-                found = [None] * len(texts)
-                for variant in np.unique(chosen).tolist():
-                    rows = np.flatnonzero(chosen == variant).tolist()
-                    for row, ids in zip(rows, own.encode([texts[i] for i in rows], variant)):
-                        found[row] = ids
+                texts = [x or "" for x in part.column("text").to_pylist()]
+                found = own.encode(texts, part.column("key").to_numpy().view(np.uint64))
                 ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 columns = [part.column(0), ids]
@@ -234,8 +300,8 @@ def encode_documents(
                     columns.append(pa.array([own.decode(x.tolist()) == text for x, text in zip(found, texts)]))
                 yield pa.record_batch(columns, names=[id_col, "ids", "lossless"][: len(columns)])
 
-    variant = F.pmod(F.xxhash64(F.col(id_col).cast("bigint")), F.lit(variants))
-    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), variant.alias("variant"))
+    key = F.xxhash64(F.col(id_col).cast("bigint"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), key.alias("key"))
     return rows.mapInArrow(encode, f"{id_col} bigint, ids array<int>" + ", lossless boolean" * check)
 
 
