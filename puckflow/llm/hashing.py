@@ -31,6 +31,7 @@ def mix(x: np.ndarray, salt: int = 0) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(_LOWER.astype(np.uint64), 17)
+_CASED_VALUE = mix(np.arange(256, dtype=np.uint64), 17)
 
 
 def _powers(n: int) -> np.ndarray:
@@ -64,10 +65,11 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, cased: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """A hash for each word (a run of bytes other than ASCII white space, with
-    A-Z lower-cased), and the position at which each row's words start."""
+    A-Z lower-cased unless `cased`), and the position at which each row's words start."""
     global _POWERS
+    byte_value = _CASED_VALUE if cased else _BYTE_VALUE
     data, offsets = utf8(texts)
     hashes, places, lo = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], 0
     while lo < len(data):
@@ -87,7 +89,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             within = np.arange(len(part)) - np.repeat(starts - starts[0], np.diff(np.append(starts, hi - lo)))
             if (most := int(within.max())) >= len(_POWERS):
                 _POWERS = _powers(most)
-            value = _BYTE_VALUE[part] * _POWERS[within]
+            value = byte_value[part] * _POWERS[within]
             value[space] = 0
             hashes.append(mix(np.add.reduceat(value, starts - starts[0])))
             places.append(starts + lo)

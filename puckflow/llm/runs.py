@@ -3,12 +3,14 @@ embeddings), each a function of (spark, folder)."""
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckflow.llm import (
+    cover_codes,
     hamming_search,
     language,
     licences,
@@ -16,10 +18,12 @@ from puckflow.llm import (
     packing,
     page_text,
     quality_vote,
+    repeated_passages,
     shingle_join,
     syncmers,
     token_counts,
 )
+from puckflow.llm.totals import with_totals
 
 #: Documents that score less are rejected.
 KEEP_QUALITY = 0.3
@@ -108,3 +112,19 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return page_text.extract_pages(_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 50 words or more that an earlier one has too."""
+    found = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of 16 bytes, with its error and that of all vectors of its label."""
+    found, books = cover_codes.compress_vectors(_table(spark, folder, "embeddings"))
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    code = F.concat_ws("", F.transform("codes", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))))
+    found = found.select("vec_id", code.alias("code"), "error", "label")
+    found = with_totals(found, ["label"], {"label_error": (F.sum, "error")}, ["vec_id"])
+    return found.drop("label").withColumn("codebooks_sha256", F.lit(digest))
