@@ -12,6 +12,7 @@ from puckflow.functions.expressions import (
     season_of_game,
     toi_form,
     toi_seconds,
+    whole_number,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "season_of_game",
     "toi_form",
     "toi_seconds",
+    "whole_number",
 ]

@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 POWER_PLAY_LABELS = ("powerplay",)
 SHORT_HANDED_LABELS = ("short handed",)
 
-_MMSS = r"^[0-9]+:[0-9]{2}$"
-_DIGITS = r"^[0-9]+$"
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# \z is the very end; $ would also match before a last line break.
+_MMSS = r"^[0-9]+:[0-9]{2}\z"
+_DIGITS = r"^[0-9]+\z"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def arr(c: Column | str) -> Column:
@@ -55,6 +56,12 @@ def toi_seconds(c: Column | str) -> Column:
     )
 
 
+def whole_number(c: Column | str) -> Column:
+    """A text of decimal digits as a number; null for any other text and beyond 64 bits."""
+    c = F.col(c) if isinstance(c, str) else c
+    return F.when(c.rlike(_DIGITS), c.try_cast("bigint"))
+
+
 def goal_key(game_id: Column | str, event_id: Column | str) -> Column:
     """The goal id `<game_id>_<eventId>`; null when either part is null."""
     g = F.col(game_id) if isinstance(game_id, str) else game_id

@@ -3,12 +3,13 @@ on landed documents.
 
 Constraints are reported, not enforced: a duplicate key, a null in a required
 column or an orphaned reference is counted per rule so a load never blocks on
-data it cannot fix. Every check is an aggregate or an anti-join; nothing is
-collected.
+data it cannot fix. Every check is an aggregate; nothing is collected.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +19,25 @@ from puckflow.plans.loading import valid_boxscore
 from puckflow.schemas import FEED_KEYS, FOREIGN_KEYS, NOT_NULL, PRIMARY_KEYS
 
 
-def _rule(table: str, rule: str, violations: DataFrame) -> DataFrame:
-    return violations.select(
-        F.lit(table).alias("table_name"),
-        F.lit(rule).alias("rule"),
-        F.coalesce(F.col("violations"), F.lit(0)).cast("bigint").alias("violations"),
-    )
+def _key(*columns: str) -> Column:
+    """One or two key columns as a value that can be compared with other tables' keys."""
+    texts = [F.col(c).cast("string") for c in columns] + [F.lit(None).cast("string")]
+    return F.struct(texts[0].alias("a"), texts[1].alias("b"))
+
+
+def _facts(table: str, rows: DataFrame) -> DataFrame:
+    """What one pass over a table says about the rules: (target, key, rule, n). Its keys and
+    references meet in the table they name, nulls are only counted."""
+
+    def fact(target: str, key: Column, rule: str, holds: Column) -> Column:
+        return F.when(holds, F.struct(F.lit(target).alias("target"), key.alias("key"), F.lit(f"{table}.{rule}").alias("rule")))
+
+    nothing = F.struct(F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"))
+    facts = [fact(table, _key(*PRIMARY_KEYS[table]), "primary_key", F.lit(True))]
+    facts += [fact("", nothing, f"not_null:{c}", F.col(c).isNull()) for t, c in NOT_NULL if t == table]
+    facts += [fact(parent, _key(c), f"foreign_key:{c}", F.col(c).isNotNull()) for t, c, parent, _ in FOREIGN_KEYS if t == table]
+    found = rows.select(F.inline(F.array_compact(F.array(*facts))))
+    return found.groupBy("target", "key", "rule").agg(F.count("*").alias("n"))
 
 
 def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
@@ -32,35 +46,26 @@ def check_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     primary_key: rows whose key occurs more than once; not_null:<column>: null
     rows; foreign_key:<column>: rows with a non-null value missing from the
     parent key.
+
+    Each table is read once. Its keys and references are counted where they are read,
+    and counts that name the same key of the same table are then put together.
     """
-    out = []
-    for table, keys in PRIMARY_KEYS.items():
-        dup = tables[table].groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        out.append(_rule(table, "primary_key", dup.agg(F.sum("n").alias("violations"))))
-    by_table: dict[str, list[str]] = {}
-    for table, column in NOT_NULL:
-        by_table.setdefault(table, []).append(column)
-    for table, cols in by_table.items():
-        # One pass per table counts the nulls of all its required columns.
-        counts = tables[table].agg(
-            *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)]
-        )
-        pairs = ", ".join(f"'not_null:{c}', n{i}" for i, c in enumerate(cols))
-        rows = counts.selectExpr(f"stack({len(cols)}, {pairs}) as (rule, violations)")
-        out.append(
-            rows.select(
-                F.lit(table).alias("table_name"), "rule", F.col("violations").cast("bigint").alias("violations")
-            )
-        )
-    for table, column, parent, key in FOREIGN_KEYS:
-        child = tables[table].select(F.col(column).alias("_k")).where(F.col("_k").isNotNull())
-        parents = tables[parent].select(F.col(key).alias("_k"))
-        orphans = child.join(parents, "_k", "left_anti")
-        out.append(_rule(table, f"foreign_key:{column}", orphans.agg(F.count(F.lit(1)).alias("violations"))))
-    result = out[0]
-    for df in out[1:]:
-        result = result.unionByName(df)
-    return result
+    facts = reduce(DataFrame.union, [_facts(table, tables[table]) for table in PRIMARY_KEYS])
+    known = F.sum(F.when(F.col("rule") == F.concat("target", F.lit(".primary_key")), F.col("n")))
+    per_key = facts.groupBy("target", "key").agg(known.alias("known"), F.collect_list(F.struct("rule", "n")).alias("counts"))
+    per_key = per_key.select("known", F.inline("counts"))
+    broken = (
+        F.when(F.col("rule").endswith(".primary_key"), F.col("n") > 1)
+        .when(F.col("rule").contains(".not_null:"), F.lit(True))
+        .otherwise(F.col("known").isNull())
+    )
+    violations = per_key.groupBy("rule").agg(F.sum(F.when(broken, F.col("n"))).alias("violations"))
+    rules = [(t, "primary_key") for t in PRIMARY_KEYS] + [(t, f"not_null:{c}") for t, c in NOT_NULL]
+    rules += [(t, f"foreign_key:{c}") for t, c, _, _ in FOREIGN_KEYS]
+    rules = F.explode(F.array(*[F.struct(F.lit(t).alias("table_name"), F.lit(r).alias("rule")) for t, r in rules]))
+    rules = facts.sparkSession.range(1).select(rules.alias("r")).select("r.*", F.concat_ws(".", "r.table_name", "r.rule").alias("name"))
+    whole = rules.join(violations.withColumnRenamed("rule", "name"), "name", "left")
+    return whole.select("table_name", "rule", F.coalesce("violations", F.lit(0)).cast("bigint").alias("violations"))
 
 
 def _all(c: Column, pred) -> Column:

@@ -8,7 +8,7 @@ is combined map-side like any other aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckflow.functions import (
@@ -21,7 +21,9 @@ from puckflow.functions import (
     toi_form,
     toi_seconds,
 )
-from puckflow.operators.flatten import goal_strengths
+from puckflow.operators.flatten import PLAYER_COLUMNS, goal_strengths, profile_columns
+from puckflow.operators.latest import latest_per_key
+from puckflow.operators.ordered import greatest_before, longest_runs
 from puckflow.operators.summary import rank_rows
 
 
@@ -249,3 +251,68 @@ def profile_changes(spark: SparkSession, profile_docs: DataFrame) -> DataFrame:
     )
     out = j.select("player_id", "seq", "landed_at", changed.alias("changed"))
     return out.where(F.size("changed") > 0)
+
+
+def goalie_game_log(goalie_game_stats: DataFrame, games: DataFrame) -> DataFrame:
+    """One line per goalie and game: date, team, saves, goals allowed, shots against and
+    whether the game went to overtime."""
+    lines = goalie_game_stats.join(games.select("game_id", "game_date", "ot"), "game_id")
+    return lines.select("player_id", "game_id", "game_date", "team_abbrev", "saves", "goals_allowed", "shots_against", "ot")
+
+
+def team_special_teams(games: DataFrame, goals: DataFrame, skater_game_stats: DataFrame) -> DataFrame:
+    """Power-play and short-handed goals for and against, per team and season.
+
+    A goal belongs to the team of its scorer's skater line; one whose scorer has no line
+    counts for nobody. Goals are counted per game and team before they meet the games.
+    """
+    special = {"power_play_goals": is_label("goal_type", POWER_PLAY_LABELS), "short_handed_goals": is_label("goal_type", SHORT_HANDED_LABELS)}
+    lines = skater_game_stats.select("game_id", "player_id", "team_abbrev").distinct()
+    scored = goals.where(special["power_play_goals"] | special["short_handed_goals"]).join(lines, ["game_id", "player_id"])
+    scored = scored.groupBy("game_id", "team_abbrev").agg(*[F.count_if(c).alias(name) for name, c in special.items()])
+    by_team = scored.groupBy("game_id").agg(F.map_from_entries(F.collect_list(F.struct("team_abbrev", F.struct(*special)))).alias("scored"))
+    home, away = F.col("home_team_abbrev"), F.col("away_team_abbrev")
+    sides = F.array(*[F.struct(a.alias("team_abbrev"), b.alias("other")) for a, b in ((home, away), (away, home))])
+    rows = games.select("game_id", season_of_date("game_date").cast("int").alias("season"), F.inline(sides)).join(by_team, "game_id", "left")
+
+    def total(side: str, name: str) -> Column:
+        return F.sum(F.coalesce(F.try_element_at("scored", F.col(side))[name], F.lit(0))).cast("bigint")
+
+    return rows.groupBy("team_abbrev", "season").agg(
+        *[total(side, name).alias(f"{name}_{end}") for name in special for side, end in (("team_abbrev", "for"), ("other", "against"))]
+    )
+
+
+def player_points_streaks(game_log: DataFrame) -> DataFrame:
+    """(player_id, longest_streak): each skater's longest run of own games with a point."""
+    runs = longest_runs(game_log, "player_id", ["game_date", "game_id"], F.col("points") >= 1)
+    return runs.withColumnRenamed("longest", "longest_streak")
+
+
+def _named_profiles(profile_docs: DataFrame) -> DataFrame:
+    return profile_docs.where(F.col("firstName.default").isNotNull() & F.col("lastName.default").isNotNull())
+
+
+def player_profile_at_game(
+    skater_game_stats: DataFrame, goalie_game_stats: DataFrame, games: DataFrame, profile_docs: DataFrame
+) -> DataFrame:
+    """Everyone in a line-up with the newest profile that had landed, with both names,
+    before the day of the game (UTC) began; later profiles never change a row."""
+    lineup = skater_game_stats.select("player_id", "game_id").union(goalie_game_stats.select("player_id", "game_id")).distinct()
+    lineup = lineup.join(games.select("game_id", "game_date"), "game_id")
+    lineup = lineup.withColumn("at", F.to_utc_timestamp(F.col("game_date").cast("timestamp_ntz").cast("timestamp"), "UTC"))
+    profiles = _named_profiles(profile_docs)
+    known = greatest_before(lineup, profiles.select("player_id", F.col("landed_at").alias("at"), "seq"), "player_id", "at", "seq")
+    details = profile_columns(profiles.dropDuplicates(["seq"]))
+    whole = known.select("player_id", "game_id", "game_date", "seq").join(details, ["player_id", "seq"], "left")
+    return whole.select("player_id", "game_id", "game_date", F.col("seq").alias("profile_seq"), *PLAYER_COLUMNS[1:])
+
+
+def stale_players(players: DataFrame, profile_docs: DataFrame) -> DataFrame:
+    """(player_id, profile_seq, changed): stored players that differ from their newest
+    profile with both names, with the names of the differing columns in table order."""
+    newest = profile_columns(latest_per_key(_named_profiles(profile_docs), "player_id"))
+    newest = newest.select("player_id", F.col("seq").alias("profile_seq"), F.struct(*PLAYER_COLUMNS[1:]).alias("newest"))
+    differs = [F.when(~F.col(c).eqNullSafe(F.col(f"newest.{c}")), F.lit(c)) for c in PLAYER_COLUMNS[1:]]
+    found = players.join(newest, "player_id").select("player_id", "profile_seq", F.array_compact(F.array(*differs)).alias("changed"))
+    return found.where(F.size("changed") > 0)

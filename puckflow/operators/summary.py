@@ -9,12 +9,13 @@ The summary then joins one-row-per-player frames on player_id.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from puckflow.functions import POWER_PLAY_LABELS, SHORT_HANDED_LABELS, is_label
+from puckflow.functions import POWER_PLAY_LABELS, SHORT_HANDED_LABELS, is_label, whole_number
 from puckflow.sources.sinks import materialize
 
 SUMMARY_COLUMNS = [
@@ -149,16 +150,20 @@ def player_team_names(players: DataFrame, teams: DataFrame) -> DataFrame:
 def player_lookup(players: DataFrame, lookups: DataFrame) -> DataFrame:
     """(lookup, first_name, last_name) for every lookup text that is decimal
     digits equal to a player id; other texts match nothing and raise nothing."""
-    l = lookups.select(
-        "lookup",
-        F.when(F.col("lookup").rlike("^[0-9]+$"), F.col("lookup").try_cast("bigint")).alias(
-            "player_id"
-        ),
-    )
+    l = lookups.select("lookup", whole_number("lookup").alias("player_id"))
     p = players.select("player_id", "first_name", "last_name")
     return l.join(p, "player_id").select("lookup", "first_name", "last_name")
 
 
+def player_by_id(players: DataFrame, player_id: str) -> DataFrame:
+    """(player_id, first_name, last_name) of the player whose id the text gives in decimal
+    digits, or no row. The id is compared as a constant, so that a scan of a stored table
+    sorted by id skips the files and row groups that cannot hold it."""
+    number = int(player_id) if re.fullmatch("[0-9]+", player_id) else -1
+    found = F.col("player_id") == number if 0 <= number < 1 << 63 else F.lit(False)
+    return players.where(found).select("player_id", "first_name", "last_name")
+
+
 def player_summary_by_id(
     players: DataFrame,
     teams: DataFrame,

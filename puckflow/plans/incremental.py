@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from puckflow.functions import iso_date
 from puckflow.operators.latest import latest_per_key
+from puckflow.sources.landed import Landing
 
 
 def pending_dates(spark: SparkSession, mark: dt.date, as_of: dt.date) -> DataFrame:
@@ -109,6 +110,16 @@ def complete_games(
     return out.withColumn("complete", F.col("has_boxscore") & F.col("has_plays") & F.col("has_story"))
 
 
+def landed_since(landing: Landing, since: dt.datetime) -> DataFrame:
+    """(game_id) of every game with a box score, play or story document landed at or
+    after an instant."""
+    late = F.col("landed_at") >= F.lit(since.isoformat()).cast("timestamp")
+    ids = landing.boxscores.where(late).select(F.col("id").alias("game_id"))
+    for docs in (landing.plays, landing.stories):
+        ids = ids.union(docs.where(late).select("game_id"))
+    return ids.distinct()
+
+
 def late_documents(
     boxscores: DataFrame,
     plays: DataFrame,

@@ -14,6 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from puckflow.operators.credits import slim_play_docs
+from puckflow.operators.goals import goal_plays, with_goalies
+from puckflow.operators.latest import latest_per_key
 from puckflow.operators.merge import (
     invalid_roster_entries,
     players_from_rosters,
@@ -24,6 +27,7 @@ from puckflow.operators.merge import (
     upsert_update,
 )
 from puckflow.plans.incremental import (
+    landed_since,
     marks_frame,
     next_mark,
     pending_dates,
@@ -35,11 +39,11 @@ from puckflow.plans.loading import (
     GameDocs,
     build_game_tables,
     classify_candidates,
-    games_before,
+    dated_before,
     latest_box_of,
     profile_updates,
 )
-from puckflow.plans.state import backfill_mark, cutoff_of
+from puckflow.plans.dates import backfill_mark, cutoff_of
 from puckflow.plans.store import Warehouse
 from puckflow.schemas import FEED_DDL, columns
 from puckflow.sources.landed import Landing, distinct_manifest
@@ -78,6 +82,11 @@ def load_rosters(wh: Warehouse, landing: Landing) -> DataFrame:
     return wh.table("players")
 
 
+def stage_boxscores(wh: Warehouse, batch: int, boxscores: DataFrame, game_ids: DataFrame) -> DataFrame:
+    """The winning box scores of the given games, written once for the batch."""
+    return wh.stage("boxscore", batch, latest_box_of(boxscores, game_ids), FEED_DDL["boxscore"])
+
+
 def load_games(
     wh: Warehouse,
     landing: Landing,
@@ -88,37 +97,40 @@ def load_games(
     box_latest: DataFrame | None = None,
     marks: DataFrame | None = None,
     extra_rejects: dict[str, DataFrame] | None = None,
+    withdraw: bool = False,
 ) -> DataFrame:
     """Load the loadable candidates as one batch: five game tables, players
     synced from profiles, rejected games quarantined, optional marks. Returns
     the games rows this batch wrote.
 
     `source` holds the documents to load from (all landed ones by default);
-    `box_latest` may pass winning box scores already computed for a superset
-    of the candidates.
+    `box_latest` may pass the winning box scores of a superset of the candidates,
+    already staged by this batch. Games that cannot be loaded keep the rows they have,
+    or lose them with `withdraw`.
     """
     src = source or FeedDocs(landing.boxscores, landing.plays, landing.stories)
     ids = candidates.select("game_id").distinct()
-    box = box_latest if box_latest is not None else latest_box_of(src.boxscores, ids)
-    box = box.join(ids.withColumnRenamed("game_id", "id"), "id", "left_semi")
-    box = wh.stage("boxscore", batch, box, FEED_DDL["boxscore"])
+    box = box_latest if box_latest is not None else stage_boxscores(wh, batch, src.boxscores, ids)
     status = classify_candidates(ids, box, src.plays, src.stories)
     status = wh.stage("game_status", batch, status, "game_id bigint, loadable boolean, reason string")
     loaded = status.where(F.col("loadable")).select("game_id")
-    picked = GameDocs.of_games(src.boxscores, src.plays, src.stories, loaded)
     docs = GameDocs(
         box.join(loaded.withColumnRenamed("game_id", "id"), "id", "left_semi"),
-        wh.stage("play", batch, picked.plays),
-        wh.stage("story", batch, picked.stories, FEED_DDL["story"]),
+        wh.stage("play", batch, latest_per_key(slim_play_docs(src.plays), "game_id", only=loaded)),
+        wh.stage("story", batch, latest_per_key(src.stories, "game_id", only=loaded), FEED_DDL["story"]),
     )
     tables = build_game_tables(docs)
     players = sync_players(wh.table("players"), profile_updates(docs.box, landing.profiles))
     rejects = {"games": status.where(~F.col("loadable"))}
     rejects.update(extra_rejects or {})
+    facts = dict(tables.items())
+    if withdraw:
+        gone = rejects["games"].select("game_id", F.lit(True).alias("withdrawn"))
+        facts["games"] = facts["games"].unionByName(gone, allowMissingColumns=True)
     wh.write_batch(
         batch,
         kind,
-        facts=dict(tables.items()),
+        facts=facts,
         snapshots={"players": players},
         marks=marks,
         rejects=rejects,
@@ -130,8 +142,8 @@ def backfill_games(wh: Warehouse, landing: Landing, as_of: dt.date) -> DataFrame
     """Load every manifest game dated before the cutoff (as_of - 1 day), then set
     the game_update mark to the day before the cutoff, never lowering it."""
     batch = wh.next_batch_id()
-    box = latest_box_of(landing.boxscores, distinct_manifest(landing.manifest()))
-    candidates = games_before(box.select(F.col("id").alias("game_id")), box, cutoff_of(as_of))
+    box = stage_boxscores(wh, batch, landing.boxscores, distinct_manifest(landing.manifest()))
+    candidates = dated_before(box, cutoff_of(as_of))
     mark = next_mark(wh.mark(GAME_UPDATE), backfill_mark(as_of))
     return load_games(
         wh,
@@ -188,6 +200,28 @@ def reload_games(wh: Warehouse, landing: Landing, game_ids: DataFrame, kind: str
     return load_games(wh, landing, wh.next_batch_id(), kind, game_ids.select("game_id"))
 
 
+def repair_late_games(wh: Warehouse, landing: Landing, since: dt.datetime) -> DataFrame:
+    """Reload the manifest games up to the stored mark of which a document has landed
+    since a given instant (with its time zone). Games that cannot be loaded go to
+    quarantine and keep their rows; the mark stays. Returns the games rows loaded."""
+    batch = wh.next_batch_id()
+    late = landed_since(landing, since).join(distinct_manifest(landing.manifest()), "game_id", "left_semi")
+    box = stage_boxscores(wh, batch, landing.boxscores, late)
+    mark = wh.mark(GAME_UPDATE)
+    candidates = dated_before(box, mark + dt.timedelta(days=1)) if mark else box.select(F.col("id").alias("game_id")).where("false")
+    return load_games(wh, landing, batch, "repair", candidates, box_latest=box)
+
+
+def fill_goalies(wh: Warehouse, landing: Landing) -> DataFrame:
+    """Write the goals table again with the goalie in net at each goal, as the games'
+    latest play documents name them. Returns the goals table."""
+    games = wh.table("games")
+    plays = latest_per_key(goal_plays(landing.plays), "game_id", only=games.select("game_id"))
+    goals = with_goalies(wh.table("goals"), plays).select(*columns("goals"))
+    wh.write_batch(wh.next_batch_id(), "fill_goalies", facts={"goals": goals, "games": games})
+    return wh.table("goals")
+
+
 def upsert_game_scores(wh: Warehouse, scores: DataFrame) -> DataFrame:
     """Set home_score and away_score of the given games (nulls included), keeping
     every other column; unknown games are inserted with only their scores.

@@ -56,17 +56,6 @@ class GameDocs:
             latest_per_key(stories, "game_id"),
         )
 
-    @classmethod
-    def of_games(
-        cls, boxscores: DataFrame, plays: DataFrame, stories: DataFrame, game_ids: DataFrame
-    ) -> "GameDocs":
-        """Winning documents of the given games only."""
-        return cls(
-            latest_box_of(boxscores, game_ids),
-            latest_per_key(slim_play_docs(plays), "game_id", only=game_ids),
-            latest_per_key(stories, "game_id", only=game_ids),
-        )
-
 
 def latest_box_of(boxscores: DataFrame, game_ids: DataFrame) -> DataFrame:
     """The winning box score of each of the given games."""
@@ -123,6 +112,11 @@ def games_before(game_ids: DataFrame, box_latest: DataFrame, cutoff: dt.date) ->
     return dated.join(game_ids.select("game_id"), "game_id", "left_semi")
 
 
+def dated_before(box_latest: DataFrame, cutoff: dt.date) -> DataFrame:
+    """(game_id) of the given box scores dated strictly before `cutoff`."""
+    return box_latest.where(iso_date("gameDate") < F.lit(cutoff)).select(F.col("id").alias("game_id"))
+
+
 def classify_candidates(
     candidates: DataFrame, box_latest: DataFrame, plays: DataFrame, stories: DataFrame
 ) -> DataFrame:

@@ -1,172 +1,57 @@
-"""The loaded state of a landing folder, for reports.
-
-It holds what the dimension loads and the season backfill would store: teams
-from team documents, players from rosters, the five game tables of every
-manifest game played before the cutoff, and players updated from the profiles
-of everyone in those line-ups. Each part is built when a report first asks for
-it, and shared parts are then written to the session's shared folder.
-`puckflow.plans.jobs` runs the same steps through the warehouse.
+"""The stored tables that reports read.
+
+A landing folder is loaded once: teams, rosters and the season backfill go into a
+warehouse, and every report of the session reads the tables stored there. The
+landing folder is only read again when its files have changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from puckflow.operators.credits import slim_play_docs
-from puckflow.operators.flatten import build_games, flatten_goalies
-from puckflow.operators.latest import latest_per_key
-from puckflow.operators.merge import players_from_rosters, sync_players, teams_from_documents
-from puckflow.plans.loading import (
-    GameDocs,
-    GameTables,
-    assist_rows,
-    classify_candidates,
-    games_before,
-    goals_table,
-    latest_box_of,
-    profile_updates,
-    skater_table,
-)
-from puckflow.plans.store import shared_dir
-from puckflow.schemas import columns
-from puckflow.sources.landed import Landing, distinct_manifest
-
-DEFAULT_AS_OF = dt.date(2026, 1, 10)
-
-
-def cutoff_of(as_of: dt.date) -> dt.date:
-    """Games strictly before the day before `as_of` are final enough to load."""
-    return as_of - dt.timedelta(days=1)
-
-
-def backfill_mark(as_of: dt.date) -> dt.date:
-    """The last date a backfill counts as done: the day before its cutoff."""
-    return cutoff_of(as_of) - dt.timedelta(days=1)
-
-
-class SeasonState:
-    """The loaded state of one landing folder, built on first use.
-
-    Shared intermediates (the box scores and stories of loaded games, assists,
-    skater lines, players and teams) are written once, as Parquet under a fresh folder in the
-    session's shared folder, the first time a report asks for it, and read
-    back. That cuts the lineage, so a report's plan reads small materialised
-    tables instead of re-deriving the latest documents in every branch, and a
-    lost executor recomputes nothing upstream of them.
-    """
-
-    def __init__(self, landing: Landing, as_of: dt.date = DEFAULT_AS_OF):
-        self.landing = landing
-        self.as_of = as_of
-        self.mark = backfill_mark(as_of)
-        self._cache: dict[str, DataFrame] = {}
-        self._root: str | None = None
-
-    def _write(self, name: str, df: DataFrame) -> DataFrame:
-        if self._root is None:
-            self._root = f"{shared_dir(self.landing.spark)}/puckflow/state-{uuid.uuid4().hex}"
-        path = f"{self._root}/{name}"
-        df.write.parquet(path)
-        return self.landing.spark.read.schema(df.schema).parquet(path)
-
-    def _once(self, name: str, build) -> DataFrame:
-        if name not in self._cache:
-            self._cache[name] = self._write(name, build())
-        return self._cache[name]
-
-    @property
-    def _manifest_box(self) -> DataFrame:
-        """The winning box score of every game in the manifest."""
-        l = self.landing
-        return self._once("manifest_box", lambda: latest_box_of(l.boxscores, distinct_manifest(l.manifest())))
-
-    @property
-    def status(self) -> DataFrame:
-        """Which candidate games load, and why the others don't; of plays and
-        stories only the game ids are read."""
-
-        def build() -> DataFrame:
-            box = self._manifest_box
-            candidates = games_before(box.select(F.col("id").alias("game_id")), box, cutoff_of(self.as_of))
-            return classify_candidates(candidates, box, self.landing.plays, self.landing.stories)
-
-        return self._once("status", build)
-
-    @property
-    def _loaded(self) -> DataFrame:
-        return self.status.where(F.col("loadable")).select("game_id")
-
-    @property
-    def box(self) -> DataFrame:
-        """The winning box score of every loaded game."""
-        return self._manifest_box.join(self._loaded.withColumnRenamed("game_id", "id"), "id", "left_semi")
-
-    @property
-    def plays(self) -> DataFrame:
-        """The winning play document of every loaded game."""
-        return latest_per_key(slim_play_docs(self.landing.plays), "game_id", only=self._loaded)
-
-    @property
-    def stories(self) -> DataFrame:
-        """The winning story of every loaded game."""
-        return self._once("stories", lambda: latest_per_key(self.landing.stories, "game_id", only=self._loaded))
-
-    @property
-    def docs(self) -> GameDocs:
-        return GameDocs(self.box, self.plays, self.stories)
-
-    @property
-    def tables(self) -> GameTables:
-        return GameTables(
-            self.games, self.goals, self.assists, self.skater_game_stats, self.goalie_game_stats
-        )
-
-    # games, goals and goalie lines are row-wise projections and explodes of the
-    # materialised documents (no shuffle), so they are derived on use; assists
-    # and skater lines involve aggregation and are materialised once.
-
-    @property
-    def games(self) -> DataFrame:
-        return build_games(self.box).select(*columns("games"))
-
-    @property
-    def goals(self) -> DataFrame:
-        return goals_table(self.stories)
-
-    @property
-    def assists(self) -> DataFrame:
-        return self._once("assists", lambda: assist_rows(self.stories))
-
-    @property
-    def skater_game_stats(self) -> DataFrame:
-        return self._once("skater_game_stats", lambda: skater_table(self.box, self.plays))
-
-    @property
-    def goalie_game_stats(self) -> DataFrame:
-        return flatten_goalies(self.box).select(*columns("goalie_game_stats"))
-
-    @property
-    def teams(self) -> DataFrame:
-        return self._once("teams", lambda: teams_from_documents(self.landing.teams))
-
-    @property
-    def roster_players(self) -> DataFrame:
-        return players_from_rosters(self.landing.rosters)
-
-    @property
-    def players(self) -> DataFrame:
-        return self._once(
-            "players",
-            lambda: sync_players(
-                self.roster_players, profile_updates(self.box, self.landing.profiles)
-            ),
-        )
-
-
-def season_state(landing: Landing, as_of: dt.date = DEFAULT_AS_OF) -> SeasonState:
-    """Teams, rosters and the backfill as of `as_of`, materialised on first use."""
-    return SeasonState(landing, as_of)
+from puckflow.plans import jobs
+from puckflow.plans.dates import DEFAULT_AS_OF
+from puckflow.plans.store import Warehouse, new_warehouse
+from puckflow.schemas import TABLE_DDL
+from puckflow.sources.landed import Landing
+
+
+class StoredTables:
+    """The current tables of a warehouse as attributes (`teams`, `players`, `games`, ...)."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in TABLE_DDL:
+            raise AttributeError(name)
+        return self.warehouse.table(name)
+
+
+_loaded: dict[tuple, Warehouse] = {}
+
+
+def _version(landing: Landing) -> tuple:
+    """Number and checksum of the landed files' names, sizes and times; no content is read."""
+    files = landing.files()
+    row = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    return tuple(row)
+
+
+def load_season(landing: Landing, name: str, as_of: dt.date = DEFAULT_AS_OF) -> tuple[Warehouse, DataFrame]:
+    """A new warehouse with teams, rosters and the backfill as of `as_of`, and the games loaded."""
+    wh = new_warehouse(landing.spark, name)
+    jobs.load_teams(wh, landing)
+    jobs.load_rosters(wh, landing)
+    return wh, jobs.backfill_games(wh, landing, as_of)
+
+
+def stored_tables(landing: Landing, as_of: dt.date = DEFAULT_AS_OF) -> StoredTables:
+    """The tables of a landing folder as of `as_of`, loaded when first asked for."""
+    key = (landing.spark.sparkContext.applicationId, landing.root, as_of, _version(landing))
+    if key not in _loaded or not _loaded[key].last_batch_id():
+        _loaded[key] = load_season(landing, "season", as_of)[0]
+    return StoredTables(_loaded[key])

@@ -21,22 +21,26 @@ deleted: every write goes to a new folder.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from puckflow.schemas import TABLE_DDL
+from puckflow.schemas import PRIMARY_KEYS, TABLE_DDL
 from puckflow.sources.sinks import shared_dir
 
 FACT_TABLES = ["games", "goals", "assists", "skater_game_stats", "goalie_game_stats"]
 SNAPSHOT_TABLES = ["teams", "players"]
 COMMITS_DDL = "batch_id bigint, attempt string, table_name string, kind string, committed_at timestamp"
+WRITERS = 4  # tables of a batch written at the same time
 PARTS = ", batch_id bigint, attempt string"
 
 # Stored schemas: the table schemas, with game_id kept on assists so that a
-# reloaded game's assists can be replaced with the game.
+# reloaded game's assists can be replaced with the game, and a mark on games that
+# a batch takes out of all tables.
 STORED_DDL = dict(TABLE_DDL)
+STORED_DDL["games"] = TABLE_DDL["games"] + ", withdrawn boolean"
 STORED_DDL["assists"] = TABLE_DDL["assists"] + ", game_id bigint"
 
 
@@ -68,20 +72,28 @@ class Warehouse:
     def commits(self) -> DataFrame:
         return self._read(f"{self.root}/_commits", COMMITS_DDL)
 
-    def _committed_batches(self, table: str) -> DataFrame:
-        """(batch_id, attempt) of every committed write of a table."""
-        return self.commits().where(F.col("table_name") == table).select("batch_id", "attempt").distinct()
+    def _committed_batches(self, table: str, upto: int | None = None) -> DataFrame:
+        """(batch_id, attempt) of every committed write of a table, up to a batch if given."""
+        commits = self.commits().where(F.col("table_name") == table)
+        if upto is not None:
+            commits = commits.where(F.col("batch_id") <= upto)
+        return commits.select("batch_id", "attempt").distinct()
 
-    def _committed_rows(self, table: str, ddl: str) -> DataFrame:
+    def _committed_rows(self, table: str, ddl: str, upto: int | None = None) -> DataFrame:
         stored = self._read(f"{self.root}/{table}", ddl + PARTS)
-        return stored.join(self._committed_batches(table), ["batch_id", "attempt"], "left_semi").drop("attempt")
+        return stored.join(self._committed_batches(table, upto), ["batch_id", "attempt"], "left_semi").drop("attempt")
 
-    def _all_batches(self, table: str) -> DataFrame:
-        return self._committed_rows(table, STORED_DDL[table])
+    def _all_batches(self, table: str, upto: int | None = None) -> DataFrame:
+        return self._committed_rows(table, STORED_DDL[table], upto)
 
     def batch_rows(self, table: str, batch_id: int) -> DataFrame:
         """The committed rows one batch wrote to a table."""
-        return self._all_batches(table).where(F.col("batch_id") == batch_id).drop("batch_id")
+        return self._present(self._all_batches(table).where(F.col("batch_id") == batch_id).drop("batch_id"))
+
+    @staticmethod
+    def _present(rows: DataFrame) -> DataFrame:
+        """The rows without games that have been withdrawn."""
+        return rows.where("withdrawn is null").drop("withdrawn") if "withdrawn" in rows.columns else rows
 
     def last_batch_id(self) -> int:
         row = self.commits().agg(F.max("batch_id")).first()
@@ -90,20 +102,24 @@ class Warehouse:
     def next_batch_id(self) -> int:
         return self.last_batch_id() + 1
 
-    def game_batches(self, table: str = "games") -> DataFrame:
+    def game_batches(self, table: str = "games", upto: int | None = None) -> DataFrame:
         """(game_id, batch_id): per game, the newest committed batch that wrote
         both the game's games row and the given table. A batch that rewrote only
         games rows (a score upsert) leaves the game's other facts where they were."""
-        listed = self._all_batches("games").select("game_id", "batch_id")
-        wrote = listed.join(self._committed_batches(table).select("batch_id"), "batch_id", "left_semi")
+        listed = self._all_batches("games", upto).select("game_id", "batch_id")
+        wrote = listed.join(self._committed_batches(table, upto).select("batch_id"), "batch_id", "left_semi")
         return wrote.groupBy("game_id").agg(F.max("batch_id").alias("batch_id"))
 
-    def table(self, name: str) -> DataFrame:
-        """The current rows of a stored table."""
+    def table(self, name: str, upto: int | None = None) -> DataFrame:
+        """The current rows of a stored table; a table of games may also be read as it
+        was after batch `upto`."""
         if name in FACT_TABLES:
-            rows = self._all_batches(name)
-            current = rows.join(self.game_batches(name), ["game_id", "batch_id"], "left_semi")
-            return current.drop("batch_id")
+            written = self._committed_batches(name, upto).limit(2).collect()
+            if len(written) == 1:  # nothing has been reloaded yet
+                return self._present(self._read(self._part(name, *written[0]), STORED_DDL[name]))
+            rows = self._all_batches(name, upto)
+            current = rows.join(self.game_batches(name, upto), ["game_id", "batch_id"], "left_semi")
+            return self._present(current.select(*[c for c in rows.columns if c != "batch_id"]))
         if name in SNAPSHOT_TABLES:
             return self.snapshot(name, STORED_DDL[name])
         if name == "last_update":
@@ -137,7 +153,7 @@ class Warehouse:
         latest = self._committed_batches(name).orderBy(F.desc("batch_id")).first()
         if latest is None:
             return self.spark.createDataFrame([], ddl)
-        return self._read(f"{self.root}/{name}/batch_id={int(latest.batch_id)}/attempt={latest.attempt}", ddl)
+        return self._read(self._part(name, latest.batch_id, latest.attempt), ddl)
 
     def write_snapshot(self, name: str, batch_id: int, df: DataFrame, kind: str) -> None:
         attempt = new_attempt()
@@ -150,8 +166,11 @@ class Warehouse:
 
     # -- writing -------------------------------------------------------------
 
+    def _part(self, table: str, batch_id: int, attempt: str) -> str:
+        return f"{self.root}/{table}/batch_id={batch_id}/attempt={attempt}"
+
     def write_part(self, table: str, batch_id: int, df: DataFrame, attempt: str) -> None:
-        df.write.parquet(f"{self.root}/{table}/batch_id={batch_id}/attempt={attempt}")
+        df.write.parquet(self._part(table, batch_id, attempt))
 
     def stage(self, name: str, batch_id: int, df: DataFrame, ddl=None) -> DataFrame:
         """Write input rows for a batch and read them back, so every table of the
@@ -176,21 +195,14 @@ class Warehouse:
         marks: DataFrame | None = None,
         rejects: dict[str, DataFrame] | None = None,
     ) -> None:
-        """Write one batch and commit it; games is written last among the facts."""
+        """Write the parts of one batch, several at a time, and commit them together."""
         attempt = new_attempt()
-        written = []
-        for name, df in (rejects or {}).items():
-            self.write_part(f"quarantine/{name}", batch_id, df, attempt)
-            written.append(f"quarantine/{name}")
-        facts = facts or {}
-        for name in [t for t in FACT_TABLES if t != "games"] + ["games"]:
-            if name in facts:
-                self.write_part(name, batch_id, facts[name], attempt)
-                written.append(name)
-        for name, df in (snapshots or {}).items():
-            self.write_part(name, batch_id, df, attempt)
-            written.append(name)
+        parts = {f"quarantine/{name}": df for name, df in (rejects or {}).items()} | (facts or {})
+        # Snapshots are sorted by key, so that a lookup skips what cannot hold it.
+        parts |= {name: df.orderBy(*PRIMARY_KEYS[name]) for name, df in (snapshots or {}).items()}
         if marks is not None:
-            self.write_part("last_update", batch_id, marks, attempt)
-            written.append("last_update")
-        self.commit(batch_id, attempt, written, kind)
+            parts["last_update"] = marks
+        with ThreadPoolExecutor(WRITERS) as pool:
+            for written in [pool.submit(self.write_part, name, batch_id, df, attempt) for name, df in parts.items()]:
+                written.result()
+        self.commit(batch_id, attempt, list(parts), kind)

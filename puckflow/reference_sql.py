@@ -11,6 +11,8 @@ sequence of writes rather than on the tables alone.
 
 from __future__ import annotations
 
+from puckflow.operators.flatten import PLAYER_COLUMNS
+
 # Latest document per key; a re-delivered copy shares the winner's seq.
 _LATEST = """
 box_latest AS (
@@ -716,7 +718,9 @@ _REFRESH_DATES = """
 _COVERED = "SELECT DISTINCT TRY_CAST(schedule_date AS DATE) FROM schedule_docs WHERE games IS NOT NULL"
 
 
-def _refresh_candidates(lo: str, hi: str) -> str:
+def refresh_candidates_sql(lo: str, hi: str) -> str:
+    """Ids of the games scheduled on the days from `lo` to before `hi`, up to the first day
+    without a schedule document."""
     dates = _REFRESH_DATES.format(lo=lo, hi=hi)
     return f"""
   SELECT g.id FROM (SELECT TRY_CAST(schedule_date AS DATE) AS pd, unnest(games) AS g FROM schedule_docs
@@ -726,7 +730,7 @@ def _refresh_candidates(lo: str, hi: str) -> str:
 
 
 REFRESH_GAMES_SQL = (
-    loaded_state_sql(cutoff=None, manifest_only=False, candidates=_refresh_candidates("2025-12-02", "2026-01-10"))
+    loaded_state_sql(cutoff=None, manifest_only=False, candidates=refresh_candidates_sql("2025-12-02", "2026-01-10"))
     + "\nSELECT * FROM games"
 )
 
@@ -774,6 +778,143 @@ SELECT CAST(game_id AS VARCHAR) || '_' || CAST(g.eventId AS VARCHAR) AS goal_id,
        g.highlightClipSharingUrl AS video_link
 FROM goal_rows"""
 
+GOALIE_GAME_LOG_SQL = SEASON_STATE_SQL + """
+SELECT s.player_id, s.game_id, g.game_date, s.team_abbrev, s.saves, s.goals_allowed, s.shots_against, g.ot
+FROM goalie_game_stats s JOIN games g USING (game_id)"""
+
+TEAM_SPECIAL_TEAMS_SQL = SEASON_STATE_SQL + """,
+scored AS (
+  SELECT o.game_id, o.goal_type, l.team_abbrev
+  FROM goals o JOIN (SELECT DISTINCT game_id, player_id, team_abbrev FROM skater_game_stats) l USING (game_id, player_id)
+),
+team_games AS (
+  SELECT game_id, game_date, home_team_abbrev AS team, away_team_abbrev AS other FROM games
+  UNION ALL SELECT game_id, game_date, away_team_abbrev, home_team_abbrev FROM games
+)
+SELECT team AS team_abbrev, CAST(year(game_date) - CASE WHEN month(game_date) >= 7 THEN 0 ELSE 1 END AS INTEGER) AS season,
+  count(*) FILTER (WHERE s.team_abbrev = team AND goal_type = 'powerplay') AS power_play_goals_for,
+  count(*) FILTER (WHERE s.team_abbrev = other AND goal_type = 'powerplay') AS power_play_goals_against,
+  count(*) FILTER (WHERE s.team_abbrev = team AND goal_type = 'short handed') AS short_handed_goals_for,
+  count(*) FILTER (WHERE s.team_abbrev = other AND goal_type = 'short handed') AS short_handed_goals_against
+FROM team_games t LEFT JOIN scored s USING (game_id) GROUP BY ALL"""
+
+PLAYER_POINTS_STREAKS_SQL = "WITH log AS (" + PLAYER_GAME_LOG_SQL + """),
+numbered AS (
+  SELECT player_id, points >= 1 AS scored, row_number() OVER (PARTITION BY player_id ORDER BY game_date, game_id)
+    - row_number() OVER (PARTITION BY player_id, points >= 1 ORDER BY game_date, game_id) AS run
+  FROM log
+),
+runs AS (SELECT player_id, CASE WHEN scored THEN count(*) ELSE 0 END AS n FROM numbered GROUP BY player_id, scored, run)
+SELECT player_id, max(n) AS longest_streak FROM runs GROUP BY player_id"""
+
+PLAYER_PROFILE_AT_GAME_SQL = SEASON_STATE_SQL + """,
+lineup AS (
+  SELECT DISTINCT player_id, game_id, game_date
+  FROM (SELECT player_id, game_id FROM skater_game_stats UNION ALL SELECT player_id, game_id FROM goalie_game_stats)
+  JOIN games USING (game_id)
+),
+known AS (
+  SELECT l.player_id, l.game_id, l.game_date, max(p.seq) AS profile_seq
+  FROM lineup l LEFT JOIN profile_docs p ON p.player_id = l.player_id AND p.landed_at < l.game_date::TIMESTAMPTZ
+    AND p.firstName."default" IS NOT NULL AND p.lastName."default" IS NOT NULL
+  GROUP BY ALL
+)
+SELECT k.*, r.* EXCLUDE (seq, player_id)
+FROM known k LEFT JOIN (SELECT DISTINCT ON (seq) * FROM profile_rows) r ON r.seq = k.profile_seq"""
+
+STALE_PLAYERS_SQL = SEASON_STATE_SQL + """,
+newest AS (
+  SELECT * FROM profile_rows WHERE first_name IS NOT NULL AND last_name IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY player_id ORDER BY seq DESC) = 1
+),
+compared AS (
+  SELECT p.player_id, n.seq AS profile_seq, list_filter([""" + ", ".join(
+    f"CASE WHEN p.{c} IS DISTINCT FROM n.{c} THEN '{c}' END"
+    for c in PLAYER_COLUMNS[1:]
+) + """], lambda x: x IS NOT NULL) AS changed
+  FROM players p JOIN newest n USING (player_id)
+)
+SELECT * FROM compared WHERE len(changed) > 0"""
+
+SCORING_PAIRS_SQL = SEASON_STATE_SQL + """,
+credited AS (
+  SELECT goal_id, player_id FROM goals WHERE goal_id IS NOT NULL UNION SELECT goal_id, player_id FROM assists
+)
+SELECT a.player_id AS player_a, b.player_id AS player_b, count(*) AS goals
+FROM credited a JOIN credited b ON a.goal_id = b.goal_id AND a.player_id < b.player_id GROUP BY ALL"""
+
+_GOAL_PLAYS = """,
+goal_plays AS (
+  SELECT game_id, p.eventId AS event_id, p.details.scoringPlayerId AS scorer_id, p.details.goalieInNetId AS goalie_id
+  FROM (SELECT game_id, unnest(plays) AS p, generate_subscripts(plays, 1) AS place FROM play_latest
+        WHERE game_id IN (SELECT id FROM loaded_box))
+  WHERE p.typeDescKey = 'goal' AND p.eventId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, p.eventId ORDER BY place DESC) = 1
+)"""
+
+GOALS_WITH_GOALIES_SQL = SEASON_STATE_SQL + _GOAL_PLAYS + """
+SELECT g.* REPLACE (p.goalie_id AS goalie_id)
+FROM goals g LEFT JOIN goal_plays p ON g.goal_id = p.game_id || '_' || p.event_id"""
+
+RECONCILE_GOALS_SQL = SEASON_STATE_SQL + _GOAL_PLAYS + """,
+numbered_blocks AS (
+  SELECT game_id, unnest(summary.scoring) AS b, generate_subscripts(summary.scoring, 1) AS block FROM story_latest
+  WHERE game_id IN (SELECT id FROM loaded_box)
+),
+told AS (
+  SELECT game_id, g.eventId AS event_id, g.playerId AS player_id
+  FROM (SELECT game_id, block, unnest(b.goals) AS g, generate_subscripts(b.goals, 1) AS place FROM numbered_blocks)
+  WHERE g.eventId IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY game_id, g.eventId ORDER BY block DESC, place DESC) = 1
+)
+SELECT coalesce(t.game_id, p.game_id) AS game_id, coalesce(t.event_id, p.event_id) AS event_id,
+  CASE WHEN p.game_id IS NULL THEN 'story_only' WHEN t.game_id IS NULL THEN 'play_only' ELSE 'scorer' END AS finding,
+  t.player_id AS story_player_id, p.scorer_id AS play_player_id
+FROM told t FULL JOIN goal_plays p ON p.game_id = t.game_id AND p.event_id = t.event_id
+WHERE t.game_id IS NULL OR p.game_id IS NULL OR t.player_id IS DISTINCT FROM p.scorer_id"""
+
+PLAYER_BY_ID_SQL = SEASON_STATE_SQL + """
+SELECT player_id, first_name, last_name FROM players WHERE player_id = 8390003"""
+
+REPAIR_LATE_GAMES_SQL = "WITH" + _LATEST + f""",
+early_box AS (
+  SELECT * FROM boxscore_docs WHERE landed_at < TIMESTAMPTZ '2025-02-02 06:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq DESC) = 1
+),
+early_story AS (
+  SELECT * FROM story_docs WHERE landed_at < TIMESTAMPTZ '2025-02-02 06:00:00+00'
+  QUALIFY row_number() OVER (PARTITION BY game_id ORDER BY seq DESC) = 1
+),
+first_load AS (
+  SELECT b.id FROM early_box b
+  WHERE b.id IN (SELECT game_id FROM manifest_entries) AND TRY_CAST(b.gameDate AS DATE) < DATE '2025-02-01'
+    AND b.id IN (SELECT game_id FROM play_docs WHERE landed_at < TIMESTAMPTZ '2025-02-02 06:00:00+00')
+    AND b.id IN (SELECT game_id FROM early_story) AND {_VALID_BOX}
+),
+late AS (
+  SELECT id FROM boxscore_docs WHERE landed_at >= TIMESTAMPTZ '2025-02-02 06:00:00+00'
+  UNION SELECT game_id FROM play_docs WHERE landed_at >= TIMESTAMPTZ '2025-02-02 06:00:00+00'
+  UNION SELECT game_id FROM story_docs WHERE landed_at >= TIMESTAMPTZ '2025-02-02 06:00:00+00'
+),
+repaired AS (
+  SELECT b.id, TRY_CAST(b.gameDate AS DATE) AS game_date FROM box_latest b
+  WHERE b.id IN (SELECT id FROM late) AND b.id IN (SELECT game_id FROM manifest_entries)
+    AND TRY_CAST(b.gameDate AS DATE) <= DATE '2025-01-31'
+    AND b.id IN (SELECT game_id FROM play_docs) AND b.id IN (SELECT game_id FROM story_docs) AND {_VALID_BOX}
+),
+counts AS (
+  SELECT 'before' AS load, game_id, summary FROM early_story WHERE game_id IN (SELECT id FROM first_load)
+  UNION ALL SELECT 'after', game_id, summary FROM story_latest
+),
+goal_counts AS (
+  SELECT load, game_id, list_sum(list_transform(coalesce(summary.scoring, []), lambda b: len(coalesce(b.goals, [])))) AS n FROM counts
+)
+SELECT r.id AS game_id, r.game_date, r.id IN (SELECT id FROM first_load) AS was_loaded,
+  CAST(coalesce(b.n, 0) AS BIGINT) AS goals_before, CAST(coalesce(a.n, 0) AS BIGINT) AS goals_after
+FROM repaired r
+LEFT JOIN goal_counts b ON b.game_id = r.id AND b.load = 'before'
+LEFT JOIN goal_counts a ON a.game_id = r.id AND a.load = 'after'"""
+
 # Job name -> statement of its result.
 BY_JOB: dict[str, str] = {
     "player_summary": PLAYER_SUMMARY_SQL,
@@ -830,4 +971,14 @@ BY_JOB: dict[str, str] = {
     "toi_formats": TOI_FORMATS_SQL,
     "validate_feeds": VALIDATE_FEEDS_SQL,
     "profile_changes": PROFILE_CHANGES_SQL,
+    "goalie_game_log": GOALIE_GAME_LOG_SQL,
+    "team_special_teams": TEAM_SPECIAL_TEAMS_SQL,
+    "player_points_streaks": PLAYER_POINTS_STREAKS_SQL,
+    "player_profile_at_game": PLAYER_PROFILE_AT_GAME_SQL,
+    "stale_players": STALE_PLAYERS_SQL,
+    "scoring_pairs": SCORING_PAIRS_SQL,
+    "goals_with_goalies": GOALS_WITH_GOALIES_SQL,
+    "reconcile_goals": RECONCILE_GOALS_SQL,
+    "player_by_id": PLAYER_BY_ID_SQL,
+    "repair_late_games": REPAIR_LATE_GAMES_SQL,
 }

@@ -1,11 +1,11 @@
 """Ready-to-run jobs over one landing folder.
 
 Every function takes a SparkSession and the folder holding the landed tables
-and returns a DataFrame. Reports on "the loaded state" compose the season load
-lazily (teams, rosters, the backfill as of the given day, players synced from
-profiles) and aggregate it; load jobs write a fresh warehouse under the
-session's shared folder (`spark.checkpoint.dir`) and return what they wrote,
-read back.
+and returns a DataFrame. Reports read stored tables: the first one loads the
+folder (teams, rosters, the backfill as of the given day, players synced from
+profiles) into a warehouse under the session's shared folder
+(`spark.checkpoint.dir`), which later reports on the same folder use too. Load
+jobs write a fresh warehouse and return what they wrote, read back.
 """
 
 from __future__ import annotations
@@ -15,14 +15,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckflow.operators import credits, flatten, merge, quality, reports, summary
+from puckflow.operators import credits, flatten, goals, merge, quality, reports, summary
 from puckflow.operators.latest import latest_documents as _latest_documents
 from puckflow.operators.latest import latest_per_key
 from puckflow.plans import incremental, jobs
 from puckflow.plans.loading import FeedDocs, GameDocs, appearing_players, games_before
-from puckflow.plans.state import DEFAULT_AS_OF, SeasonState, cutoff_of, season_state
+from puckflow.plans.dates import DEFAULT_AS_OF, cutoff_of
+from puckflow.plans.state import StoredTables, load_season, stored_tables
 from puckflow.plans.store import new_warehouse
-from puckflow.schemas import FEED_KEYS, columns
+from puckflow.schemas import FEED_KEYS, PRIMARY_KEYS, columns
 from puckflow.sources.landed import Landing, distinct_manifest
 from puckflow.sources.sinks import export_csv, read_csv
 
@@ -35,11 +36,11 @@ SUMMARY_DDL = (
 )
 
 
-def _state(spark: SparkSession, landing_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> SeasonState:
-    return season_state(Landing(spark, landing_dir), as_of)
+def _state(spark: SparkSession, landing_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> StoredTables:
+    return stored_tables(Landing(spark, landing_dir), as_of)
 
 
-def _summary_tables(st: SeasonState):
+def _summary_tables(st: StoredTables):
     return st.players, st.teams, st.skater_game_stats, st.goals, st.assists
 
 
@@ -48,6 +49,12 @@ def _latest(spark: SparkSession, landing_dir: str) -> GameDocs:
     return GameDocs.latest(l.boxscores, l.plays, l.stories)
 
 
+def _loaded_docs(spark: SparkSession, landing_dir: str, feed: str, slim=lambda docs: docs) -> DataFrame:
+    """The latest play or story document of every loaded game."""
+    l = Landing(spark, landing_dir)
+    return latest_per_key(slim(l.feed(feed)), "game_id", only=stored_tables(l).games.select("game_id"))
+
+
 # -- the summary and its measures ---------------------------------------------
 
 
@@ -86,6 +93,11 @@ def player_lookup(spark: SparkSession, landing_dir: str) -> DataFrame:
     return summary.player_lookup(st.players, ids.union(extra))
 
 
+def player_by_id(spark: SparkSession, landing_dir: str, player_id: str = "8390003") -> DataFrame:
+    """The stored name of one player, or no row if the text is not the id of one."""
+    return summary.player_by_id(_state(spark, landing_dir).players, player_id)
+
+
 def player_team_names(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every player with the current team's name, or null."""
     st = _state(spark, landing_dir)
@@ -166,7 +178,7 @@ def play_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def skater_game_stats(spark: SparkSession, landing_dir: str) -> DataFrame:
-    return _state(spark, landing_dir).skater_game_stats
+    return _state(spark, landing_dir).skater_game_stats.select(*columns("skater_game_stats"))
 
 
 def flatten_goals(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -264,6 +276,42 @@ def player_team_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reports.player_team_history(st.skater_game_stats, st.goalie_game_stats, st.games)
 
 
+def goalie_game_log(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = _state(spark, landing_dir)
+    return reports.goalie_game_log(st.goalie_game_stats, st.games)
+
+
+def team_special_teams(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = _state(spark, landing_dir)
+    return reports.team_special_teams(st.games, st.goals, st.skater_game_stats)
+
+
+def player_points_streaks(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.player_points_streaks(player_game_log(spark, landing_dir))
+
+
+def player_profile_at_game(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Everyone in a line-up as the profile known before the game described them."""
+    st = _state(spark, landing_dir)
+    profiles = Landing(spark, landing_dir).profiles
+    return reports.player_profile_at_game(st.skater_game_stats, st.goalie_game_stats, st.games, profiles)
+
+
+def stale_players(spark: SparkSession, landing_dir: str) -> DataFrame:
+    return reports.stale_players(_state(spark, landing_dir).players, Landing(spark, landing_dir).profiles)
+
+
+def scoring_pairs(spark: SparkSession, landing_dir: str) -> DataFrame:
+    st = _state(spark, landing_dir)
+    return goals.scoring_pairs(st.goals, st.assists)
+
+
+def reconcile_goals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Goals on which the latest story and the latest play document of a loaded game differ."""
+    plays = _loaded_docs(spark, landing_dir, "play", slim=goals.goal_plays)
+    return goals.reconcile_goals(_loaded_docs(spark, landing_dir, "story"), plays)
+
+
 def toi_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = _state(spark, landing_dir)
     return reports.toi_quantiles(st.skater_game_stats, st.players)
@@ -283,11 +331,10 @@ def toi_formats(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def dropped_credits(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = _state(spark, landing_dir)
-    docs = st.docs
     return credits.dropped_credits(
-        credits.play_credits(docs.plays),
-        flatten.flatten_skaters(docs.box),
-        flatten.flatten_goalies(docs.box),
+        credits.play_credits(_loaded_docs(spark, landing_dir, "play", slim=credits.slim_play_docs)),
+        st.skater_game_stats,
+        st.goalie_game_stats,
     )
 
 
@@ -297,17 +344,7 @@ def profile_changes(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 def check_constraints(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = _state(spark, landing_dir)
-    tables = {
-        "teams": st.teams,
-        "players": st.players,
-        "games": st.games,
-        "goals": st.goals,
-        "assists": st.assists,
-        "skater_game_stats": st.skater_game_stats,
-        "goalie_game_stats": st.goalie_game_stats,
-        "last_update": incremental.marks_frame(spark, jobs.GAME_UPDATE, st.mark),
-    }
-    return quality.check_constraints(tables)
+    return quality.check_constraints({table: getattr(st, table) for table in PRIMARY_KEYS})
 
 
 # -- load jobs that write a warehouse --------------------------------------------
@@ -327,24 +364,15 @@ def load_rosters(spark: SparkSession, landing_dir: str) -> DataFrame:
     return jobs.load_rosters(wh, Landing(spark, landing_dir))
 
 
-def _loaded_warehouse(spark: SparkSession, landing_dir: str, name: str, as_of: dt.date = DEFAULT_AS_OF):
-    wh = new_warehouse(spark, name)
-    l = Landing(spark, landing_dir)
-    jobs.load_teams(wh, l)
-    jobs.load_rosters(wh, l)
-    games = jobs.backfill_games(wh, l, as_of)
-    return wh, l, games
-
-
 def backfill_games(spark: SparkSession, landing_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """The games rows of a season backfill as of `as_of`, after loading teams
     and rosters into a fresh warehouse."""
-    return _loaded_warehouse(spark, landing_dir, "backfill", as_of)[2]
+    return load_season(Landing(spark, landing_dir), "backfill", as_of)[1]
 
 
 def sync_players(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The players table after rosters and the backfill's profile sync."""
-    wh, _, _ = _loaded_warehouse(spark, landing_dir, "sync")
+    wh, _ = load_season(Landing(spark, landing_dir), "sync")
     return wh.table("players")
 
 
@@ -394,12 +422,52 @@ def load_game_batch(
 
 def upsert_game_scores(spark: SparkSession, landing_dir: str) -> DataFrame:
     """The games table after upserting derived scores plus one unknown game."""
-    wh, _, _ = _loaded_warehouse(spark, landing_dir, "scores")
+    wh, _ = load_season(Landing(spark, landing_dir), "scores")
     scores = reports.game_scores(wh.table("games"), wh.table("goals"), wh.table("skater_game_stats"))
     extra = spark.createDataFrame([(1, 0, None)], "game_id bigint, home_score int, away_score int")
     return jobs.upsert_game_scores(wh, scores.unionByName(extra))
 
 
+def load_and_refresh(
+    landing: Landing, backfill_as_of: dt.date = dt.date(2025, 12, 2), as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The whole cycle on an empty warehouse: teams, rosters, the season up to a day, then
+    what has been played since. Returns the player summary with ids, from the stored tables."""
+    wh, _ = load_season(landing, "cycle", backfill_as_of)
+    jobs.refresh_games(wh, landing, as_of, wh.mark())
+    return summary.player_summary_by_id(*_summary_tables(StoredTables(wh)))
+
+
+def repair_late_games(
+    spark: SparkSession, landing_dir: str, since: dt.datetime = dt.datetime(2025, 2, 2, 6, tzinfo=dt.timezone.utc)
+) -> DataFrame:
+    """Load the games played up to two days before an instant from what had landed by
+    then, repair them with what has landed since, and return the repaired games with
+    their numbers of goals before and after."""
+    wh = new_warehouse(spark, "repair")
+    jobs.backfill_games(wh, Landing(spark, landing_dir, before=since), since.date())
+    first = wh.last_batch_id()
+    repaired = jobs.repair_late_games(wh, Landing(spark, landing_dir), since)
+    stored = wh.table("games", upto=first).select("game_id", F.lit(True).alias("stored"))
+    before, after = (rows.groupBy("game_id").count() for rows in (wh.table("goals", upto=first), wh.table("goals")))
+    counted = repaired.select("game_id", "game_date").join(stored, "game_id", "left")
+    counted = counted.join(before.withColumnRenamed("count", "before"), "game_id", "left")
+    counted = counted.join(after.withColumnRenamed("count", "after"), "game_id", "left")
+    return counted.select(
+        "game_id",
+        "game_date",
+        F.coalesce("stored", F.lit(False)).alias("was_loaded"),
+        F.coalesce("before", F.lit(0)).cast("bigint").alias("goals_before"),
+        F.coalesce("after", F.lit(0)).cast("bigint").alias("goals_after"),
+    )
+
+
+def goals_with_goalies(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The goals table after the goalies in net have been filled in from the plays."""
+    l = Landing(spark, landing_dir)
+    return jobs.fill_goalies(load_season(l, "goalies")[0], l).select(*columns("goals"))
+
+
 def export_summary_csv(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Write the summary as CSV in summary order and read the files back."""
     wh = new_warehouse(spark, "export")

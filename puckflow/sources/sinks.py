@@ -12,6 +12,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 _CSV_OPTIONS = {
     "header": "true",
@@ -26,6 +28,8 @@ _CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+_EMPTY = "\x00"  # what a quoted empty field reads as before it becomes an empty text
+
 
 def export_csv(df: DataFrame, path: str, order=None) -> None:
     """Write `df` as CSV part files under `path`, sorted by `order` if given.
@@ -35,10 +39,12 @@ def export_csv(df: DataFrame, path: str, order=None) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    """Read CSV part files written by `export_csv` back with declared types;
-    empty fields read as null."""
-    opts = {k: v for k, v in _CSV_OPTIONS.items() if k != "emptyValue"}
-    return spark.read.schema(ddl).options(**opts).option("multiLine", "true").csv(path)
+    """Read CSV part files written by `export_csv` back with declared types; an empty
+    field is null, a quoted one an empty text."""
+    opts = _CSV_OPTIONS | {"emptyValue": _EMPTY, "multiLine": "true"}
+    rows = spark.read.schema(ddl).options(**opts).csv(path)
+    texts = [f.name for f in rows.schema if f.dataType == StringType()]
+    return rows.withColumns({c: F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)) for c in texts})
 
 
 def shared_dir(spark: SparkSession) -> str:

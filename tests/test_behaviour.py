@@ -16,12 +16,10 @@ from puckflow.operators.merge import upsert_replace, upsert_update
 from puckflow.operators.summary import player_lookup, rank_rows
 from puckflow.plans import jobs
 from puckflow.plans.incremental import pending_dates
-from puckflow.plans.state import season_state
 from puckflow.plans.store import Warehouse
 from puckflow.sources.landed import Landing
 from puckflow.sources.sinks import export_csv, read_csv
 from tests import golden
-from tests.conftest import data_dir
 
 
 def _wh(spark):
@@ -42,13 +40,13 @@ def landing(spark):
 
 
 def test_toi_and_dates(spark):
-    cases = ["18:30", "900", "65:00", "1:05", None, "abc", "12:3", "123:45", "", "99999999:00", "99999999999999999999:10"]
+    cases = ["18:30", "900", "65:00", "1:05", None, "abc", "12:3", "123:45", "", "99999999:00", "99999999999999999999:10", "18:30\n", "900\n"]
     df = spark.createDataFrame([(c,) for c in cases], "t string")
     got = [tuple(r) for r in df.select(toi_seconds("t"), toi_form("t")).collect()]
     assert got == [
         (1110, "mm:ss"), (900, "seconds"), (3900, "mm:ss"), (65, "mm:ss"), (0, "null"),
         (0, "other"), (0, "other"), (7425, "mm:ss"), (0, "other"),
-        (0, "mm:ss"), (0, "mm:ss"),
+        (0, "mm:ss"), (0, "mm:ss"), (0, "other"), (0, "other"),
     ]
     dates = spark.createDataFrame([("2001-02-03",), ("2001-02-30",), ("2001-2-3",), (None,)], "d string")
     assert [r[0] for r in dates.select(iso_date("d")).collect()] == [dt.date(2001, 2, 3), None, None, None]
@@ -79,7 +77,7 @@ def test_upsert_update_keeps_and_replace_clears(spark):
 
 def test_player_lookup_ignores_malformed(spark):
     players = spark.createDataFrame([(1, "Ann", "Ames"), (2, "Bo", "Berg")], "player_id bigint, first_name string, last_name string")
-    lookups = spark.createDataFrame([("1",), ("77",), ("abc",), ("",), ("1.0",), ("99999999999999999999",)], "lookup string")
+    lookups = spark.createDataFrame([("1",), ("77",), ("abc",), ("",), ("1.0",), ("1\n",), ("99999999999999999999",)], "lookup string")
     assert _rows(player_lookup(players, lookups)) == [("1", "Ann", "Ames")]
 
 
@@ -101,9 +99,7 @@ def test_csv_round_trip_keeps_text(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
     export_csv(df, path, [F.asc("n")])
     back = _rows(read_csv(spark, path, "x string, y string, n bigint"))
-    # Empty fields read back as null, an empty text included.
-    want = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert back == sorted(want, key=repr)
+    assert back == sorted(rows, key=repr)
 
 
 def test_backfill_is_repeatable_and_sets_mark(spark, landing):
@@ -187,12 +183,6 @@ def test_summary_plan_has_no_python_and_no_cartesian(spark, landing):
         assert bad not in plan
 
 
-def test_goal_reports_do_not_copy_play_documents(spark):
-    state = season_state(Landing(spark, data_dir("sf0.001")))
-    state.goals.count()
-    assert set(state._cache) == {"manifest_box", "status", "stories"}
-
-
 def test_documents_meet_winners_by_key_and_order(spark):
     """Wanted keys restrict the winners; documents are never joined on the key alone."""
     docs = spark.createDataFrame([(1, 5, "a"), (1, 6, "b"), (1, 6, "b"), (2, 7, "c")], "k int, seq int, payload string")

@@ -7,6 +7,8 @@ import datetime as dt
 import pytest
 
 from puckflow import runs
+from puckflow.plans.state import stored_tables
+from puckflow.sources.landed import Landing
 from tests.golden import write_landing
 
 AS_OF = dt.date(2025, 10, 10)
@@ -30,10 +32,7 @@ def test_games_flags(spark, landing):
 
 
 def test_skater_game_stats(spark, landing):
-    from puckflow.plans.state import SeasonState
-    from puckflow.sources.landed import Landing
-
-    st = SeasonState(Landing(spark, landing), AS_OF)
+    st = stored_tables(Landing(spark, landing), AS_OF)
     assert rows(st.skater_game_stats) == sorted(
         [
             (1, 101, 1110, 2, 1, 0, 0, 0, 5, 2, "AAA"),
