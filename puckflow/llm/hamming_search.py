@@ -22,9 +22,11 @@ from puckflow.sources.sinks import materialize
 
 
 def sign_code(vector: str | Column, bits: int) -> Column:
-    """One bit per component of a vector, set where it is positive, as text of 0 and 1."""
+    """One bit per component of a vector, set where it is positive, as text of 0 and 1;
+    null for a null vector."""
+    vector = F.col(vector) if isinstance(vector, str) else vector
     parts = F.transform(F.slice(vector, 1, bits), lambda x: F.when(x > 0, "1").otherwise("0"))
-    return F.rpad(F.concat_ws("", parts), bits, "0")
+    return F.when(vector.isNotNull(), F.rpad(F.concat_ws("", parts), bits, "0"))
 
 
 def _sum(columns) -> Column:

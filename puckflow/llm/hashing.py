@@ -11,6 +11,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 WINDOW = 1 << 20
 SLICE_BYTES = 4 << 20
@@ -53,6 +55,12 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         lo = hi
 
 
+def keyed_texts(docs: DataFrame, id_col: str, text_col: str, whole_rows: bool) -> DataFrame:
+    """Rows of `id_col`, or of all columns as the struct `row`, and `text__`."""
+    key = F.struct("*").alias("row") if whole_rows else F.col(id_col).cast("bigint").alias(id_col)
+    return docs.select(key, F.col(text_col).alias("text__"))
+
+
 def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of a text column and the offset at which each row starts; nulls are empty."""
     texts = texts.cast(pa.large_string())

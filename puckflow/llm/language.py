@@ -16,11 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from puckflow.llm.hashing import slices
+from puckflow.llm.hashing import keyed_texts, slices
 
 DOCS_PER_LANGUAGE = 1500
-MOST_TERMS = 400_000
 LONGEST_GRAM = 5
 MOST_CACHED = 300_000
 #: Words whose evidence is taken as independent; more words do not raise a score further.
@@ -31,7 +31,11 @@ _WORD = re.compile(r"[^\W\d_]+")
 
 def words(text: str) -> list[str]:
     """The runs of letters of a text, in lower case."""
-    return _WORD.findall(text.lower())
+    found = _WORD.findall(text.lower())
+    if "".join(found).isalpha():
+        return found
+    # The pattern also lets signs such as a half or a raised two pass.
+    return "".join(c if c.isalpha() else " " for c in " ".join(found)).split()
 
 
 def grams(word: str, n: int) -> list[str]:
@@ -40,10 +44,10 @@ def grams(word: str, n: int) -> list[str]:
     return [marked[i : i + n] for i in range(len(marked) - n + 1)]
 
 
-def fit_terms(docs: DataFrame, per_language: int, most_terms: int) -> pa.Table:
+def fit_terms(docs: DataFrame, per_language: int) -> pa.Table:
     """A table (length, term, lang, n): how often words (length 0) and n-grams occur
-    in each language, from about `per_language` documents each, drawn by a hash
-    of the id. At most `most_terms` are kept, the most frequent ones."""
+    in each language, from about `per_language` documents each, drawn by a hash of the
+    id. The number of texts bounds the table."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,10 +68,10 @@ def fit_terms(docs: DataFrame, per_language: int, most_terms: int) -> pa.Table:
     names = ["length", "term", "lang", "n"]
     sizes = docs.groupBy("lang").agg((F.lit(float(per_language)) / F.count("*")).alias("share"))
     draw = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
-    drawn = docs.join(sizes, "lang").where(draw < F.col("share")).select("lang", "text")
+    # One row per language: the draw takes place where the texts are read.
+    drawn = docs.join(F.broadcast(sizes), "lang").where(draw < F.col("share")).select("lang", "text")
     counts = drawn.mapInArrow(count, "length int, term string, lang string, n bigint")
-    counts = counts.groupBy("length", "term", "lang").agg(F.sum("n").alias("n"))
-    return counts.where("n > 1").orderBy(F.desc("n"), "length", "term", "lang").limit(most_terms).toArrow()
+    return counts.groupBy("length", "term", "lang").agg(F.sum("n").alias("n")).toArrow()
 
 
 class LanguageModel:
@@ -171,10 +175,11 @@ def predict_language(
     text_col: str = "text",
     lang_col: str = "lang",
     per_language: int = DOCS_PER_LANGUAGE,
-    most_terms: int = MOST_TERMS,
+    whole_rows: bool = False,
 ) -> DataFrame:
     """Predict the language of the whole text of every row of `docs`; returns
-    `id_col`, `lang_pred` and `score` from 0 to 1.
+    `id_col`, or with `whole_rows` all columns as the struct `row`, `lang_pred` and
+    `score` from 0 to 1.
 
     `examples` holds texts with their languages (rows where either is null are
     ignored), of which about `per_language` each are used. A null text and one
@@ -185,15 +190,18 @@ def predict_language(
     known = examples.select(
         F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")
     ).dropna()
-    shared = docs.sparkSession.sparkContext.broadcast(Fitted(fit_terms(known, per_language, most_terms)))
+    shared = docs.sparkSession.sparkContext.broadcast(Fitted(fit_terms(known, per_language)))
+
+    texts = keyed_texts(docs, id_col, text_col, whole_rows)
+    kinds = StructType(texts.schema.fields[:1]).add("lang_pred", "string").add("score", "double")
+    names = kinds.names
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value.model
         for batch in batches:
-            for part in slices(batch, "text"):
-                lang, score = model.predict(part.column("text").to_pylist())
-                columns = [part.column("id"), pa.array(lang, pa.string()), pa.array(score, pa.float64())]
-                yield pa.record_batch(columns, names=[id_col, "lang_pred", "score"])
+            for part in slices(batch, "text__"):
+                lang, score = model.predict(part.column("text__").to_pylist())
+                columns = [part.column(0), pa.array(lang, pa.string()), pa.array(score, pa.float64())]
+                yield pa.record_batch(columns, names=names)
 
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    return texts.mapInArrow(predict, f"{id_col} bigint, lang_pred string, score double")
+    return texts.mapInArrow(predict, kinds)

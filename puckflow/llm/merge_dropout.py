@@ -11,8 +11,8 @@ result depends only on the word and the numbers of the skipped merges, so it is
 made once for all occurrences that have both in common.
 
 The agendas of many words are worked off together with numpy: each step does
-the best merge left in every word. Rare long words, and those with characters
-that the model doesn't know, are done one at a time. Both ways give the same pieces.
+the best merge left in every word. Long words are done one at a time. Both ways give
+the same pieces. A character that the model doesn't know is a word of its own.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ import functools
 import heapq
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,6 @@ from puckflow.llm.hashing import mix, slices
 
 SPACE = "▁"
 _LITERAL = "<literal>"  # stands for a SPACE character that the text itself holds
-_WORD = re.compile(" *[^ ]+| +")
 MOST_CACHED = 600_000
 LONGEST_TOGETHER = 40
 BLOCK = 1 << 19
@@ -39,7 +39,7 @@ _NEVER = np.iinfo(np.int64).max
 _STEPS = 1 << 8  # more than the merges that a word done together can have offered
 
 
-def _runs(texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
+def _runs(texts: list[str], word: re.Pattern) -> Iterator[list[tuple[int, list[str]]]]:
     """The words of the texts as (number of the text, words), some `BLOCK` characters at a time."""
     run, size = [], 0
     for row, text in enumerate(texts):
@@ -49,7 +49,7 @@ def _runs(texts: list[str]) -> Iterator[list[tuple[int, list[str]]]]:
             while hi > 0 and text[hi - 1] == " ":
                 hi = text.find(" ", hi + 1)
             hi = hi if hi > 0 else len(text)
-            run.append((row, _WORD.findall(text, lo, hi)))
+            run.append((row, word.findall(text, lo, hi)))
             size, lo = size + hi - lo, hi
             if size >= BLOCK:
                 yield run
@@ -88,6 +88,9 @@ class MergeEncoder:
         for piece, (_, i) in self.pieces.items():
             if len(piece) == 1 and piece != SPACE:
                 self.characters[ord(piece)] = i
+        # No piece holds a character that the model doesn't know, so texts are cut there too.
+        known = "".join(re.escape(chr(i)) for i in np.flatnonzero(self.characters >= 0) if i != ord(" "))
+        self.word_pattern = re.compile(f" *[{known}]+| +|[^ ]")
         self.characters[ord(" ")] = self.pieces[SPACE][1] if SPACE in self.pieces else -1
 
     def forget(self) -> None:
@@ -95,7 +98,8 @@ class MergeEncoder:
         was skipped, `after_skip` by the result without the last skip and that skip."""
         self.places: dict[str, int] = {}
         self.after_skip: dict[int, int] = {}
-        self.made: list[tuple[str, tuple[int, ...], bytes]] = []
+        self.made: list[tuple[str, tuple[int, ...]]] = []
+        self.ids: list[bytes] = []
         self.steps = np.zeros(1 << 16, np.int64)
 
     def gaps(self, keys: np.ndarray, turn) -> np.ndarray:
@@ -212,7 +216,8 @@ class MergeEncoder:
         """Make and number new results."""
         first = len(self.made)
         found = self.words(words, skips) if words else []
-        self.made += [(word, own, ids) for word, own, (ids, _) in zip(words, skips, found)]
+        self.made += zip(words, skips)
+        self.ids += [ids for ids, _ in found]
         while len(self.made) > len(self.steps):
             self.steps = np.append(self.steps, np.zeros_like(self.steps))
         self.steps[first : len(self.made)] = [n for _, n in found]
@@ -224,7 +229,7 @@ class MergeEncoder:
             self.forget()
         new = [x for x in set(words).difference(self.places) if len(x) <= LONGEST_TOGETHER]
         self.places.update(zip(new, self._add(new, [()] * len(new))))
-        place = np.array([self.places.get(x, -1) for x in words], np.int64)
+        place = np.fromiter(map(self.places.get, words, repeat(-1)), np.int64, len(words))
         left, last, turn = np.flatnonzero(place >= 0), -1, 0
         while len(left):
             last = last + 1 + self.gaps(keys[left], turn)
@@ -237,7 +242,7 @@ class MergeEncoder:
             added = self._add([x[0] for x in before], [x[1] + (code % _STEPS,) for x, code in zip(before, new)])
             self.after_skip.update(zip(new, added))
             place[left] = np.array([self.after_skip[x] for x in codes], np.int64)[which]
-        found = [self.made[i][2] for i in place.tolist()] if self.made else [b""] * len(words)
+        found = list(map(self.ids.__getitem__, place.tolist())) if self.ids else [b""] * len(words)
         for i in np.flatnonzero(place < 0).tolist():
             found[i] = np.array(self.word(words[i], self.skips(keys[i : i + 1]))[0], "<i4").tobytes()
         return found
@@ -246,7 +251,7 @@ class MergeEncoder:
         """Ids of each whole text, whose draws follow from its key; an empty text has none."""
         found, done = [[] for _ in texts], [0] * len(texts)
         keys = mix((np.zeros(len(texts), np.uint64) if keys is None else keys) ^ self.seed, 3)
-        for run in _runs(texts):
+        for run in _runs(texts, self.word_pattern):
             own = []
             for row, words in run:
                 own.append(mix(keys[row] + np.arange(done[row], done[row] + len(words), dtype=np.uint64), 4))

@@ -14,9 +14,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from puckflow.llm import latent
-from puckflow.llm.hashing import slices
+from puckflow.llm.hashing import keyed_texts, slices
 
 MOST_LABELLED = 3000
 DIMENSIONS = 48
@@ -51,20 +52,22 @@ def score_quality(
     text_col: str = "text",
     label_col: str = "quality",
     most_labelled: int = MOST_LABELLED,
-    key_col: str | None = None,
+    whole_rows: bool = False,
 ) -> DataFrame:
-    """Score the whole text of every row of `docs`; returns `id_col` and `score`
-    from 0 to 1, higher where label 1 is likelier.
+    """Score the whole text of every row of `docs`; returns `id_col`, or with
+    `whole_rows` all columns as the struct `row`, and `score` from 0 to 1, higher where
+    label 1 is likelier.
 
     `labels` holds ids and labels (0 or 1; null ones are ignored) of those rows of
-    `docs` to learn from; at most `most_labelled` of them are used. They refer to
-    `key_col` of both tables, which is `id_col` unless given. The score depends on
-    the text alone. A text like no labelled one, such as a null or empty text,
+    `docs` to learn from; at most `most_labelled` of them are used. The score depends
+    on the text alone. A text like no labelled one, such as a null or empty text,
     gets the share of label 1 among the labelled documents, or 0.5 without any.
     Repeated rows are scored as often as they occur; other columns are ignored.
     """
-    texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
-    key = F.col(key_col or id_col).cast("bigint").alias("id")
+    texts = keyed_texts(docs, id_col, text_col, whole_rows)
+    kinds = StructType(texts.schema.fields[:1]).add("score", "double")
+    names = kinds.names
+    key = F.col(id_col).cast("bigint").alias("id")
     known = labels.select(key, F.col(label_col).cast("int").alias("label"))
     counts, votes = _labelled_counts(docs.select(key, F.col(text_col).alias("text")), known.dropna().distinct(), most_labelled)
     usual = float(votes.mean()) if len(votes) else 0.5
@@ -77,17 +80,17 @@ def score_quality(
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text", 1 << 20):
+            for part in slices(batch, "text__", 1 << 20):
                 result = np.full(part.num_rows, usual)
                 if shared.value is not None:
                     rarity, axes, vectors, votes = shared.value
-                    alike = latent.project(latent.term_counts(part.column("text")), rarity, axes) @ vectors
+                    alike = latent.project(latent.term_counts(part.column("text__")), rarity, axes) @ vectors
                     k = min(NEIGHBOURS, len(votes))
                     near = np.argpartition(-alike, k - 1, axis=1)[:, :k]
                     weight = np.maximum(np.take_along_axis(alike, near, axis=1), 0).astype(float) ** SHARPNESS
                     total = weight.sum(axis=1)
                     some = total > 0
                     result[some] = (weight * votes[near]).sum(axis=1)[some] / total[some]
-                yield pa.record_batch([part.column("id"), pa.array(np.clip(result, 0, 1))], names=[id_col, "score"])
+                yield pa.record_batch([part.column(0), pa.array(np.clip(result, 0, 1))], names=names)
 
-    return texts.mapInArrow(score, f"{id_col} bigint, score double")
+    return texts.mapInArrow(score, kinds)

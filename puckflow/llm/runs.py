@@ -105,8 +105,9 @@ def licence_notices(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The ten vectors nearest to each hundredth one, by the signs of their components."""
     vectors = _table(spark, folder, "embeddings")
-    codes = vectors.select("vec_id", hamming_search.sign_code("embedding", 64).alias("code"))
-    return hamming_search.nearest_codes(codes, codes.where(F.col("vec_id") % 100 == 0))
+    bits = max(vectors.agg(F.max(F.size("embedding"))).first()[0] or 0, 1)
+    codes = vectors.select("vec_id", hamming_search.sign_code("embedding", bits).alias("code"))
+    return hamming_search.nearest_codes(codes, codes.where(F.col("vec_id") % 100 == 0), bits=bits)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
