@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOST_PAGES = 2000
-MOST_SCORES = 5000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -49,6 +48,14 @@ OUTSIDE_NAMES = set(
     "footer form header login menu nav navbar navigation newsletter notice popup promo related replies reply search "
     "share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+# Those that mark any other element as well, such as a paragraph or a list.
+OUTSIDE_ANYWHERE = set(
+    "ad ads advert advertisement banner breadcrumb comments cookie cookies menu nav newsletter popup promo related "
+    "replies share sharing signup social sponsor sponsored subscribe".split()
+)
+# Parts that hold texts of their own, so that an article in them is not the page's.
+OTHER_TEXTS = set("comment comments related replies reply".split())
+EMPTY = set("area br col embed hr img input link meta source wbr".split())
 
 
 class Block:
@@ -67,6 +74,7 @@ def blocks(page: str) -> list[Block]:
     """Cut a page into blocks of text, in order."""
     open_parts: list[tuple] = [("body", "body", False, False, (), False)]
     found, at = [Block("body", False, False)], 0
+    within: list[tuple[str, Block]] = []  # named elements inside a line, and the block that goes on after each
 
     def start() -> None:
         found.append(Block(*open_parts[-1][1:]))
@@ -78,14 +86,27 @@ def blocks(page: str) -> list[Block]:
         name = (token[3] or "").lower()
         if not name:
             continue
-        if name in BLOCKS:
+        marks = _marks(token[4]) if token[4] and not token[2] else set()
+        part = name in PARTS or name in OUTSIDE
+        named = not part and name not in EMPTY and bool(marks & OUTSIDE_ANYWHERE)
+        if name in BLOCKS or part:
+            within.clear()
+            if open_parts[-1][0] == "p" and name != "p":
+                open_parts.pop()  # a paragraph ends where another block starts
+                start()
             if found[-1].pieces:
                 start()
-            if name in PARTS or name in OUTSIDE:
-                _move(open_parts, name, bool(token[2]), token[4], at)
+            if part or named or name in [x[0] for x in open_parts if x[0] not in PARTS]:
+                _move(open_parts, name, bool(token[2]) or name == "p" and not named, marks, at)
                 last = found.pop()
                 start()
                 found[-1].tags = last.tags
+        elif named:
+            _, kind, outside, main, others, doubtful = open_parts[-1]
+            within.append((name, found[-1]))
+            found.append(Block(kind, outside, main, (*others, at), doubtful))
+        elif token[2] and within and within[-1][0] == name:
+            found.append(found.pop(found.index(within.pop()[1])))
         elif name in ("br", "td", "th", "option"):
             found[-1].pieces.append(" ")
         found[-1].tags.append(token[2] + name)
@@ -94,6 +115,11 @@ def blocks(page: str) -> list[Block]:
     return found
 
 
+def _marks(attributes: str) -> set[str]:
+    """The words in an element's class, id and role."""
+    return {x for found in _NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower()) if x}
+
+
 def _leave_out(found: list[Block]) -> None:
     """Leave out the parts with telling names, except those that hold most words."""
     if not any(x.named for x in found):
@@ -110,19 +136,18 @@ def _leave_out(found: list[Block]) -> None:
             x.main, x.doubtful = x.main and not x.outside, True
 
 
-def _move(open_parts: list, name: str, closes: bool, attributes: str, at: int) -> None:
+def _move(open_parts: list, name: str, closes: bool, marks: set[str], at: int) -> None:
     """Enter or leave a part of the page; `at` tells parts with telling names apart."""
     if closes:
         names = [x[0] for x in open_parts]
         if name in names[1:]:
             del open_parts[len(names) - 1 - names[::-1].index(name) :]
         return
-    marks = {x for found in _NAMES.findall(attributes) for x in re.split(r"[^a-z]+", "".join(found).lower()) if x}
     _, _, outside, main, named, doubtful = open_parts[-1]
     if name in ("article", "main") or "main" in marks and not (outside or named):
         main = True
         # An unclosed advert or menu does not swallow the main text.
-        if name == "main" or any(x[0] == "div" for x in open_parts):
+        if name == "main" or any(x[0] == "div" for x in open_parts) and not any(x[1].partition(".")[2] in OTHER_TEXTS for x in open_parts):
             outside, named, doubtful = False, (), False
     mark = min(marks & OUTSIDE_NAMES, default="") if name not in ("body", "main") else ""
     if name in OUTSIDE and name != "form" and not (name == "header" and main):
@@ -136,13 +161,14 @@ def _move(open_parts: list, name: str, closes: bool, attributes: str, at: int) -
 
 def count_tokens(page: str) -> Counter:
     """How often each tag and each part's words lie in marked main text (True) or
-    not (False); nothing for pages that do not mark it. Parts that are left out
-    anyway do not count."""
+    not (False); nothing for pages that do not mark it. Words of parts that are left
+    out anyway do not count. Tags of all parts count under names with a star."""
     parts = blocks(page)
     if not any(x.main and x.pieces for x in parts):
         return Counter()
     seen: Counter = Counter()
     for x in parts:
+        seen.update((f"*<{tag}>", x.main) for tag in x.tags)
         if not x.outside:
             seen.update((f"<{tag}>", x.main) for tag in x.tags)
             seen[x.part, x.main] += len("".join(x.pieces).split())
@@ -169,11 +195,11 @@ def fit_scores(pages: DataFrame, most_pages: int = MOST_PAGES) -> dict[str, floa
     drawn = pages.where("html is not null").where(draw).select("html")
     counts = drawn.mapInArrow(count, "name string, inside boolean, n bigint")
     n_in, n_out = F.sum(F.when(F.col("inside"), F.col("n")).otherwise(0)), F.sum(F.when(F.col("inside"), 0).otherwise(F.col("n")))
-    rows = counts.groupBy("name").agg(n_in.alias("inner"), n_out.alias("outer")).orderBy(F.desc(F.col("inner") + F.col("outer")))
+    rows = counts.groupBy("name").agg(n_in.alias("inner"), n_out.alias("outer"))
     scores = {}
-    for r in rows.limit(MOST_SCORES).collect():
+    for r in rows.collect():  # as many as there are kinds of tags and parts
         score = max(-3.0, min(1.0, math.log((r["inner"] + 0.5) / (r["outer"] + 0.5))))
-        scores[r["name"]] = min(0.0, score) if r["name"][0] == "<" else score
+        scores[r["name"]] = min(0.0, score) if "<" in r["name"] else score
     return scores
 
 
@@ -183,8 +209,8 @@ def main_text(page: str | None, scores: dict[str, float]) -> str:
     parts = blocks(page or "")
     texts = ["" if x.outside else " ".join(html.unescape("".join(x.pieces)).split()) for x in parts]
     if not any(x.main for x in parts):
-        # Words outside marked main text score low only on pages that have one.
-        scores = {name: score for name, score in scores.items() if name[0] == "<"}
+        # Without marks all words score alike, and tags as in menus, footers and main text together.
+        scores = {name[1:]: score for name, score in scores.items() if name[0] == "*"}
     sizes = [len(text.split()) for text in texts]
     marked = any(x.main for x in parts)
     doubtful = sum(n for x, n in zip(parts, sizes) if x.doubtful)
