@@ -13,7 +13,6 @@ no more than a rare one.
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,6 +32,19 @@ def _sum(columns) -> Column:
     return reduce(lambda a, b: a + b, columns)
 
 
+def _probes(codes: DataFrame, names: list[str], widths: list[int], radius: int) -> DataFrame:
+    """Every segment of each code with `radius` bits changed, as (segment, value). Bits are
+    changed one after the other, from low to high, so that each value comes up once."""
+    probes = codes.select("*", F.posexplode(F.array(*names)).alias("segment", "value"), F.lit(0).alias("low"))
+    width = F.element_at(F.array(*map(F.lit, widths)), F.col("segment") + 1)
+    for _ in range(radius):
+        probes = probes.where(F.col("low") < width)
+        probes = probes.select(*codes.columns, "segment", "value", F.explode(F.sequence("low", width - 1)).alias("bit"))
+        value = F.col("value").bitwiseXOR(F.expr("shiftleft(1L, bit)"))
+        probes = probes.select(*codes.columns, "segment", value.alias("value"), (F.col("bit") + 1).alias("low"))
+    return probes.drop("low")
+
+
 def nearest_codes(
     codes: DataFrame, queries: DataFrame, k: int = 10, bits: int = 64, id_col: str = "vec_id", code_col: str = "code"
 ) -> DataFrame:
@@ -72,16 +84,8 @@ def nearest_codes(
     best = None
     open_codes = wanted
     for radius in range(max(hi - lo for lo, hi in cuts) + 1):
-        flips = [
-            (i, sum(1 << b for b in chosen))
-            for i, (lo, hi) in enumerate(cuts)
-            for chosen in combinations(range(hi - lo), radius)
-        ]
-        flips = F.broadcast(spark.createDataFrame(flips, "segment int, flip bigint"))
-        probes = open_codes.select("*", F.posexplode(F.array(*names)).alias("segment", "own")).join(flips, "segment")
-        probes = probes.withColumn("value", F.col("own").bitwiseXOR(F.col("flip"))).drop("own", "flip")
+        found = _probes(open_codes, names, [hi - lo for lo, hi in cuts], radius).alias("q").join(buckets.alias("c"), ["segment", "value"])
         apart = [F.bit_count(F.col(f"q.{n}").bitwiseXOR(F.col(f"c.{n}"))) for n in names]
-        found = probes.alias("q").join(buckets.alias("c"), ["segment", "value"])
         # A code is taken once: in the first of its segments that is nearest.
         nearest = F.array_position(F.array(*apart), F.least(*apart) if count > 1 else apart[0]) - 1
         found = found.where((F.array_min(F.array(*apart)) == radius) & (nearest == F.col("segment")))
