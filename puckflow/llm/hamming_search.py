@@ -84,7 +84,9 @@ def nearest_codes(
     best = None
     open_codes = wanted
     for radius in range(max(hi - lo for lo, hi in cuts) + 1):
-        found = _probes(open_codes, names, [hi - lo for lo, hi in cuts], radius).alias("q").join(buckets.alias("c"), ["segment", "value"])
+        # Far more rows than the codes they come from, so never to be broadcast.
+        probes = _probes(open_codes, names, [hi - lo for lo, hi in cuts], radius).hint("merge")
+        found = probes.alias("q").join(buckets.alias("c"), ["segment", "value"])
         apart = [F.bit_count(F.col(f"q.{n}").bitwiseXOR(F.col(f"c.{n}"))) for n in names]
         # A code is taken once: in the first of its segments that is nearest.
         nearest = F.array_position(F.array(*apart), F.least(*apart) if count > 1 else apart[0]) - 1
