@@ -1,12 +1,13 @@
-"""Goals beyond single tables: who was in net, who scores together, and whether a
-game's story and its play-by-play agree."""
+"""Goals beyond single tables: who was in net, who scores together, how a game's score went
+up, and whether a game's story and its play-by-play agree."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from puckflow.functions import arr, goal_key
+from puckflow.functions import arr, goal_key, toi_form, toi_seconds, whole_number
+from puckflow.operators.flatten import flatten_assists
 
 _GOAL_FIELDS = {"eventId": "event_id", "typeDescKey": "kind", "details.scoringPlayerId": "scorer_id", "details.goalieInNetId": "goalie_id"}
 
@@ -68,3 +69,42 @@ def reconcile_goals(stories: DataFrame, plays: DataFrame) -> DataFrame:
         F.col("story.player_id").alias("story_player_id"), F.col("play.player_id").alias("play_player_id"),
     )
     return found.where("finding is not null")
+
+
+def scoring_summary(goals: DataFrame, games: DataFrame, skater_game_stats: DataFrame, players: DataFrame, stories: DataFrame) -> DataFrame:
+    """Every goal with the score it led to, its scorer, its assisting players and whether it
+    won the game.
+
+    Goals follow each other by period, clock and event number, unknown ones last. A goal
+    counts for the team of its scorer's skater line, as in `game_scores`. `stories` (one
+    per game) give the order in which assisting players are named; a player who is not in
+    `players` is named null.
+    """
+    names = players.select("player_id", F.concat("first_name", F.lit(" "), "last_name").alias("name"))
+    helpers = flatten_assists(stories).groupBy("goal_id", "player_id").agg(F.min("position").alias("position"))
+    helpers = helpers.join(names, "player_id", "left").groupBy("goal_id")
+    helpers = helpers.agg(F.sort_array(F.collect_list(F.struct("position", "player_id", "name")))["name"].alias("assists"))
+    lines = skater_game_stats.groupBy("game_id", "player_id").agg(F.collect_set("team_abbrev").alias("teams"))
+    rows = goals.drop("goalie_id").join(games.drop("home_score", "away_score"), "game_id").join(lines, ["game_id", "player_id"], "left")
+
+    clock = F.when(toi_form("time_in_period") == "mm:ss", toi_seconds("time_in_period"))
+    number = whole_number(F.substring_index("goal_id", "_", -1))
+    whole = Window.partitionBy("game_id")
+    so_far = whole.orderBy(*[F.asc_nulls_last(c) for c in (F.col("period"), clock, number)], "goal_id")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for side in ("home", "away"):
+        own = F.coalesce(F.array_contains("teams", F.col(f"{side}_team_abbrev")), F.lit(False))
+        rows = rows.withColumn(side, own.cast("int"))
+    for side in ("home", "away"):
+        rows = rows.withColumn(f"{side}_score", F.sum(side).over(so_far).cast("int")).withColumn(f"{side}_final", F.sum(side).over(whole))
+
+    def wins(side: str, other: str):
+        return (F.col(side) == 1) & (F.col(f"{side}_score") == F.col(f"{other}_final") + 1)
+
+    rows = rows.withColumn("winning_goal", wins("home", "away") | wins("away", "home"))
+    rows = rows.join(names.withColumnRenamed("name", "scorer"), "player_id", "left").join(helpers, "goal_id", "left")
+    return rows.select(
+        "goal_id", "game_id", "game_date", "home_team_abbrev", "away_team_abbrev", "period", "time_in_period", "goal_type",
+        "home_score", "away_score", "winning_goal", "scorer",
+        F.coalesce("assists", F.array().cast("array<string>")).alias("assists"), "video_link",
+    )

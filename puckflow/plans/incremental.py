@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from puckflow.functions import iso_date
+from puckflow.operators.flatten import lineup_players
 from puckflow.operators.latest import latest_per_key
+from puckflow.plans.loading import valid_boxscore
 from puckflow.sources.landed import Landing
+from puckflow.sources.sinks import materialize
 
 
 def pending_dates(spark: SparkSession, mark: dt.date, as_of: dt.date) -> DataFrame:
@@ -149,3 +152,41 @@ def late_documents(
         F.count_distinct("feed", "seq").alias("late_documents"),
         F.max("landed_at").alias("last_landed_at"),
     )
+
+
+def fetch_plan(landing: Landing, mark: dt.date, as_of: dt.date) -> DataFrame:
+    """(feed, doc_key, reason): the documents that loads up to `as_of` still need, with
+    'missing' where the feed has no such document and 'invalid' where it has no usable one.
+
+    Asked for are the schedules of the dates after the mark, the box score, plays and story
+    of every known game dated before `as_of` or undated, and profiles of everyone in their
+    line-ups. A game without a dated box score has the last date whose schedule lists it.
+    """
+    spark, day = landing.spark, F.lit(as_of)
+    schedules = landing.schedules.select(iso_date("schedule_date").alias("pending_date"), "games")
+    per_date = schedules.groupBy("pending_date").agg(F.max(F.col("games").isNotNull()).alias("usable"))
+    dates = pending_dates(spark, mark, as_of).join(per_date, "pending_date", "left")
+
+    listed = schedules.select(F.explode("games.id").alias("game_id"), "pending_date")
+    known = landing.manifest().select("game_id", F.lit(None).cast("date").alias("pending_date")).union(listed)
+    known = known.where("game_id is not null").groupBy("game_id").agg(F.max("pending_date").alias("listed"))
+    box = latest_per_key(landing.boxscores, "id")
+    state = box.select(F.col("id").alias("game_id"), iso_date("gameDate").alias("dated"), valid_boxscore().alias("usable"))
+    game_date = F.coalesce("dated", "listed")
+    due = known.join(state, "game_id", "left").where(game_date.isNull() | (game_date < day)).select("game_id", "usable")
+    due = materialize(spark, due, "due")
+
+    lineups = lineup_players(box).join(due.where("usable"), "game_id", "left_semi").select("player_id").distinct()
+    named = F.col("firstName.default").isNotNull() & F.col("lastName.default").isNotNull()
+    profiles = landing.profiles.groupBy("player_id").agg(F.max(named).alias("usable"))
+
+    def wanted(feed: str, found: DataFrame, key: str) -> DataFrame:
+        reason = F.when(F.col("usable").isNull(), "missing").otherwise("invalid")
+        rows = found.where(~F.coalesce("usable", F.lit(False)))
+        return rows.select(F.lit(feed).alias("feed"), F.col(key).cast("string").alias("doc_key"), reason.alias("reason"))
+
+    plan = wanted("schedule", dates, "pending_date").union(wanted("boxscore", due, "game_id"))
+    for feed in ("play", "story"):
+        absent = due.join(landing.feed(feed).select("game_id"), "game_id", "left_anti")
+        plan = plan.union(wanted(feed, absent.withColumn("usable", F.lit(None).cast("boolean")), "game_id"))
+    return plan.union(wanted("profile", lineups.join(profiles, "player_id", "left"), "player_id"))

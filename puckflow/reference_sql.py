@@ -915,6 +915,66 @@ FROM repaired r
 LEFT JOIN goal_counts b ON b.game_id = r.id AND b.load = 'before'
 LEFT JOIN goal_counts a ON a.game_id = r.id AND a.load = 'after'"""
 
+SCORING_SUMMARY_SQL = GAME_SCORES_SQL + """,
+ordered AS (
+  SELECT g.*, ga.game_date, ga.home_team_abbrev, ga.away_team_abbrev, s.home_score AS home_final, s.away_score AS away_final,
+    EXISTS (SELECT 1 FROM skater_game_stats k WHERE k.game_id = g.game_id AND k.player_id = g.player_id AND k.team_abbrev = ga.home_team_abbrev) AS home,
+    EXISTS (SELECT 1 FROM skater_game_stats k WHERE k.game_id = g.game_id AND k.player_id = g.player_id AND k.team_abbrev = ga.away_team_abbrev) AS away,
+    row_number() OVER (PARTITION BY g.game_id ORDER BY g.period NULLS LAST,
+      CASE WHEN regexp_full_match(g.time_in_period, '[0-9]+:[0-9]{2}')
+        THEN CAST(split_part(g.time_in_period, ':', 1) AS BIGINT) * 60 + CAST(split_part(g.time_in_period, ':', 2) AS BIGINT) END NULLS LAST,
+      TRY_CAST(split_part(g.goal_id, '_', 2) AS BIGINT) NULLS LAST, g.goal_id) AS place
+  FROM goals g JOIN games ga USING (game_id) JOIN scores s USING (game_id)
+),
+running AS (
+  SELECT o.*, CAST(count(*) FILTER (WHERE home) OVER w AS INTEGER) AS home_now, CAST(count(*) FILTER (WHERE away) OVER w AS INTEGER) AS away_now
+  FROM ordered o WINDOW w AS (PARTITION BY game_id ORDER BY place ROWS UNBOUNDED PRECEDING)
+),
+story_blocks AS (SELECT game_id, unnest(summary.scoring) AS b FROM story_latest),
+story_goals AS (SELECT game_id, unnest(b.goals) AS g FROM story_blocks),
+helpers AS (
+  SELECT game_id || '_' || g.eventId AS goal_id, unnest(g.assists).playerId AS player_id, generate_subscripts(g.assists, 1) AS place FROM story_goals
+),
+named AS (
+  SELECT h.goal_id, list(p.first_name || ' ' || p.last_name ORDER BY h.place) AS assists
+  FROM (SELECT goal_id, player_id, min(place) AS place FROM helpers GROUP BY ALL) h LEFT JOIN players p USING (player_id) GROUP BY h.goal_id
+)
+SELECT r.goal_id, r.game_id, r.game_date, r.home_team_abbrev, r.away_team_abbrev, r.period, r.time_in_period, r.goal_type,
+  r.home_now AS home_score, r.away_now AS away_score,
+  (r.home AND r.home_now = r.away_final + 1) OR (r.away AND r.away_now = r.home_final + 1) AS winning_goal,
+  p.first_name || ' ' || p.last_name AS scorer, coalesce(n.assists, []) AS assists, r.video_link
+FROM running r LEFT JOIN players p USING (player_id) LEFT JOIN named n ON n.goal_id = r.goal_id"""
+
+FETCH_PLAN_SQL = "WITH" + _LATEST + f""",
+listed AS (SELECT unnest(games).id AS game_id, {_iso("schedule_date")} AS d FROM schedule_docs),
+known AS (
+  SELECT game_id, max(d) AS d FROM (SELECT game_id, d FROM listed UNION ALL SELECT game_id, NULL FROM manifest_entries)
+  WHERE game_id IS NOT NULL GROUP BY game_id
+),
+state AS (SELECT b.*, {_VALID_BOX} AS valid, {_iso("b.gameDate")} AS d FROM box_latest b),
+due AS (
+  SELECT k.game_id, s.id IS NOT NULL AS landed, coalesce(s.valid, false) AS valid FROM known k LEFT JOIN state s ON s.id = k.game_id
+  WHERE coalesce(coalesce(s.d, k.d) < DATE '2026-01-10', true)
+),
+sides AS (
+  SELECT unnest([playerByGameStats.homeTeam, playerByGameStats.awayTeam]) AS s FROM state WHERE valid AND id IN (SELECT game_id FROM due)
+),
+lineups AS (
+  SELECT unnest(s.forwards).playerId AS player_id FROM sides UNION SELECT unnest(s.defense).playerId FROM sides
+  UNION SELECT unnest(s.goalies).playerId FROM sides
+),
+dates AS (SELECT CAST(d AS DATE) AS d FROM range(DATE '2025-12-02', DATE '2026-01-10', INTERVAL 1 DAY) t(d))
+SELECT 'schedule' AS feed, CAST(d AS VARCHAR) AS doc_key,
+  CASE WHEN CAST(d AS VARCHAR) IN (SELECT schedule_date FROM schedule_docs) THEN 'invalid' ELSE 'missing' END AS reason
+FROM dates WHERE CAST(d AS VARCHAR) NOT IN (SELECT schedule_date FROM schedule_docs WHERE games IS NOT NULL)
+UNION ALL SELECT 'boxscore', CAST(game_id AS VARCHAR), CASE WHEN landed THEN 'invalid' ELSE 'missing' END FROM due WHERE NOT valid
+UNION ALL SELECT 'play', CAST(game_id AS VARCHAR), 'missing' FROM due WHERE game_id NOT IN (SELECT game_id FROM play_docs)
+UNION ALL SELECT 'story', CAST(game_id AS VARCHAR), 'missing' FROM due WHERE game_id NOT IN (SELECT game_id FROM story_docs)
+UNION ALL SELECT 'profile', CAST(player_id AS VARCHAR),
+  CASE WHEN player_id IN (SELECT player_id FROM profile_docs) THEN 'invalid' ELSE 'missing' END
+FROM lineups WHERE player_id NOT IN (
+  SELECT player_id FROM profile_docs WHERE firstName."default" IS NOT NULL AND lastName."default" IS NOT NULL)"""
+
 # Job name -> statement of its result.
 BY_JOB: dict[str, str] = {
     "player_summary": PLAYER_SUMMARY_SQL,
@@ -981,4 +1041,6 @@ BY_JOB: dict[str, str] = {
     "reconcile_goals": RECONCILE_GOALS_SQL,
     "player_by_id": PLAYER_BY_ID_SQL,
     "repair_late_games": REPAIR_LATE_GAMES_SQL,
+    "scoring_summary": SCORING_SUMMARY_SQL,
+    "fetch_plan": FETCH_PLAN_SQL,
 }

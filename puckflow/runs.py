@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from puckflow.operators import credits, flatten, goals, merge, quality, reports, summary
+from puckflow.operators import chances, credits, flatten, goals, merge, quality, reports, standings, summary
 from puckflow.operators.latest import latest_documents as _latest_documents
 from puckflow.operators.latest import latest_per_key
 from puckflow.plans import incremental, jobs
@@ -235,6 +235,13 @@ def pending_dates(
     return incremental.scheduled_on(dates, Landing(spark, landing_dir).schedules)
 
 
+def fetch_plan(
+    spark: SparkSession, landing_dir: str, mark: dt.date = dt.date(2025, 12, 1), as_of: dt.date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The feed documents that the next loads need and that have not landed yet."""
+    return incremental.fetch_plan(Landing(spark, landing_dir), mark, as_of)
+
+
 def late_documents(
     spark: SparkSession,
     landing_dir: str,
@@ -312,6 +319,34 @@ def reconcile_goals(spark: SparkSession, landing_dir: str) -> DataFrame:
     return goals.reconcile_goals(_loaded_docs(spark, landing_dir, "story"), plays)
 
 
+def scoring_summary(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every goal of every game with the score it led to."""
+    st = _state(spark, landing_dir)
+    stories = _loaded_docs(spark, landing_dir, "story")
+    return goals.scoring_summary(st.goals, st.games, st.skater_game_stats, st.players, stories)
+
+
+def expected_goals(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every shot with its chance to score."""
+    return chances.expected_goals(latest_per_key(chances.shot_plays(Landing(spark, landing_dir).plays), "game_id"))
+
+
+def team_ratings(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """A rating per team and season, adjusted for the strength of the opponents."""
+    st = _state(spark, landing_dir)
+    return standings.team_ratings(st.games, reports.game_scores(st.games, st.goals, st.skater_game_stats))
+
+
+def division_race(spark: SparkSession, landing_dir: str, season: str = "20252026") -> DataFrame:
+    """Each team's expected points at the season's end and its chance of a playoff place."""
+    l, st = Landing(spark, landing_dir), _state(spark, landing_dir)
+    ids = l.manifest().where(F.col("season") == season).select("game_id").distinct()
+    teams = [F.col(f"{side}Team.abbrev").alias(f"{side}_team_abbrev") for side in ("home", "away")]
+    box = latest_per_key(l.boxscores.select("id", "seq", *teams), "id").withColumnRenamed("id", "game_id")
+    scores = reports.game_scores(st.games, st.goals, st.skater_game_stats)
+    return standings.division_race(st.teams, ids, st.games, scores, box)
+
+
 def toi_quantiles(spark: SparkSession, landing_dir: str) -> DataFrame:
     st = _state(spark, landing_dir)
     return reports.toi_quantiles(st.skater_game_stats, st.players)
