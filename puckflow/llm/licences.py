@@ -59,7 +59,7 @@ def _likely_places(texts: DataFrame, known: DataFrame, least: float) -> DataFram
     # A text with too few of a template's pairs is too short for it, or another text.
     whole = Window.partitionBy("row", "template")
     found = found.withColumn("hits", F.count("*").over(whole)).where(F.col("hits") * (2 - least) >= F.col("size") * least - 1e-9)
-    found = found.withColumn("place", F.floor(F.col("at") * _LENGTH / F.col("length")).cast("bigint"))
+    found = found.withColumn("place", F.floor(F.col("at").cast("bigint") * _LENGTH / F.col("length")))
     ahead = [whole.orderBy("place").rangeBetween(0, int(_LENGTH * reach) - 1) for reach in _REACH]
     found = found.select("*", *[F.collect_list(F.struct("at", "pair")).over(w).alias(f"ahead_{i}") for i, w in enumerate(ahead)])
 
