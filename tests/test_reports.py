@@ -13,7 +13,13 @@ from puckflow import runs
 from puckflow.operators import goals as goal_reports
 from puckflow.operators.ordered import greatest_before, longest_runs
 from puckflow.operators.quality import check_constraints
-from puckflow.operators.reports import player_profile_at_game, stale_players, team_special_teams
+from puckflow.operators.reports import (
+    approx_players_per_team,
+    player_profile_at_game,
+    stale_players,
+    team_special_teams,
+    toi_quantiles,
+)
 from puckflow.plans import jobs
 from puckflow.plans.state import load_season, stored_tables
 from puckflow.plans.store import new_warehouse
@@ -180,3 +186,30 @@ def test_json_files_load_like_tables(spark):
         assert _rows(source.feed(feed)) == _rows(Landing(spark, landing).feed(feed))
     found = runs.load_and_refresh(source, dt.date(2025, 10, 9), AS_OF)
     assert _rows(found.drop("player_id")) == _rows(runs.player_summary(spark, landing, AS_OF))
+
+
+def test_quantiles_and_distinct_counts_are_near_the_exact_ones(spark):
+    lines = [{"game_id": g, "player_id": p, "team_abbrev": "AAA" if p < 300 else "BBB", "toi": 10 * g + p} for g in range(5) for p in range(400)]
+    stats = _table(spark, "skater_game_stats", *lines, {"game_id": 1, "player_id": 999, "team_abbrev": None, "toi": 5})
+    players = _table(spark, "players", *[{"player_id": p, "position_code": "C" if p % 2 else "D"} for p in range(399)], {"player_id": 399})
+    found = {r.position_code: r for r in toi_quantiles(stats, players).collect()}
+    assert set(found) == {"C", "D"}
+    for position, row in found.items():
+        own = sorted(x["toi"] for x in lines if x["player_id"] < 399 and "DC"[x["player_id"] % 2] == position)
+        assert (row.rows, row.p50, row.p90) == (len(own), own[(len(own) + 1) // 2 - 1], own[-(-len(own) * 9 // 10) - 1])
+    counted = {r.team_abbrev: (r.rows, r.players) for r in approx_players_per_team(stats).collect()}
+    assert {team: rows for team, (rows, _) in counted.items()} == {"AAA": 1500, "BBB": 500, None: 1}
+    assert abs(counted["AAA"][1] - 300) <= 9 and abs(counted["BBB"][1] - 100) <= 3 and counted[None][1] == 1
+
+
+def test_rejected_documents_are_kept_in_quarantine(spark, tmp_path):
+    at = dt.datetime(2025, 10, 1)
+    for feed, table in FEED_TABLES.items():
+        rows = [{"landed_at": at, "seq": 7}] if feed == "team" else []
+        schema = feed_schema(feed)
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{tmp_path}/{table}.parquet")
+    assert [(r.feed, r.seq) for r in runs.validate_feeds(spark, str(tmp_path)).collect()] == [("team", 7)]
+    wh = new_warehouse(spark, "rejects")
+    jobs.load_teams(wh, Landing(spark, str(tmp_path)))
+    assert wh.table("teams").count() == 0
+    assert [r.seq for r in wh.quarantine("team_docs", "seq bigint").collect()] == [7]
