@@ -1,25 +1,25 @@
-"""Near-duplicate documents: a join on parity sketches of word shingles.
+"""Near-duplicate documents: an exact join on sets of word shingles.
 
 Two documents are linked when their sets of word shingles reach a Jaccard
-similarity. Their symmetric difference then holds at most a known number D of
-shingles, which follows from the sizes.
-
-- **Size bands.** Linked documents lie in the same or in neighbouring bands of
-  set size, so each document posts keys for its own band and the next.
-- **Parity sketches.** Every shingle is hashed into one of 1.5 D segments and
-  XORed into it, so two sketches differ in at most as many segments as the sets
-  differ in shingles. By the pigeonhole principle linked documents agree in at
-  least a third of all segments. A document posts 32 segments (all of them,
-  several times over with other hashes, if it has fewer). Where segments are
-  drawn by a hash, a linked pair is missed with a chance below 1 in 10^6. With
-  `every_segment` all of them are posted, and no linked pair can be missed.
-- **Common passages.** Shingles found in very many documents would put
-  unrelated documents under one key. They are left out of the segments, which
-  cannot raise the number of differences; documents with less than 60 % of other
-  shingles post segments of their whole set as well.
-- **Verification.** A 512-bit parity sketch, whose Hamming distance never
-  exceeds the symmetric difference, discards most false candidates; the shingle
-  sets of the others are compared exactly.
+similarity. They meet under keys that no linked pair can miss:
+
+- **First shingles.** If all shingles are put in one order, two linked documents
+  share one among the first fifth of each (for a similarity of 80 %), as they could
+  not share enough others. A document posts these as its keys. Shingles found in
+  very many documents come last in the order and are never keys, since they would
+  put unrelated documents together.
+- **Segments.** Documents with too few other shingles post keys of their whole sets
+  as well: linked documents that share no key of the first kind both have too few.
+  Linked sets differ in at most a number D of shingles that follows from their sizes.
+  Every shingle is hashed into one of 1.5 D segments and XORed into it, so the sets
+  agree in some segment. Linked documents lie in the same or in neighbouring bands of
+  set size, so each posts segments for its own band and the next.
+
+Candidates are then checked:
+
+- **Verification.** Parity sketches, whose Hamming distance never exceeds the
+  symmetric difference, discard most false candidates; the shingle sets of the
+  others are compared exactly.
 
 Large groups never turn into all their pairs. Equal sets are one node. Under
 each key, every node is first compared with the most typical one alone. Then
@@ -33,21 +33,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from puckflow.llm.components import connected_components
 from puckflow.llm.hashing import mix, shingle_sets, slices
 from puckflow.sources.sinks import materialize
 
-POSTED = 32
 SKETCH_BITS = 512
+# In sketches of few bits large sets look alike, so they have another one.
+LARGE_SET = 640
+LARGE_SKETCH_BITS = 8192
 SAMPLE_ONE_IN = 16
-FREQUENT_IN_SAMPLE = 16
+FREQUENT_IN_SAMPLE = 4
 MOST_FREQUENT = 1 << 20
-MIN_RARE = 0.6
 
-_SETS = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, keys array<bigint>"
+_SETS = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, large_sketch array<bigint>, keys array<bigint>"
 
 
 def _bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,45 +64,21 @@ def _bands(percent: int, largest: int) -> tuple[np.ndarray, np.ndarray]:
     return lows[:-1], (100 - percent) * 2 * (lows[1:] - 1) // (100 + percent)
 
 
-def _segments(hashes, row, sizes, percent: int, salt: int) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) for the posted segments of every row; `row` says whose a hash is."""
-    lows, differ = _bands(percent, int(sizes.max(initial=1)))
-    rows, keys = [], []
-    for above in (0, 1):
-        band = np.searchsorted(lows, sizes, "right") - 1 + above
-        count = np.where(differ[band] > 0, differ[band] + differ[band] // 2 + 2, 0)
-        for turn in range(POSTED // 2):
-            use = (count[row] > 0) & (turn * count[row] < POSTED)
-            if not use.any():
-                break
-            own, whose = hashes[use], row[use]
-            place = (mix(own, 100 + turn) % count[whose].astype(np.uint64)).astype(np.int64) + turn * count[whose]
-            own, slot = own[place < POSTED], (whose * POSTED + place)[place < POSTED]
-            order = np.argsort(slot, kind="stable")
-            own, slot = own[order], slot[order]
-            if not len(slot):
-                continue
-            first = np.flatnonzero(np.concatenate([[True], slot[1:] != slot[:-1]]))
-            whose = slot[first] // POSTED
-            label = (band[whose] * POSTED + slot[first] % POSTED) * 2 + salt
-            rows.append(whose)
-            keys.append(mix(np.bitwise_xor.reduceat(own, first) ^ mix(label.astype(np.uint64), 7)))
-    if not rows:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    return np.concatenate(rows), np.concatenate(keys)
-
-
-def _drawn_segments(hashes, row, sizes, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) for the posted segments of every row, without the shingles in `common`;
-    rows with few others also post segments of their whole set."""
+def _first_shingles(hashes, row, sizes, percent: int, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(row, key) for the first shingles of every row, in the order of their hashes and
+    without those in `common`; rows with too few others also post all their segments."""
     rare = np.ones(len(hashes), bool)
     if len(common):
         near = np.minimum(np.searchsorted(common, hashes), len(common) - 1)
         rare = common[near] != hashes
-    rows, keys = _segments(hashes[rare], row[rare], sizes, percent, 0)
-    plain = np.bincount(row[rare], minlength=len(sizes)) < MIN_RARE * sizes
-    more = _segments(hashes[plain[row]], row[plain[row]], sizes, percent, 1)
-    return np.concatenate([rows, more[0]]), np.concatenate([keys, more[1]])
+    # A linked set shares at least `percent` of the row's shingles, so one of this many.
+    needed = np.where(sizes > 0, sizes + 1 + -sizes * percent // 100, 0)
+    own, whose = hashes[rare], row[rare]
+    held = np.bincount(whose, minlength=len(sizes))
+    first = np.arange(len(own)) - (np.cumsum(held) - held)[whose] < needed[whose]
+    few = held < needed
+    more = _every_segment(hashes[few[row]], row[few[row]], np.where(few, sizes, 0), percent)
+    return np.concatenate([whose[first], more[0]]), np.concatenate([own[first], more[1]])
 
 
 def _every_segment(hashes, row, sizes, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -136,6 +113,13 @@ def _lists(row: np.ndarray, values: np.ndarray, n: int) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(starts), pa.array(values[order].view(np.int64)))
 
 
+def _parities(hashes, row, n: int, bits: int) -> np.ndarray:
+    """For every row, `bits` bits that say whether an odd number of its hashes fall on them."""
+    odd = np.zeros(n * bits, np.uint8)
+    np.bitwise_xor.at(odd, row * bits + (mix(hashes, 3) % np.uint64(bits)).astype(np.int64), np.uint8(1))
+    return np.packbits(odd).view(np.int64)
+
+
 def _sketcher(width: int, percent: int, frequent, every_segment: bool = False):
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = frequent.value
@@ -152,10 +136,11 @@ def _sketcher(width: int, percent: int, frequent, every_segment: bool = False):
                 if every_segment:
                     rows, keys = _every_segment(hashes, row, sizes, percent)
                 else:
-                    rows, keys = _drawn_segments(hashes, row, sizes, percent, common)
-                bit = (mix(hashes, 3) % np.uint64(SKETCH_BITS)).astype(np.int64)
-                odd = (np.bincount(row * SKETCH_BITS + bit, minlength=n * SKETCH_BITS) & 1).astype(np.uint8)
-                words = np.packbits(odd).view(np.int64)
+                    rows, keys = _first_shingles(hashes, row, sizes, percent, common)
+                large = sizes >= LARGE_SET
+                own = large[row]
+                wide = _parities(hashes[own], (np.cumsum(large) - 1)[row[own]], int(large.sum()), LARGE_SKETCH_BITS)
+                wide_at = np.concatenate([[0], np.cumsum(large)]).astype(np.int32) * (LARGE_SKETCH_BITS // 64)
                 yield pa.record_batch(
                     [
                         part.column("id"),
@@ -163,11 +148,13 @@ def _sketcher(width: int, percent: int, frequent, every_segment: bool = False):
                         pa.array(ids[0].view(np.int64)),
                         pa.array(ids[1].view(np.int64)),
                         pa.ListArray.from_arrays(
-                            pa.array(np.arange(n + 1, dtype=np.int32) * (SKETCH_BITS // 64)), pa.array(words)
+                            pa.array(np.arange(n + 1, dtype=np.int32) * (SKETCH_BITS // 64)),
+                            pa.array(_parities(hashes, row, n, SKETCH_BITS)),
                         ),
+                        pa.ListArray.from_arrays(pa.array(wide_at), pa.array(wide)),
                         _lists(rows, keys, n),
                     ],
-                    names=["id", "n_shingles", "set_a", "set_b", "sketch", "keys"],
+                    names=["id", "n_shingles", "set_a", "set_b", "sketch", "large_sketch", "keys"],
                 )
 
     return sketch
@@ -175,7 +162,7 @@ def _sketcher(width: int, percent: int, frequent, every_segment: bool = False):
 
 def _frequent_shingles(texts: DataFrame, width: int):
     """Hashes of at most MOST_FREQUENT shingles that occur in many documents, as
-    counted in one of SAMPLE_ONE_IN documents. Any choice gives right results;
+    counted in one of SAMPLE_ONE_IN documents. Any choice gives the same links;
     this one keeps the keys selective."""
 
     def emit(batches):
@@ -202,12 +189,25 @@ def _close_sketches(percent: int):
     return apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent)
 
 
+def _close_large_sketches(percent: int):
+    """Like `_close_sketches`; true if one of the sets is not large."""
+    apart = F.zip_with("a_large_sketch", "b_large_sketch", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    apart = F.aggregate(apart, F.lit(0), lambda total, bits: total + bits)
+    return F.coalesce(apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent), F.lit(True))
+
+
 def _sided(nodes: DataFrame, side: str) -> DataFrame:
     return nodes.toDF(*[side if c == "id" else f"{side}_{c}" for c in nodes.columns])
 
 
-def _verified(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity."""
+def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose texts reach the similarity. Only texts that are compared are moved."""
+    seen = nodes.select("id", "n", "large_sketch")
+    pairs = pairs.join(_sided(seen, "a"), "a").join(_sided(seen, "b"), "b").where(_close_large_sketches(percent))
+    pairs = materialize(pairs.sparkSession, pairs.select("a", "b"), "candidates")
+    compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = texts.join(compared, "id", "left_semi").dropDuplicates(["id"])
+    texts = materialize(pairs.sparkSession, texts, "node-texts")
 
     def compare(batches):
         for batch in batches:
@@ -244,8 +244,9 @@ def near_duplicate_groups(
     Repeated rows are returned as often as they occur. Other columns of `docs`
     are ignored, whatever their names. Needs the session's shared folder.
 
-    `every_segment` finds all links for certain, at the price of keys that grow with
-    the texts (about two for every three different shingles) instead of 64 a document.
+    All links are found. With `every_segment` documents meet by segments of their whole
+    sets alone: common shingles need not be counted first, but there are about three
+    times as many keys, and documents with common passages share some of them.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"))
@@ -261,12 +262,11 @@ def near_duplicate_groups(
     nodes = sets.join(classes.select(*same, F.col("node").alias("id")), [*same, "id"], "left_semi").dropDuplicates(["id"])
     nodes = nodes.withColumnRenamed("n_shingles", "n")
     postings = nodes.select("id", F.explode("keys").alias("key"))
-    popular = postings.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
-    shared = materialize(spark, postings.join(popular, "key"), "shared-keys")
+    postings = postings.withColumn("size", F.count("*").over(Window.partitionBy("key")))
+    shared = materialize(spark, postings.where("size > 1"), "shared-keys")
     weights = shared.groupBy("id").agg(F.sum(F.log2("size")).alias("weight"))
-    slim = materialize(spark, nodes.select("id", "n", "sketch").join(weights, "id"), "nodes")
-    chosen = materialize(spark, texts.join(slim, "id", "left_semi").dropDuplicates(["id"]), "node-texts")
-    seen = slim.drop("weight")
+    slim = materialize(spark, nodes.select("id", "n", "sketch", "large_sketch").join(weights, "id"), "nodes")
+    seen = slim.select("id", "n", "sketch")
     may_link = _similar_size(percent) & _close_sketches(percent)
 
     # Compare every node with the most typical one under each of its keys.
@@ -274,11 +274,11 @@ def near_duplicate_groups(
     centres = centres.agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
     stars = shared.select("key", F.col("id").alias("b")).join(centres, "key").where("a != b").select("a", "b").distinct()
     stars = stars.join(_sided(seen, "a"), "a").join(_sided(seen, "b"), "b").where(may_link).select("a", "b")
-    links = materialize(spark, _verified(stars, chosen, width, percent), "links")
+    links = materialize(spark, _verified(stars, slim, texts, width, percent), "links")
     groups = connected_components(links)
 
-    # Then compare nodes that share a key and are still apart.
-    placed = shared.join(groups.withColumnRenamed("node", "id"), "id", "left")
+    # Then compare nodes that share a key and are still apart. Two under a key have just been compared.
+    placed = shared.where("size > 2").join(groups.withColumnRenamed("node", "id"), "id", "left")
     placed = placed.select("key", "id", F.coalesce("component", "id").alias("component"))
     split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
     apart = placed.join(split.where("low < high"), "key", "left_semi").join(seen, "id")
@@ -287,7 +287,7 @@ def near_duplicate_groups(
         _sided(apart, "b"), (F.col("a_key") == F.col("b_key")) & (F.col("a_component") < F.col("b_component")) & may_link
     )
     cross = cross.select("a", "b").distinct().join(stars.union(stars.select("b", "a")), ["a", "b"], "left_anti")
-    more = materialize(spark, _verified(cross, chosen, width, percent), "more-links")
+    more = materialize(spark, _verified(cross, slim, texts, width, percent), "more-links")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

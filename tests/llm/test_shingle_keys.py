@@ -47,3 +47,23 @@ def test_every_linked_pair_shares_a_segment():
     sketch = shingle_join._sketcher(1, 80, SimpleNamespace(value=np.zeros(0, np.uint64)), every_segment=True)
     rows = [r for part in sketch([batch]) for r in part.select(["set_a", "keys"]).to_pylist()]
     assert all(a["set_a"] == b["set_a"] or set(a["keys"]) & set(b["keys"]) for a, b in zip(rows[::2], rows[1::2]))
+
+
+def _keys(texts: list[str]) -> list[set[int]]:
+    sketch = shingle_join._sketcher(1, 80, SimpleNamespace(value=np.zeros(0, np.uint64)))
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+    return [set(own) for part in sketch([batch]) for own in part.column("keys").to_pylist()]
+
+
+def test_no_choice_of_new_words_parts_a_linked_pair():
+    """900 words, and the same with up to 200 more, each of which takes a key away that was left."""
+    base, left, added = " ".join(f"w{i}" for i in range(900)), None, []
+    for start in range(0, 4000, 500):
+        new = [f"n{i}" for i in range(start, start + 500)]
+        own, *extended = _keys([base, *[f"{base} {word}" for word in new]])
+        left = own if left is None else left
+        for word, keys in zip(new, extended):
+            if left - keys and len(added) < 200:
+                left, added = left & keys, [*added, word]
+    own, other = _keys([base, " ".join([base, *added])])
+    assert own & other
