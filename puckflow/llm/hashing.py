@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 1 << 20
-SLICE_BYTES = 4 << 20
+#: Text that a task works on at once. Words and hashes of it take some 20 times as much memory.
+SLICE_BYTES = 1 << 20
 _U = np.uint64
 _STEP = _U(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)

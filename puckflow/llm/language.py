@@ -78,21 +78,21 @@ class LanguageModel:
     """How much each word speaks for each language, as a matrix with a row per term."""
 
     def __init__(self, table: pa.Table):
-        size, terms, langs, n = (table.column(c).to_pylist() for c in ("length", "term", "lang", "n"))
-        self.languages = sorted(set(langs))
+        size, n = (table.column(c).to_numpy().astype(int) for c in ("length", "n"))
+        # Columns are coded, so that a worker makes each text once, not once per row.
+        terms, langs = (table.column(c).combine_chunks().dictionary_encode() for c in ("term", "lang"))
+        self.languages = sorted(langs.dictionary.to_pylist())
         place = {lang: i for i, lang in enumerate(self.languages)}
+        lang = np.array([place[x] for x in langs.dictionary.to_pylist()], int)[langs.indices.to_numpy()]
+        different, rows = np.unique(terms.indices.to_numpy() * (LONGEST_GRAM + 1) + size, return_inverse=True)
+        lengths, texts = different % (LONGEST_GRAM + 1), terms.dictionary.to_pylist()
         self.terms: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
-        rows, lengths = [], []
-        for length, term in zip(size, terms):
-            row = self.terms[length].setdefault(term, len(lengths))
-            if row == len(lengths):
-                lengths.append(length)
-            rows.append(row)
-        size, lang = np.array(size, int), np.array([place[x] for x in langs], int)
+        for row, (text, length) in enumerate(zip((different // (LONGEST_GRAM + 1)).tolist(), lengths.tolist())):
+            self.terms[length][texts[text]] = row
         total = np.ones((LONGEST_GRAM + 1, len(place)))
         np.add.at(total, (size, lang), n)
-        known = np.log(0.5 / total)[np.array(lengths, int)]
-        known[np.array(rows, int), lang] = np.log(n / total[size, lang])
+        known = np.log(0.5 / total)[lengths]
+        known[rows, lang] = np.log(n / total[size, lang])
         # Only differences between languages matter; centred, they can be averaged.
         self.known = known - known.mean(axis=1, keepdims=True) if place else known
         self.forget()

@@ -255,11 +255,15 @@ def near_duplicate_groups(
     sets = materialize(spark, texts.mapInArrow(sketcher, _SETS), "shingle-sets")
 
     # One node for each different set, named after its smallest id. Equal sets are dealt into
-    # parts, so that a set held by very many documents does not end in one task.
+    # parts, so that a set held by very many documents does not end in one task. The others
+    # are taken out by a list of them, so that sets and keys stay where they are.
     same = ["n_shingles", "set_a", "set_b"]
     part = F.pmod(F.hash("id"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))).alias("part")
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"), F.collect_set(part).alias("parts"))
-    nodes = sets.join(classes.select(*same, F.col("node").alias("id")), [*same, "id"], "left_semi").dropDuplicates(["id"])
+    classes = materialize(spark, classes, "classes")
+    copies = sets.select("id", *same).join(classes.drop("parts"), same).where("id != node").select("id", *same).distinct()
+    copies = materialize(spark, copies, "copies")
+    nodes = sets.where("n_shingles > 0 and id is not null").join(copies, ["id", *same], "left_anti")
     nodes = nodes.withColumnRenamed("n_shingles", "n")
     postings = nodes.select("id", F.explode("keys").alias("key"))
     postings = postings.withColumn("size", F.count("*").over(Window.partitionBy("key")))
@@ -274,6 +278,7 @@ def near_duplicate_groups(
     centres = centres.agg(F.max_by("id", F.struct("weight", "id")).alias("a"))
     stars = shared.select("key", F.col("id").alias("b")).join(centres, "key").where("a != b").select("a", "b").distinct()
     stars = stars.join(_sided(seen, "a"), "a").join(_sided(seen, "b"), "b").where(may_link).select("a", "b")
+    stars = materialize(spark, stars, "near-pairs")
     links = materialize(spark, _verified(stars, slim, texts, width, percent), "links")
     groups = connected_components(links)
 

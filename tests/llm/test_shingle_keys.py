@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from types import SimpleNamespace
 
 import numpy as np
@@ -67,3 +68,18 @@ def test_no_choice_of_new_words_parts_a_linked_pair():
                 left, added = left & keys, [*added, word]
     own, other = _keys([base, " ".join([base, *added])])
     assert own & other
+
+
+def test_keys_of_a_large_batch_take_little_memory():
+    """8 MB of text, of which only a part is worked on at once."""
+    texts = [" ".join(f"{i}.{k}" for k in range(300)) for i in range(3000)]
+    tracemalloc.start()
+    _keys(texts[:1])
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], names=["id", "text"])
+    sketch = shingle_join._sketcher(5, 80, SimpleNamespace(value=np.zeros(0, np.uint64)))
+    tracemalloc.reset_peak()
+    before = tracemalloc.get_traced_memory()[0]
+    rows = sum(part.num_rows for part in sketch([batch]))
+    used = tracemalloc.get_traced_memory()[1] - before
+    tracemalloc.stop()
+    assert rows == len(texts) and used < 40 << 20, used
