@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from puckflow.operators.credits import slim_play_docs
 from puckflow.operators.goals import goal_plays, with_goalies
-from puckflow.operators.latest import latest_per_key
+from puckflow.operators.latest import latest_per_key, newest_documents, newest_keys
 from puckflow.operators.merge import (
     invalid_roster_entries,
     players_from_rosters,
@@ -37,10 +37,11 @@ from puckflow.plans.incremental import (
 from puckflow.plans.loading import (
     FeedDocs,
     GameDocs,
+    appearing_players,
     build_game_tables,
     classify_candidates,
     dated_before,
-    latest_box_of,
+    named_profiles,
     profile_updates,
 )
 from puckflow.plans.dates import backfill_mark, cutoff_of
@@ -84,7 +85,15 @@ def load_rosters(wh: Warehouse, landing: Landing) -> DataFrame:
 
 def stage_boxscores(wh: Warehouse, batch: int, boxscores: DataFrame, game_ids: DataFrame) -> DataFrame:
     """The winning box scores of the given games, written once for the batch."""
-    return wh.stage("boxscore", batch, latest_box_of(boxscores, game_ids), FEED_DDL["boxscore"])
+    ids = game_ids.select(F.col("game_id").alias("id"))
+    return stage_latest(wh, "boxscore", batch, boxscores, "id", ids, FEED_DDL["boxscore"])
+
+
+def stage_latest(wh: Warehouse, name: str, batch: int, docs: DataFrame, key: str, only: DataFrame, ddl=None) -> DataFrame:
+    """The winning documents of the given keys, written once for the batch. Which they are
+    is written first, so that the documents need not be shuffled to find them."""
+    newest = wh.stage(f"{name}_newest", batch, newest_keys(docs, key, only))
+    return wh.stage(name, batch, newest_documents(docs, key, newest), ddl)
 
 
 def load_games(
@@ -116,11 +125,12 @@ def load_games(
     loaded = status.where(F.col("loadable")).select("game_id")
     docs = GameDocs(
         box.join(loaded.withColumnRenamed("game_id", "id"), "id", "left_semi"),
-        wh.stage("play", batch, latest_per_key(slim_play_docs(src.plays), "game_id", only=loaded)),
-        wh.stage("story", batch, latest_per_key(src.stories, "game_id", only=loaded), FEED_DDL["story"]),
+        stage_latest(wh, "play", batch, slim_play_docs(src.plays), "game_id", loaded),
+        stage_latest(wh, "story", batch, src.stories, "game_id", loaded, FEED_DDL["story"]),
     )
     tables = build_game_tables(docs)
-    players = sync_players(wh.table("players"), profile_updates(docs.box, landing.profiles))
+    profiles = stage_latest(wh, "profile", batch, named_profiles(landing.profiles), "player_id", appearing_players(docs.box))
+    players = sync_players(wh.table("players"), profile_updates(profiles))
     rejects = {"games": status.where(~F.col("loadable"))}
     rejects.update(extra_rejects or {})
     facts = dict(tables.items())
