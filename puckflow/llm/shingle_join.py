@@ -47,6 +47,8 @@ LARGE_SKETCH_BITS = 8192
 SAMPLE_ONE_IN = 16
 FREQUENT_IN_SAMPLE = 4
 MOST_FREQUENT = 1 << 20
+# Bits of the map that says which rows a list may hold: 8 MB, however long the list.
+MARKS = 1 << 26
 
 _SETS = "id bigint, n_shingles bigint, set_a bigint, set_b bigint, sketch array<bigint>, large_sketch array<bigint>, keys array<bigint>"
 
@@ -196,6 +198,19 @@ def _close_large_sketches(percent: int):
     return F.coalesce(apart * (100 + percent) <= (F.col("a_n") + F.col("b_n")) * (100 - percent), F.lit(True))
 
 
+def _marked(rows: DataFrame, listed: DataFrame, columns: list[str]) -> DataFrame:
+    """`rows` with a column `marked`: true for all that agree with a row of `listed` in
+    `columns`, and by chance for some others. Only the map of marks is moved, so that a join
+    with a long list need not shuffle the rows that it does not hold."""
+    place = F.pmod(F.xxhash64(*columns), F.lit(MARKS)) + 1
+    marks = listed.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+    marks = marks.agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(at / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marks), "bucket", "left")
+    return found.select(*rows.columns, F.coalesce(F.getbit(byte, (at % 8).cast("int")) == 1, F.lit(False)).alias("marked"))
+
+
 def _sided(nodes: DataFrame, side: str) -> DataFrame:
     return nodes.toDF(*[side if c == "id" else f"{side}_{c}" for c in nodes.columns])
 
@@ -206,6 +221,7 @@ def _verified(pairs: DataFrame, nodes: DataFrame, texts: DataFrame, width: int,
     pairs = pairs.join(_sided(seen, "a"), "a").join(_sided(seen, "b"), "b").where(_close_large_sketches(percent))
     pairs = materialize(pairs.sparkSession, pairs.select("a", "b"), "candidates")
     compared = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    texts = _marked(texts, compared, ["id"]).where("marked").drop("marked")
     texts = texts.join(compared, "id", "left_semi").dropDuplicates(["id"])
     texts = materialize(pairs.sparkSession, texts, "node-texts")
 
@@ -256,14 +272,15 @@ def near_duplicate_groups(
 
     # One node for each different set, named after its smallest id. Equal sets are dealt into
     # parts, so that a set held by very many documents does not end in one task. The others
-    # are taken out by a list of them, so that sets and keys stay where they are.
+    # are taken out by a list of them; sets that it cannot hold stay where they are.
     same = ["n_shingles", "set_a", "set_b"]
     part = F.pmod(F.hash("id"), F.lit(int(spark.conf.get("spark.sql.shuffle.partitions")))).alias("part")
     classes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"), F.collect_set(part).alias("parts"))
     classes = materialize(spark, classes, "classes")
     copies = sets.select("id", *same).join(classes.drop("parts"), same).where("id != node").select("id", *same).distinct()
     copies = materialize(spark, copies, "copies")
-    nodes = sets.where("n_shingles > 0 and id is not null").join(copies, ["id", *same], "left_anti")
+    filled = _marked(sets.where("n_shingles > 0 and id is not null"), copies, ["id", *same])
+    nodes = filled.where("marked").join(copies, ["id", *same], "left_anti").unionByName(filled.where("not marked")).drop("marked")
     nodes = nodes.withColumnRenamed("n_shingles", "n")
     postings = nodes.select("id", F.explode("keys").alias("key"))
     postings = postings.withColumn("size", F.count("*").over(Window.partitionBy("key")))

@@ -83,3 +83,15 @@ def test_keys_of_a_large_batch_take_little_memory():
     used = tracemalloc.get_traced_memory()[1] - before
     tracemalloc.stop()
     assert rows == len(texts) and used < 40 << 20, used
+
+
+def test_marks_find_every_listed_row_without_moving_the_others(spark):
+    rows = spark.range(20_000).selectExpr("id", "id % 7 AS part", "repeat('x', 50) AS text")
+    listed = spark.range(0, 20_000, 40).selectExpr("id", "id % 7 AS part")
+    marked = shingle_join._marked(rows, listed, ["id", "part"])
+    assert marked.columns == [*rows.columns, "marked"]
+    found = [r.id for r in marked.where("marked").collect()]
+    assert set(found) >= set(range(0, 20_000, 40)) and len(found) < 510
+    assert marked.where("not marked").count() == 20_000 - len(found)
+    assert "hashpartitioning(id" not in marked._jdf.queryExecution().executedPlan().toString()
+    assert not shingle_join._marked(rows, listed.limit(0), ["id", "part"]).where("marked").count()
